@@ -1,0 +1,60 @@
+"""Compare a Spark DataFrame with a DuckDB query over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import glob
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+TABLES = ("post_feed", "feed_lines", "stored_posts", "archive_pages", "stored_titles", "feed_rules")
+
+
+def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        if name in TABLES:
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v, digits: int):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        return round(v, digits)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, list | tuple):
+        return tuple(_norm(x, digits) for x in v)
+    if hasattr(v, "as_integer_ratio") and not isinstance(v, int):
+        return round(float(v), digits)
+    return v
+
+
+def rows_of_spark(df, digits: int = 9):
+    return Counter(tuple(_norm(v, digits) for v in r) for r in df.collect())
+
+
+def rows_of_sql(con, sql: str, digits: int = 9):
+    return Counter(tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall())
+
+
+def assert_same(df, con, sql: str, digits: int = 9) -> int:
+    got = rows_of_spark(df, digits)
+    want = rows_of_sql(con, sql, digits)
+    if got != want:
+        extra = list((got - want).items())[:5]
+        missing = list((want - got).items())[:5]
+        raise AssertionError(
+            f"rows differ: spark {sum(got.values())}, sql {sum(want.values())}\n"
+            f"only in spark: {extra}\nonly in sql: {missing}"
+        )
+    return sum(got.values())
