@@ -54,7 +54,7 @@ def day_start_of(index: Column, start: int, step: int = DAY_SECONDS) -> Column:
 
 def date_from_label(c: Column, pattern: str = "dd.MM.yyyy") -> Column:
     """Strictly parsed date from text; NULL when it does not match the pattern."""
-    return F.try_to_date(c, F.lit(pattern))
+    return F.try_to_date(c, pattern)
 
 
 # Archive page addresses by layout: https://www.<outlet>.example/archiv/yyyy/MM/d/index.html
