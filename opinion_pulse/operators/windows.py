@@ -14,6 +14,58 @@ def with_lateness(df: DataFrame, time_col: str = "event_time", delay: str = ALLO
     return df.withWatermark(time_col, delay)
 
 
+_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
+
+
+def interval_seconds(interval: str) -> int:
+    """Seconds of an interval written ``"<n> <unit>"``, e.g. ``"15 minutes"``."""
+    n, unit = interval.split()
+    return int(n) * _UNIT_SECONDS[unit.lower().rstrip("s")]
+
+
+# A stream's first micro-batch runs with the watermark at the epoch, so a
+# window ending at or before 1970-01-01 would be discarded as late. Stateful
+# window jobs therefore aggregate on event times moved forward by a whole
+# number of windows spanning about 2000 years, and move the bounds back.
+_EPOCH_SHIFT_SECONDS = 64_000_000_000
+
+
+def epoch_shift(size: str) -> int:
+    step = interval_seconds(size)
+    return -(-_EPOCH_SHIFT_SECONDS // step) * step
+
+
+def watermark_shifted(
+    df: DataFrame, size: str = WINDOW_LENGTH, delay: str = ALLOWED_LATENESS, time_col: str = "event_time"
+) -> DataFrame:
+    """Add ``_shifted_time`` (event time moved forward) carrying the watermark."""
+    shift = F.expr(f"INTERVAL {epoch_shift(size)} SECONDS")
+    return df.withColumn("_shifted_time", F.col(time_col) + shift).withWatermark("_shifted_time", delay)
+
+
+def shifted_window_sentiment(shifted: DataFrame, size: str = WINDOW_LENGTH) -> DataFrame:
+    """Window sentiment over ``_shifted_time``, with window bounds moved back."""
+    shift = F.expr(f"INTERVAL {epoch_shift(size)} SECONDS")
+    windows = window_sentiment(shifted, size, "_shifted_time")
+    return windows.withColumn("window_start", F.col("window_start") - shift).withColumn(
+        "window_end", F.col("window_end") - shift
+    )
+
+
+def streaming_window_sentiment(
+    scored: DataFrame,
+    size: str = WINDOW_LENGTH,
+    delay: str = ALLOWED_LATENESS,
+    time_col: str = "event_time",
+) -> DataFrame:
+    """Watermarked window sentiment; each window is emitted once, when it closes.
+
+    Equal to :func:`window_sentiment` restricted to closed windows, for any
+    event time a timestamp can hold.
+    """
+    return shifted_window_sentiment(watermark_shifted(scored, size, delay, time_col), size)
+
+
 def window_sentiment(
     scored: DataFrame,
     size: str = WINDOW_LENGTH,
@@ -21,8 +73,8 @@ def window_sentiment(
 ) -> DataFrame:
     """Count and mean scores per label and window; means are within the label.
 
-    Works on batch and streaming input alike; on a stream with a watermark each
-    window is emitted once, in append mode, when the watermark passes its end.
+    On batch input every window with rows is returned; streaming jobs use
+    :func:`streaming_window_sentiment`, which emits each window once it closes.
     """
     return (
         scored.groupBy(F.window(time_col, size).alias("w"), F.col("sentiment"))

@@ -177,3 +177,119 @@ def relay_scored_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     lines = land_scored_lines(spark, selected_posts(spark, tables_dir), new_work_dir(spark, "line_landing"))
     return lines.select("post_id", "value")
+
+
+# Feed queries in DuckDB SQL (RE2 has no look-behind, so token boundaries are
+# written as consuming alternatives).
+_UTC_FEED = r"""
+  SELECT post_id, author_id, lang, text, timezone('UTC', created_at) AS created_at,
+         timezone('UTC', received_at) AS received_at, referenced
+  FROM post_feed
+"""
+
+LOAD_POST_FEED_SQL = r"""
+SELECT post_id, author_id, lang, text, created_at, received_at,
+       referenced[1].ref_id AS referenced_id, referenced[1].kind AS referenced_kind
+FROM (""" + _UTC_FEED + ")"
+
+_RULE_HITS = r"""
+  SELECT f.rn, f.post_id, f.lang, f.text, f.created_at, f.received_at, r.rule_id, r.term
+  FROM (SELECT *, row_number() OVER () AS rn FROM (""" + _UTC_FEED + r""")) f
+  JOIN feed_rules r
+    ON f.lang = r.lang
+   AND regexp_matches(lower(f.text), '(^|[^\p{L}\p{Nd}])' || lower(r.term) || '([^\p{L}\p{Nd}]|$)')
+"""
+
+MATCH_FEED_RULES_SQL = r"""
+SELECT post_id, lang, text, list_sort(list(rule_id)) AS rule_ids
+FROM (""" + _RULE_HITS + r""") GROUP BY rn, post_id, lang, text
+"""
+
+KEEP_ORIGINAL_POSTS_SQL = r"""
+SELECT post_id, author_id, lang, text, created_at, received_at
+FROM (""" + _UTC_FEED + r""") WHERE text IS NOT NULL AND (referenced IS NULL OR len(referenced) = 0)
+"""
+
+CLEAN_POST_TEXT_SQL = r"""
+SELECT post_id, replace(regexp_replace(regexp_replace(text, 'http[^ \t\n\x0B\f\r]+', '', 'g'),
+                                       '@[A-Za-z0-9_]+', '', 'g'), 'RT:', '') AS clean_text
+FROM post_feed
+"""
+
+RESOLVE_EVENT_TIME_SQL = r"""
+SELECT post_id, coalesce(created_at, received_at) AS event_time, created_at IS NOT NULL AS from_creation
+FROM (""" + _UTC_FEED + ")"
+
+LOCAL_DAY_LABELS_SQL = r"""
+SELECT post_id, timezone('UTC', coalesce(created_at, received_at)) AS event_time,
+       strftime(timezone('Europe/Berlin', coalesce(created_at, received_at)), '%d.%m.%Y') AS day_label,
+       substr(strftime(timezone('Europe/Berlin', coalesce(created_at, received_at)), '%d.%m.%Y'), 1, 2) AS axis_label
+FROM post_feed
+"""
+
+_LATEST = r"""
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY received_at DESC) AS rn,
+              count(*) OVER (PARTITION BY post_id) AS deliveries
+    FROM (""" + _UTC_FEED + r""")) WHERE rn = 1
+"""
+
+UPSERT_POST_ARCHIVE_SQL = r"""
+SELECT post_id, author_id, lang, text, created_at, received_at, referenced[1].ref_id AS referenced_id,
+       CAST(deliveries AS BIGINT) AS deliveries
+FROM (""" + _LATEST + ")"
+
+RULE_VOLUME_BY_DAY_SQL = r"""
+SELECT CAST(coalesce(created_at, received_at) AS DATE) AS day, rule_id, term,
+       CAST(count(DISTINCT post_id) AS BIGINT) AS posts
+FROM (""" + _RULE_HITS + r""") GROUP BY ALL
+"""
+
+REFERENCE_KINDS_BY_DAY_SQL = r"""
+SELECT CAST(coalesce(created_at, received_at) AS DATE) AS day,
+       CASE WHEN referenced IS NULL OR len(referenced) = 0 THEN 'original' ELSE referenced[1].kind END AS kind,
+       CAST(count(*) AS BIGINT) AS posts
+FROM (""" + _LATEST + r""") GROUP BY ALL
+"""
+
+TOP_POSTING_ACCOUNTS_SQL = r"""
+WITH p AS (
+  SELECT DISTINCT CAST(coalesce(created_at, received_at) AS DATE) AS day, author_id, post_id
+  FROM (""" + _UTC_FEED + r""")
+), a AS (SELECT day, author_id, count(*) AS posts FROM p GROUP BY ALL),
+d AS (SELECT day, count(*) AS n FROM p GROUP BY day),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY posts DESC, author_id) AS rank FROM a)
+SELECT r.day, CAST(r.rank AS INTEGER) AS rank, r.author_id, CAST(r.posts AS BIGINT) AS posts, r.posts / d.n AS share
+FROM r JOIN d USING (day) WHERE r.rank <= 10
+"""
+
+FEED_LATENESS_BY_DAY_SQL = r"""
+WITH f AS (
+  SELECT post_id, arg_min(created_at, received_at) AS created_at, min(received_at) AS received_at
+  FROM (""" + _UTC_FEED + r""") WHERE created_at IS NOT NULL GROUP BY post_id
+)
+SELECT CAST(created_at AS DATE) AS day, CAST(count(*) AS BIGINT) AS posts,
+       CAST(count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(created_at) > 900000000) AS BIGINT) AS late_posts,
+       CAST(floor(max(epoch_us(received_at) - epoch_us(created_at)) / 1000000) AS BIGINT) AS max_delay_s
+FROM f GROUP BY 1
+"""
+
+THREAD_ROOTS_SQL = r"""
+WITH RECURSIVE latest AS (
+  SELECT post_id, referenced[1].ref_id AS parent FROM (""" + _LATEST + r""")
+), walk(post_id, cur, depth, path, cyc) AS (
+  SELECT post_id, post_id, 0, [post_id], false FROM latest
+  UNION ALL
+  SELECT w.post_id, l.parent, w.depth + 1, list_append(w.path, l.parent), list_contains(w.path, l.parent)
+  FROM walk w JOIN latest l ON l.post_id = w.cur
+  WHERE l.parent IS NOT NULL AND NOT w.cyc
+), ends AS (
+  SELECT post_id, bool_or(cyc) AS cyc, arg_max(cur, depth) AS root_id, max(depth) AS depth
+  FROM walk GROUP BY post_id
+)
+SELECT e.post_id,
+       CASE WHEN e.cyc THEN NULL ELSE e.root_id END AS root_id,
+       CASE WHEN e.cyc THEN NULL ELSE CAST(e.depth AS BIGINT) END AS depth,
+       CASE WHEN e.cyc THEN false ELSE e.root_id IN (SELECT post_id FROM latest) END AS root_in_feed
+FROM ends e
+"""

@@ -17,6 +17,8 @@ from opinion_pulse.config import DAILY_KEYWORD_COLUMNS, DAILY_KEYWORDS
 from opinion_pulse.operators import daily
 from opinion_pulse.operators.daily import DayRange
 from opinion_pulse.operators.headlines import stored_days
+from opinion_pulse.plans.daily import read_daily_view
+from opinion_pulse.plans.lines import CLEANED_LINES_SQL
 from opinion_pulse.schemas import FEED_LINES
 from opinion_pulse.session import new_work_dir, prepare
 from opinion_pulse.sources import overwrite_partitions, read_table, stream_table
@@ -120,6 +122,48 @@ def daily_view_from_archive(
     placed_posts = daily.assign_days(archived, days)
     view = daily.daily_view(spark, placed_titles, placed_posts, days, keywords, columns)
     overwrite_partitions(view, f"{work}/view", ["date_label"])
-    from opinion_pulse.plans.daily import read_daily_view
-
     return read_daily_view(spark, f"{work}/view", columns)
+
+
+# Stream results stated as batch DuckDB SQL over the whole tables.
+
+_WINDOWED = CLEANED_LINES_SQL + r"""
+, kept_lines AS (
+  SELECT *, make_timestamp(CAST(floor(epoch_us(event_time) / 900000000) AS BIGINT) * 900000000) AS window_start
+  FROM flagged WHERE kept
+)
+"""
+
+READ_LINE_STREAM_SQL = "SELECT value, timezone('UTC', arrived_at) AS arrived_at FROM feed_lines"
+
+LIVE_WINDOW_SENTIMENT_SQL = _WINDOWED + r"""
+SELECT window_start, window_start + INTERVAL 15 MINUTE AS window_end, sentiment,
+       CAST(count(*) AS BIGINT) AS sentiment_count,
+       avg(p_positive) AS avg_positive, avg(p_negative) AS avg_negative, avg(p_neutral) AS avg_neutral
+FROM kept_lines GROUP BY window_start, sentiment
+HAVING window_start + INTERVAL 15 MINUTE <= (SELECT max(event_time) FROM kept_lines) - INTERVAL 15 MINUTE
+"""
+
+RESUME_WINDOW_STREAM_SQL = _WINDOWED + r"""
+, chunked AS (
+  SELECT *, CASE WHEN timezone('UTC', arrived_at) < TIMESTAMP '2022-12-07 00:00:00' THEN 1
+                 WHEN timezone('UTC', arrived_at) < TIMESTAMP '2022-12-14 00:00:00' THEN 2 ELSE 3 END AS chunk
+  FROM kept_lines
+), marks AS (
+  SELECT c, (SELECT max(event_time) FROM chunked k WHERE k.chunk <= c) - INTERVAL 15 MINUTE AS wm
+  FROM range(1, 4) AS t(c)
+), counted AS (
+  SELECT k.* FROM chunked k LEFT JOIN marks m ON m.c = k.chunk - 1
+  WHERE m.wm IS NULL OR k.window_start + INTERVAL 15 MINUTE > m.wm
+)
+SELECT window_start, window_start + INTERVAL 15 MINUTE AS window_end, sentiment,
+       CAST(count(*) AS BIGINT) AS sentiment_count,
+       avg(p_positive) AS avg_positive, avg(p_negative) AS avg_negative, avg(p_neutral) AS avg_neutral
+FROM counted GROUP BY window_start, sentiment
+HAVING window_start + INTERVAL 15 MINUTE <= (SELECT wm FROM marks WHERE c = 3)
+"""
+
+ARCHIVE_CLEAN_POSTS_SQL = CLEANED_LINES_SQL + r"""
+SELECT text, event_time, sentiment, p_positive, p_negative, p_neutral, CAST(event_time AS DATE) AS day
+FROM flagged WHERE kept
+"""

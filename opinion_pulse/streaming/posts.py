@@ -11,7 +11,7 @@ from opinion_pulse.config import ALLOWED_LATENESS, WINDOW_LENGTH
 from opinion_pulse.functions.sentiment import lexicon_scores
 from opinion_pulse.functions.text import clean_text
 from opinion_pulse.operators import posts as P
-from opinion_pulse.operators.windows import window_sentiment
+from opinion_pulse.operators.windows import shifted_window_sentiment, watermark_shifted
 
 
 def post_sentiment_stream(
@@ -29,10 +29,10 @@ def post_sentiment_stream(
     chosen = P.match_rules(P.keep_originals(feed), rules).select(
         "post_id", "text", F.date_trunc("second", P.event_time()).alias("event_time")
     )
-    watermarked = chosen.withWatermark("event_time", delay)
+    watermarked = watermark_shifted(chosen, size, delay)
     unique = watermarked.dropDuplicatesWithinWatermark(["post_id"]) if feed.isStreaming else (
         watermarked.dropDuplicates(["post_id"])
     )
     speaking = unique.where(clean_text(F.col("text")) != "")
-    scored = speaking.select("event_time", scorer(F.col("text")).alias("s")).select("event_time", "s.*")
-    return window_sentiment(scored, size=size)
+    scored = speaking.select("_shifted_time", scorer(F.col("text")).alias("s")).select("_shifted_time", "s.*")
+    return shifted_window_sentiment(scored, size)

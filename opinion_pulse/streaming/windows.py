@@ -16,14 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from opinion_pulse.config import ALLOWED_LATENESS, WINDOW_LENGTH, WINDOW_TRIGGER
 from opinion_pulse.operators import records
-from opinion_pulse.operators.windows import window_sentiment, with_lateness
+from opinion_pulse.operators.windows import streaming_window_sentiment
 from opinion_pulse.schemas import FEED_LINES, SENTIMENT_WINDOWS
 from opinion_pulse.streaming.runner import run_available, start_to_table
 
 
 def window_stream(lines: DataFrame, size: str = WINDOW_LENGTH, delay: str = ALLOWED_LATENESS) -> DataFrame:
     """Closed-window sentiment of a line stream (or, on a batch, of all its windows)."""
-    return window_sentiment(with_lateness(records.clean_lines(lines), delay=delay), size=size)
+    return streaming_window_sentiment(records.clean_lines(lines), size=size, delay=delay)
 
 
 def start_window_job(
