@@ -38,21 +38,12 @@ def parse_four_field_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
-def with_cleaning(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Add the cleaned, typed fields of each line and a ``kept`` flag.
-
-    Text loses URLs, mentions and the repost marker; the epoch becomes a
-    whole-second timestamp; scores become doubles. Empty strings count as
-    missing, and a line is kept only when no cleaned field is missing or NaN.
-    Labels and score ranges are not checked.
-    """
-    if "text" in lines.columns:
-        raise ValueError("line input must not already have a 'text' column")
-    parts = split_fields(F.col(value))
+def _cleaned(value: Column) -> Column:
+    """Struct of the cleaned, typed fields of one line (empty strings already NULL)."""
+    parts = split_fields(value)
     text = clean_text(F.get(parts, 0))
     label = F.get(parts, 2)
-    cleaned = lines.select(
-        "*",
+    return F.struct(
         F.when(text != "", text).alias("text"),
         wire_epoch_to_timestamp(F.get(parts, 1)).alias("event_time"),
         F.when(label != "", label).alias("sentiment"),
@@ -60,17 +51,45 @@ def with_cleaning(lines: DataFrame, value: str = "value") -> DataFrame:
         F.get(parts, 4).try_cast("double").alias("p_negative"),
         F.get(parts, 5).try_cast("double").alias("p_neutral"),
     )
-    complete = F.lit(True)
+
+
+def _complete(row: Column) -> Column:
+    """No cleaned field is missing, and no score is NaN."""
+    ok = F.lit(True)
     for c in CLEAN_COLUMNS:
-        complete = complete & F.col(c).isNotNull()
+        ok = ok & row[c].isNotNull()
     for c in ("p_positive", "p_negative", "p_neutral"):
-        complete = complete & ~F.isnan(F.col(c))
-    return cleaned.withColumn("kept", complete)
+        ok = ok & ~F.isnan(row[c])
+    return ok
+
+
+def with_cleaning(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Add the cleaned, typed fields of each line and a ``kept`` flag.
+
+    Text loses URLs, mentions and the repost marker; the epoch becomes a
+    whole-second timestamp; scores become doubles. Empty strings count as
+    missing, and a line is kept only when no cleaned field is missing or NaN.
+    Labels and score ranges are not checked.
+    """
+    if "text" in lines.columns:
+        raise ValueError("line input must not already have a 'text' column")
+    return (
+        lines.withColumn("_clean", _cleaned(F.col(value)))
+        .select("*", "_clean.*")
+        .withColumn("kept", _complete(F.col("_clean")))
+        .drop("_clean")
+    )
 
 
 def clean_lines(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Kept lines as ``text, event_time, sentiment, p_positive, p_negative, p_neutral``."""
-    return with_cleaning(lines, value).where("kept").select(*CLEAN_COLUMNS, *keep)
+    """Kept lines as ``text, event_time, sentiment, p_positive, p_negative, p_neutral``.
+
+    The test runs inside a generator over the cleaned row, so each line is
+    cleaned once; a plain filter would be rewritten by the optimizer to clean
+    every line twice, once for the test and once for the output.
+    """
+    kept = F.filter(F.array(_cleaned(F.col(value))), _complete)
+    return lines.select(*keep, F.inline(kept)).select(*CLEAN_COLUMNS, *keep)
 
 
 def quarantine_lines(lines: DataFrame, value: str = "value") -> DataFrame:
