@@ -19,8 +19,13 @@ def term_pattern(term: str) -> str:
 
 
 def rule_matches(text: Column, lang: Column, rule_lang: str, term: str) -> Column:
-    """True when the post has the rule's language and contains its term as a token."""
-    return (lang == F.lit(rule_lang)) & F.lower(text).rlike(term_pattern(term))
+    """True when the post has the rule's language and contains its term as a token.
+
+    A plain substring test runs first, so the token pattern only scans texts
+    that contain the term at all.
+    """
+    lowered = F.lower(text)
+    return (lang == F.lit(rule_lang)) & lowered.contains(term.lower()) & lowered.rlike(term_pattern(term))
 
 
 def load_rules(rules: DataFrame) -> list[tuple[int, str, str]] | None:

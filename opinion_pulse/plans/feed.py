@@ -13,7 +13,7 @@ from opinion_pulse.functions.text import clean_text
 from opinion_pulse.operators import posts as P
 from opinion_pulse.operators import records
 from opinion_pulse.operators.threads import resolve_roots
-from opinion_pulse.session import new_work_dir, prepare
+from opinion_pulse.session import new_work_dir, prepare, spread
 from opinion_pulse.sources import read_table
 from opinion_pulse.streaming.archive import merge_post_batch, read_post_archive
 
@@ -36,9 +36,8 @@ def load_post_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_feed_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliveries matching a topic rule (language and whole-token term), with the rule ids."""
-    return P.match_rules(_feed(spark, tables_dir), _rules(spark, tables_dir)).select(
-        "post_id", "lang", "text", "rule_ids"
-    )
+    feed = spread(_feed(spark, tables_dir).select("post_id", "lang", "text"))
+    return P.match_rules(feed, _rules(spark, tables_dir)).select("post_id", "lang", "text", "rule_ids")
 
 
 def keep_original_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +82,7 @@ def score_post_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_volume_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day and topic rule: distinct posts matching it."""
-    feed = _feed(spark, tables_dir)
+    feed = spread(_feed(spark, tables_dir).select("post_id", "lang", "text", "created_at", "received_at"))
     ids, rules = P.rule_ids(_rules(spark, tables_dir))
     terms = F.create_map(*[x for rid, term, _ in rules for x in (F.lit(rid), F.lit(term))]) if rules else None
     hits = feed.select("post_id", P.post_day(feed).alias("day"), F.explode(ids).alias("rule_id"))
@@ -166,8 +165,8 @@ def thread_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def selected_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Original topic posts, one per post id (its latest delivery)."""
-    feed = _feed(spark, tables_dir)
-    chosen = P.match_rules(P.keep_originals(feed), _rules(spark, tables_dir)).drop("rule_ids")
+    feed = spread(P.keep_originals(_feed(spark, tables_dir)))
+    chosen = P.match_rules(feed, _rules(spark, tables_dir)).drop("rule_ids")
     return P.latest_delivery(chosen)
 
 

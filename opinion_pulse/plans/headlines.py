@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from opinion_pulse.config import BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY, POLL_INTERVAL_SECONDS
 from opinion_pulse.operators import headlines as H
 from opinion_pulse.operators import pages as G
-from opinion_pulse.session import new_work_dir, prepare
+from opinion_pulse.session import new_work_dir, prepare, spread
 from opinion_pulse.sources import append_table, read_table
 
 
@@ -28,24 +28,24 @@ def load_archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_list_headlines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headlines of list-layout snapshots with their position in the list."""
-    out = H.list_headlines(H.good_pages(_pages(spark, tables_dir)))
+    out = H.list_headlines(spread(H.good_pages(_pages(spark, tables_dir))))
     return out.select("snapshot_id", "fetched_at", "position", "title")
 
 
 def extract_delimited_headlines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headlines of delimited-layout snapshots with their piece position."""
-    out = H.delimited_headlines(H.good_pages(_pages(spark, tables_dir)))
+    out = H.delimited_headlines(spread(H.good_pages(_pages(spark, tables_dir))))
     return out.select("snapshot_id", "fetched_at", "position", "title")
 
 
 def extract_all_headlines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headlines of every parseable snapshot by its layout, both layouts stacked."""
-    return H.all_headlines(_pages(spark, tables_dir))
+    return H.all_headlines(spread(H.good_pages(_pages(spark, tables_dir))))
 
 
 def headline_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per outlet, day and title: first and last sighting and how many snapshots listed it."""
-    return H.sightings(H.all_headlines(_pages(spark, tables_dir)))
+    return H.sightings(H.all_headlines(spread(H.good_pages(_pages(spark, tables_dir)))))
 
 
 def backfill_headlines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +66,8 @@ def replay_headline_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     A headline not stored for its day is appended by the first snapshot of
     that day listing it (fetch time, then id), as often as that snapshot lists it.
     """
-    fresh = H.not_yet_stored(H.keyword_candidates(_pages(spark, tables_dir)), _stored(spark, tables_dir))
+    pages = spread(H.good_pages(_pages(spark, tables_dir)))
+    fresh = H.not_yet_stored(H.keyword_candidates(pages), _stored(spark, tables_dir))
     return H.first_listing(fresh).select("snapshot_id", "outlet", "day", "position", "title")
 
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from opinion_pulse.operators import records, windows
 from opinion_pulse.schemas import FEED_LINES
-from opinion_pulse.session import new_work_dir, prepare
+from opinion_pulse.session import new_work_dir, prepare, spread
 from opinion_pulse.sources import read_back, read_table, write_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
-    return read_table(spark, tables_dir, "feed_lines")
+    return spread(read_table(spark, tables_dir, "feed_lines"))
 
 
 def parse_six_field_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

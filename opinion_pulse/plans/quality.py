@@ -7,6 +7,7 @@ The profiled table is the normalized stored posts with their raw text:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from opinion_pulse.operators import quality as Q
@@ -82,8 +83,11 @@ REPORT_SCHEMA = "section string, column_name string, metric string, item string,
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All profile sections as one long table ``(section, column_name, metric, item, value)``."""
-    posts = profiled_posts(spark, tables_dir, True)
-    raw = _raw(spark, tables_dir)
+    return report_of(profiled_posts(spark, tables_dir, True), _raw(spark, tables_dir))
+
+
+def report_of(posts: DataFrame, raw: DataFrame) -> DataFrame:
+    """The report over typed posts (with ``raw_sentiment``) and the raw stored posts."""
     base = posts.drop("raw_sentiment")
 
     def long(df: DataFrame, section: str, column: str, item, metrics) -> DataFrame:
@@ -121,7 +125,13 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def post_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the quality report of the stored posts to a report table and return it."""
-    path = write_table(quality_report(spark, tables_dir), new_work_dir(spark, "quality_report"))
+    # Seven sections read the typed posts; they are computed once and kept,
+    # spilling to disk when large, while the report is written.
+    posts = profiled_posts(spark, tables_dir, True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        path = write_table(report_of(posts, _raw(spark, tables_dir)), new_work_dir(spark, "quality_report"))
+    finally:
+        posts.unpersist()
     return spark.read.schema(REPORT_SCHEMA).parquet(path)
 
 

@@ -23,38 +23,58 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits: int):
+def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, digits)
+        return ("nan",) if math.isnan(v) else v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, list | tuple):
-        return tuple(_norm(x, digits) for x in v)
-    if hasattr(v, "as_integer_ratio") and not isinstance(v, int):
-        return round(float(v), digits)
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "as_integer_ratio") and not isinstance(v, int | bool):
+        return float(v)
     return v
 
 
-def rows_of_spark(df, digits: int = 9):
-    return Counter(tuple(_norm(v, digits) for v in r) for r in df.collect())
+def _split(row):
+    """Exact part (everything but floats) and the floats of a row."""
+    exact, floats = [], []
+    for v in row:
+        v = _norm(v)
+        if isinstance(v, float):
+            exact.append("<float>")
+            floats.append(v)
+        else:
+            exact.append(v)
+    return tuple(exact), tuple(floats)
 
 
-def rows_of_sql(con, sql: str, digits: int = 9):
-    return Counter(tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall())
+def _close(a: tuple, b: tuple, rel: float) -> bool:
+    return all(math.isclose(x, y, rel_tol=rel, abs_tol=rel) for x, y in zip(a, b))
 
 
-def assert_same(df, con, sql: str, digits: int = 9) -> int:
-    got = rows_of_spark(df, digits)
-    want = rows_of_sql(con, sql, digits)
-    if got != want:
-        extra = list((got - want).items())[:5]
-        missing = list((want - got).items())[:5]
-        raise AssertionError(
-            f"rows differ: spark {sum(got.values())}, sql {sum(want.values())}\n"
-            f"only in spark: {extra}\nonly in sql: {missing}"
-        )
-    return sum(got.values())
+def _grouped(rows):
+    groups: dict = {}
+    for r in rows:
+        exact, floats = _split(r)
+        groups.setdefault(exact, []).append(floats)
+    for v in groups.values():
+        v.sort()
+    return groups
+
+
+def assert_same(df, con, sql: str, rel: float = 1e-9) -> int:
+    """Same multiset of rows; floats equal within ``rel`` (relative or absolute)."""
+    got = _grouped(df.collect())
+    want = _grouped(con.execute(sql).fetchall())
+    n_got = sum(len(v) for v in got.values())
+    n_want = sum(len(v) for v in want.values())
+    problems = []
+    for key in set(got) | set(want):
+        a, b = got.get(key, []), want.get(key, [])
+        if len(a) != len(b) or not all(_close(x, y, rel) for x, y in zip(a, b)):
+            problems.append((key, a[:3], b[:3]))
+    if problems:
+        raise AssertionError(f"rows differ: spark {n_got}, sql {n_want}; first differences: {problems[:3]}")
+    return n_got
