@@ -60,9 +60,15 @@ def rule_ids(rules: DataFrame, text: Column | None = None, lang: Column | None =
 
 
 def match_rules(feed: DataFrame, rules: DataFrame) -> DataFrame:
-    """Posts matching at least one rule, with ``rule_ids`` listing the matches."""
+    """Posts matching at least one rule, with ``rule_ids`` listing the matches.
+
+    The matches are computed once per post inside a generator that emits the
+    post only when it matched; a filter on the new column would be rewritten
+    to run every pattern twice and below any repartitioning.
+    """
     ids, _ = rule_ids(rules)
-    return feed.withColumn("rule_ids", ids).where(F.size("rule_ids") > 0)
+    row = F.struct(*[F.col(c) for c in feed.columns], ids.alias("rule_ids"))
+    return feed.select(F.inline(F.filter(F.array(row), lambda r: F.size(r["rule_ids"]) > 0)))
 
 
 def latest_delivery(feed: DataFrame, count_as: str | None = None) -> DataFrame:

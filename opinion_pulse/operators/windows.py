@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from opinion_pulse.session import cut_lineage
+
 from opinion_pulse.config import ALLOWED_LATENESS, WINDOW_LENGTH
 
 
@@ -125,6 +127,9 @@ def late_line_report(
     lines = kept.select(
         F.window(time_col, f"{size_seconds} seconds").alias("w"), F.col(arrival_col).alias("arrived_at")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "arrived_at")
+    # Both passes read these two timestamps per line; checkpointing them keeps
+    # the (expensive) cleaning of the line text to a single pass.
+    lines = cut_lineage(lines)
     per_window = lines.groupBy("window_start").agg(F.min("arrived_at").alias("first_in_window"))
     slot = (F.unix_seconds(F.col("window_start")) / F.lit(size_seconds)).cast("bigint")
     later = Window.orderBy("slot").rangeBetween(1 + shift, Window.unboundedFollowing)

@@ -192,11 +192,18 @@ SELECT post_id, author_id, lang, text, created_at, received_at,
 FROM (""" + _UTC_FEED + ")"
 
 _RULE_HITS = r"""
-  SELECT f.rn, f.post_id, f.lang, f.text, f.created_at, f.received_at, r.rule_id, r.term
-  FROM (SELECT *, row_number() OVER () AS rn FROM (""" + _UTC_FEED + r""")) f
-  JOIN feed_rules r
-    ON f.lang = r.lang
-   AND regexp_matches(lower(f.text), '(^|[^\p{L}\p{Nd}])' || lower(r.term) || '([^\p{L}\p{Nd}]|$)')
+  SELECT rn, post_id, lang, text, created_at, received_at, rule_id, term
+  FROM (
+    SELECT f.rn, f.post_id, f.lang, f.text, f.created_at, f.received_at, r.rule_id, r.term,
+           string_split(lower(f.text), lower(r.term)) AS pieces
+    FROM (SELECT *, row_number() OVER () AS rn FROM (""" + _UTC_FEED + r""")) f
+    JOIN feed_rules r ON f.lang = r.lang AND contains(lower(f.text), lower(r.term))
+  )
+  -- the term occurs between pieces i and i+1; it is a token when piece i does not
+  -- end and piece i+1 does not start with a letter or digit
+  WHERE len(list_filter(range(1, len(pieces)), lambda i:
+          NOT regexp_matches(pieces[i], '[\p{L}\p{Nd}]$')
+          AND NOT regexp_matches(pieces[i + 1], '^[\p{L}\p{Nd}]'))) > 0
 """
 
 MATCH_FEED_RULES_SQL = r"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from opinion_pulse.config import BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY, POLL_INTERVAL_SECONDS
 from opinion_pulse.operators import headlines as H
 from opinion_pulse.operators import pages as G
-from opinion_pulse.session import new_work_dir, prepare, spread
+from opinion_pulse.session import cut_lineage, new_work_dir, prepare, spread
 from opinion_pulse.sources import append_table, read_table
 
 
@@ -67,7 +67,9 @@ def replay_headline_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     that day listing it (fetch time, then id), as often as that snapshot lists it.
     """
     pages = spread(H.good_pages(_pages(spark, tables_dir)))
-    fresh = H.not_yet_stored(H.keyword_candidates(pages), _stored(spark, tables_dir))
+    # The candidates are read twice (first listing, then its rows); they are
+    # checkpointed so the pages are parsed once.
+    fresh = cut_lineage(H.not_yet_stored(H.keyword_candidates(pages), _stored(spark, tables_dir)))
     return H.first_listing(fresh).select("snapshot_id", "outlet", "day", "position", "title")
 
 

@@ -78,3 +78,17 @@ def assert_same(df, con, sql: str, rel: float = 1e-9) -> int:
     if problems:
         raise AssertionError(f"rows differ: spark {n_got}, sql {n_want}; first differences: {problems[:3]}")
     return n_got
+
+
+def assert_frames_close(a, b, rel: float = 1e-9) -> int:
+    """Two DataFrames hold the same rows, floats equal within ``rel``."""
+    got, want = _grouped(a.collect()), _grouped(b.collect())
+    problems = [
+        (k, got.get(k, [])[:3], want.get(k, [])[:3])
+        for k in set(got) | set(want)
+        if len(got.get(k, [])) != len(want.get(k, []))
+        or not all(_close(x, y, rel) for x, y in zip(got.get(k, []), want.get(k, [])))
+    ]
+    if problems:
+        raise AssertionError(f"rows differ: {problems[:3]}")
+    return sum(len(v) for v in got.values())

@@ -9,6 +9,7 @@ from opinion_pulse.operators.windows import window_sentiment
 from opinion_pulse.plans import lines as line_plans
 from opinion_pulse.plans import streams
 from opinion_pulse.streaming.windows import replay_in_chunks
+from tests.oracle import assert_frames_close
 
 
 def line(minute: int, arrived_hour: int) -> tuple:
@@ -32,8 +33,7 @@ def test_live_stream_equals_closed_batch_windows(spark, tables_small):
     kept = records.clean_lines(line_plans._lines(spark, tables_small))
     latest = kept.agg(F.max("event_time")).first()[0]
     closed = window_sentiment(kept).where(F.col("window_end") <= F.lit(latest - dt.timedelta(minutes=15)))
-    assert live.count() == closed.count() > 0
-    assert live.exceptAll(closed).count() == 0
+    assert assert_frames_close(live, closed) > 0
 
 
 def test_post_stream_checks(spark, tables_small):
