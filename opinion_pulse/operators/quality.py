@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from opinion_pulse.functions.text import is_blank
 from opinion_pulse.operators.quantiles import exact_quantiles
+from opinion_pulse.session import cut_lineage
 
 _TYPE_NAMES = {T.StringType: "string", T.TimestampType: "timestamp", T.DoubleType: "double",
                T.LongType: "bigint", T.IntegerType: "int", T.DateType: "date", T.BooleanType: "boolean"}
@@ -113,7 +114,9 @@ def profile_numeric(df: DataFrame, columns: Sequence[str], qs: Sequence[float] =
     moments ``mk``; both are NULL when ``m2`` is 0. A column without values
     gives NULL statistics and ``n`` 0.
     """
-    long = numeric_long(df, columns)
+    # The exact quantiles pass over the values several times; the narrow
+    # (column, value) table is checkpointed so the source is read once.
+    long = cut_lineage(numeric_long(df, columns))
     moments = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("x").alias("min"),

@@ -84,7 +84,7 @@ def archive_clean_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, tables_dir: str, work: str) -> str:
     pages = stream_table(spark, tables_dir, "archive_pages")
-    known = stored_days(read_table(spark, tables_dir, "stored_titles"))
+    known = headlines.known_headlines(spark, read_table(spark, tables_dir, "stored_titles"), f"{work}/headlines")
     query = headlines.start_ingest(spark, pages, known, f"{work}/headlines", f"{work}/headlines_checkpoint", None)
     query.awaitTermination()
     return f"{work}/headlines"

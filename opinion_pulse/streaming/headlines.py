@@ -42,3 +42,17 @@ def start_ingest(
 
 def read_ingested(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(INGESTED_HEADLINES).parquet(store)
+
+
+def known_headlines(spark: SparkSession, stored_titles: DataFrame, store: str) -> DataFrame:
+    """``(day, title)`` already stored: the stored collection plus what earlier runs appended to ``store``.
+
+    Read when the ingest starts, so a restart long after the deduplication
+    state expired still appends nothing that is already stored.
+    """
+    known = H.stored_days(stored_titles)
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{store}/_spark_metadata")
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        known = known.unionByName(read_ingested(spark, store).select("day", "title"))
+    return known

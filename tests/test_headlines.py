@@ -90,7 +90,13 @@ def test_second_ingest_appends_nothing(spark, tables_small, scratch):
         start_ingest(spark, stream_table(spark, tables_small, "archive_pages"), known,
                      f"{scratch}/store", f"{scratch}/ck", None).awaitTermination()
     first = read_ingested(spark, f"{scratch}/store").count()
-    assert first == read_ingested(spark, f"{scratch}/store").count()
+    # A new checkpoint (all dedup state lost) over the same store still adds nothing.
+    from opinion_pulse.streaming.headlines import known_headlines
+
+    again = known_headlines(spark, read_table(spark, tables_small, "stored_titles"), f"{scratch}/store")
+    start_ingest(spark, stream_table(spark, tables_small, "archive_pages"), again,
+                 f"{scratch}/store", f"{scratch}/ck-new", None).awaitTermination()
+    assert first == read_ingested(spark, f"{scratch}/store").count() > 0
 
 
 def test_backfill_uses_last_snapshot(spark, tables_small):
