@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from opinion_pulse.config import (
     DAILY_END_EPOCH,
@@ -344,3 +345,50 @@ JOIN kw b ON contains(t.title, b.keyword) AND b.pos > a.pos
 JOIN days d USING (day_index)
 GROUP BY d.day_start, a.keyword, b.keyword
 """
+
+
+def daily_sentiment_trend(spark: SparkSession, tables_dir: str, days_back: int = 7) -> DataFrame:
+    """Per day: mean scores over the day and the ``days_back - 1`` days before, weighted by posts.
+
+    Daily means cannot be averaged as they are; the trailing window adds up
+    per-day sums and counts of scored posts instead. Days without scored
+    posts in the whole window have NULL means.
+    """
+    days = DayRange()
+    posts = _placed_posts(spark, tables_dir, days)
+    sums = posts.where(F.col("p_positive").isNotNull()).groupBy("day_index").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("p_positive").alias("s_pos"),
+        F.sum("p_negative").alias("s_neg"),
+        F.sum("p_neutral").alias("s_neu"),
+    )
+    # One row per day of the range: the window runs over the day spine.
+    trailing = Window.orderBy("day_index").rowsBetween(-(days_back - 1), 0)
+    spine = daily.on_spine(days.spine(spark), sums, zero=("n",))
+    n = F.sum("n").over(trailing)
+    return spine.select(
+        "day_start",
+        "date_label",
+        n.alias("window_posts"),
+        F.try_divide(F.sum("s_pos").over(trailing), n).alias("trend_positive"),
+        F.try_divide(F.sum("s_neg").over(trailing), n).alias("trend_negative"),
+        F.try_divide(F.sum("s_neu").over(trailing), n).alias("trend_neutral"),
+    )
+
+
+DAILY_SENTIMENT_TREND_SQL = DAILY_VIEW_SQL + r"""
+, sums AS (
+  SELECT day_index, count(*) AS n, sum(p_positive) AS s_pos, sum(p_negative) AS s_neg, sum(p_neutral) AS s_neu
+  FROM placed_posts WHERE p_positive IS NOT NULL GROUP BY day_index
+), filled AS (
+  SELECT d.day_index, d.day_start, d.date_label, coalesce(s.n, 0) AS n, s.s_pos, s.s_neg, s.s_neu
+  FROM days d LEFT JOIN sums s USING (day_index)
+)
+SELECT day_start, date_label,
+  CAST(sum(n) OVER w AS BIGINT) AS window_posts,
+  CASE WHEN sum(n) OVER w > 0 THEN sum(s_pos) OVER w / sum(n) OVER w END AS trend_positive,
+  CASE WHEN sum(n) OVER w > 0 THEN sum(s_neg) OVER w / sum(n) OVER w END AS trend_negative,
+  CASE WHEN sum(n) OVER w > 0 THEN sum(s_neu) OVER w / sum(n) OVER w END AS trend_neutral
+FROM filled
+WINDOW w AS (ORDER BY day_index ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""

@@ -130,3 +130,19 @@ SELECT snapshot_id, outlet, url, timezone('UTC', fetched_at) AS fetched_at,
        CAST(timezone('UTC', fetched_at) AS DATE) AS day, html
 FROM archive_pages WHERE status = 200 AND html IS NOT NULL
 """
+
+
+def outlet_keyword_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per outlet and UTC day: distinct headlines listed, those with a tracked keyword, and their share.
+
+    Keywords are the outlet's layout keywords, as the ingest uses them; a
+    headline listed by several snapshots of the day counts once.
+    """
+    heads = H.all_headlines(spread(H.good_pages(_pages(spark, tables_dir))))
+    layouts = _pages(spark, tables_dir).select("outlet", "layout").distinct()
+    titles = heads.select("outlet", "day", "title").distinct().join(F.broadcast(layouts), "outlet")
+    hit = H.layout_keyword_hit(F.col("layout"), F.col("title"))
+    return titles.groupBy("outlet", "day").agg(
+        F.count(F.lit(1)).alias("listed_titles"),
+        F.count_if(hit).alias("keyword_titles"),
+    ).withColumn("keyword_share", F.col("keyword_titles") / F.col("listed_titles"))

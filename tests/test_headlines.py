@@ -126,3 +126,19 @@ def test_sightings_count_snapshots(spark, tables_small):
     assert rows and all(r.snapshots >= 1 and r.max_listed >= 1 and r.first_seen <= r.last_seen for r in rows)
     total = plans.extract_all_headlines(spark, tables_small).count()
     assert sum(r.max_listed for r in rows) <= total
+
+
+def test_outlet_keyword_share_brute_force(spark, tables_small):
+    from opinion_pulse.config import DELIMITED_PAGE_KEYWORDS, LIST_PAGE_KEYWORDS
+
+    titles = {}
+    for r in plans.extract_all_headlines(spark, tables_small).collect():
+        titles.setdefault((r.outlet, r.day), set()).add(r.title)
+    layouts = {r.outlet: r.layout for r in read_table(spark, tables_small, "archive_pages").collect()}
+    want = {}
+    for (outlet, day), ts in titles.items():
+        kws = LIST_PAGE_KEYWORDS if layouts[outlet] == "list" else DELIMITED_PAGE_KEYWORDS
+        hits = sum(1 for t in ts if any(k in t for k in kws))
+        want[(outlet, day)] = (len(ts), hits)
+    got = {(r.outlet, r.day): (r.listed_titles, r.keyword_titles) for r in plans.outlet_keyword_share(spark, tables_small).collect()}
+    assert got == want and got

@@ -17,6 +17,7 @@ PAIRS = [
     (daily, "daily_post_count"), (daily, "daily_label_counts"), (daily, "daily_score_means"),
     (daily, "build_daily_view"), (daily, "dashboard_series"), (daily, "keyword_post_sentiment"),
     (daily, "keyword_sentiment_correlation"), (daily, "headline_keyword_cooccurrence"),
+    (daily, "daily_sentiment_trend"),
     (feed, "load_post_feed"), (feed, "match_feed_rules"), (feed, "keep_original_posts"),
     (feed, "clean_post_text"), (feed, "resolve_event_time"), (feed, "local_day_labels"),
     (feed, "upsert_post_archive"), (feed, "rule_volume_by_day"), (feed, "reference_kinds_by_day"),
