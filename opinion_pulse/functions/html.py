@@ -24,7 +24,7 @@ VOID_ELEMENTS = frozenset(
     "basefont bgsound command frame image isindex nextid spacer".split()
 )
 # Elements whose text is not part of the visible page text.
-NON_VISIBLE = frozenset({"script", "style", "template"})
+NON_VISIBLE = frozenset({"script", "style"})
 
 
 class _Element:

@@ -65,7 +65,9 @@ def merge_post_batch(spark: SparkSession, archive: str, batch: DataFrame, batch_
     if current:
         summary = P.merge_latest(read_post_archive(spark, archive), summary)
     version = current + 1
-    summary.select(*POST_ARCHIVE_COLUMNS).write.mode("errorifexists").parquet(f"{archive}/v{version}")
+    # A version folder counts only once the merge log names it, so a folder
+    # left by a merge that failed before logging is replaced.
+    summary.select(*POST_ARCHIVE_COLUMNS).write.mode("overwrite").parquet(f"{archive}/v{version}")
     spark.createDataFrame([(batch_id, version)], "batch_id string, version long").coalesce(1).write.mode(
         "append"
     ).json(f"{archive}/_merges")

@@ -26,6 +26,7 @@ def lines_df(spark, values):
 
 
 def test_cleaning_keeps_and_drops(spark):
+    # Lines made up for the test, several deliberately malformed.
     values = [
         "https://example.org/x;1704067260;neutral;0.25;0.25;0.5",  # text is only a URL
         "@a @b;1704067260;neutral;0.25;0.25;0.5",  # only mentions: one space stays
@@ -70,6 +71,7 @@ def test_labels(spark):
 
 
 def test_scores(spark):
+    # Score lists made up for the test, some deliberately cut off or reordered.
     df = one_col(spark, [
         "[[['positive', 0.9761], ['negative', 1.0], ['neutral', 3.2e-05]]]",
         "[[['positive', 0.817854104], ['negative', 0.13107",
@@ -137,3 +139,17 @@ def test_encode_then_clean_round_trip(spark):
         assert back.event_time == dt.datetime(2024, 1, 1, 0, 1)
         assert (back.p_positive, back.p_negative, back.p_neutral) == pytest.approx((0.9761, 3.2e-05, 0.0238679), abs=1e-10)
     assert records.clean_lines(exact.withColumn("arrived_at", F.current_timestamp())).first().p_negative == 3.2e-05
+
+
+def test_four_field_lines_type_like_stored_posts(spark, tables_small):
+    from opinion_pulse.operators.stored import normalize_posts
+    from opinion_pulse.sources import read_table
+
+    four = records.parse_four_field_lines(read_table(spark, tables_small, "feed_lines"))
+    typed = normalize_posts(four.withColumn("doc_id", F.monotonically_increasing_id().cast("string")))
+    rows = typed.collect()
+    assert rows
+    labelled = [r for r in rows if r.sentiment is not None]
+    assert labelled and {r.sentiment for r in labelled} <= {"positive", "negative", "neutral"}
+    scored = [r for r in rows if r.p_positive is not None]
+    assert scored and all(abs(r.p_positive + r.p_negative + r.p_neutral - 1) < 1e-3 for r in scored)

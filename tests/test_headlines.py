@@ -12,6 +12,7 @@ PAGE_SCHEMA = "snapshot_id bigint, outlet string, layout string, url string, fet
 
 
 def test_list_items_rules():
+    # Pages made up for the test, with decoy markup inside a script.
     page = ('<script>var t=\'<div class="txt"><ul><li>Decoy</li></ul></div>\';</script>'
             '<div class="txt-neu"><ul><li>Wrong</li></ul></div>'
             '<div class="a txt"> <h2>Archiv</h2> <ul><li><a>A &amp; <b>B</b></a></li> <li> </li><!--c--><li>Wetter</li></ul></div>')
@@ -27,6 +28,7 @@ def test_page_text_excludes_scripts():
 
 
 def test_delimited_cut(spark):
+    # A page made up for the test.
     html = ("<p>Menü</p><p>Alle Texte von heute|Ressort:<b>Weidel spricht</b> 01.01.2024|"
             "kurz|Ressort:Wetter 01.01.2024</p>")
     pages = spark.createDataFrame(

@@ -13,6 +13,7 @@ from tests.oracle import assert_frames_close
 
 
 def line(minute: int, arrived_hour: int) -> tuple:
+    """A scored line made up for the test."""
     epoch = int(dt.datetime(2024, 1, 1, 0, 0, tzinfo=dt.timezone.utc).timestamp()) + minute * 60
     return (f"ok;{epoch};neutral;0.25;0.25;0.5", dt.datetime(2024, 1, 2, arrived_hour))
 
