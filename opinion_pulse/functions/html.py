@@ -104,14 +104,14 @@ def _text_content(node) -> str:
     return "".join(parts)
 
 
-def _find_container(root: _Element, tag: str, css_class: str) -> _Element | None:
+def _find_container(root: _Element, tag: str, css_class: str | None) -> _Element | None:
     stack = [iter(root.children)]
     while stack:
         child = next(stack[-1], None)
         if child is None:
             stack.pop()
         elif isinstance(child, _Element):
-            if child.tag == tag and css_class in child.attrs.get("class", "").split():
+            if child.tag == tag and (css_class is None or css_class in child.attrs.get("class", "").split()):
                 return child
             stack.append(iter(child.children))
     return None
@@ -120,7 +120,7 @@ def _find_container(root: _Element, tag: str, css_class: str) -> _Element | None
 def list_items(
     html: str | None,
     tag: str = LIST_CONTAINER_TAG,
-    css_class: str = LIST_CONTAINER_CLASS,
+    css_class: str | None = LIST_CONTAINER_CLASS,
     child: int = LIST_CHILD_INDEX,
 ) -> list[tuple[int, str]]:
     """``(position, text)`` of each child node of the container's ``child``-th child node.
@@ -157,9 +157,19 @@ ITEMS = T.ArrayType(
 )
 
 
-@F.pandas_udf(ITEMS)
-def list_items_udf(html: pd.Series) -> pd.Series:
-    return html.map(lambda h: [{"position": p, "title": t} for p, t in list_items(h)])
+def list_items_udf_for(tag: str = LIST_CONTAINER_TAG, css_class: str | None = LIST_CONTAINER_CLASS, child: int = LIST_CHILD_INDEX):
+    """Arrow UDF returning ``array<struct<position, title>>`` for a container rule.
+
+    ``css_class=None`` takes the first ``tag`` element whatever its class.
+    """
+
+    def items(html: pd.Series) -> pd.Series:
+        return html.map(lambda h: [{"position": p, "title": t} for p, t in list_items(h, tag, css_class, child)])
+
+    return F.pandas_udf(items, ITEMS).asNondeterministic()
+
+
+list_items_udf = list_items_udf_for()
 
 
 @F.pandas_udf(T.StringType())
@@ -167,5 +177,4 @@ def page_text_udf(html: pd.Series) -> pd.Series:
     return html.map(page_text)
 
 
-list_items_udf = list_items_udf.asNondeterministic()
 page_text_udf = page_text_udf.asNondeterministic()

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,6 +79,12 @@ def lexicon_scores(text: Column) -> Column:
     return F.when(text.isNotNull(), _scores_from_hits(a, b))
 
 
+def score_sentiment(df: DataFrame, col: str = "text", scorer: Callable[[Column], Column] = None) -> DataFrame:
+    """Add ``sentiment, p_positive, p_negative, p_neutral`` scored from ``col`` (lexicon by default)."""
+    scorer = scorer or lexicon_scores
+    return df.withColumn("_scores", scorer(F.col(col))).select("*", "_scores.*").drop("_scores")
+
+
 class LexiconModel:
     """The lexicon scorer as a Python model, with the interface :func:`model_scores` expects."""
 

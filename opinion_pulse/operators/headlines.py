@@ -36,10 +36,13 @@ def with_day(pages: DataFrame) -> DataFrame:
     return pages.withColumn("day", F.to_date("fetched_at"))
 
 
-def list_headlines(pages: DataFrame) -> DataFrame:
-    """Items of list-layout pages: children of the container's fourth child node."""
+def list_headlines(pages: DataFrame, udf=list_items_udf) -> DataFrame:
+    """Items of list-layout pages: children of the container's fourth child node.
+
+    ``udf`` (from :func:`list_items_udf_for`) changes the container rule.
+    """
     items = pages.where(F.col("layout") == "list").select(
-        "snapshot_id", "outlet", "fetched_at", list_items_udf(F.col("html")).alias("items")
+        "snapshot_id", "outlet", "fetched_at", udf(F.col("html")).alias("items")
     )
     return items.select("snapshot_id", "outlet", "fetched_at", F.inline("items"))
 
@@ -110,9 +113,22 @@ def stored_days(stored_titles: DataFrame) -> DataFrame:
     return normalize_titles(stored_titles).where(F.col("day").isNotNull()).select("day", "title")
 
 
-def not_yet_stored(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """Candidates whose exact title is not stored for their day; repeats on a page are kept."""
-    return candidates.join(stored, ["day", "title"], "left_anti")
+def not_yet_stored(candidates: DataFrame, stored: DataFrame, dedupe: bool = False) -> DataFrame:
+    """Candidates whose exact title is not stored for their day.
+
+    Repeats of a title on one page are kept, as the scrapers stored them,
+    unless ``dedupe`` keeps one row per ``(day, title)``.
+    """
+    fresh = candidates.join(stored, ["day", "title"], "left_anti")
+    return fresh.dropDuplicates(["day", "title"]) if dedupe else fresh
+
+
+def union_outlets(*headlines: DataFrame) -> DataFrame:
+    """Headlines of several outlets as one table (union all, by column name)."""
+    out = headlines[0]
+    for h in headlines[1:]:
+        out = out.unionByName(h)
+    return out
 
 
 def latest_good_snapshots(pages: DataFrame) -> DataFrame:

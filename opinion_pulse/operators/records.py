@@ -128,6 +128,47 @@ def encode_lines(
     return F.concat_ws(SEPARATOR, *fields)
 
 
+def encode_legacy_lines(
+    df: DataFrame,
+    text: str = "text",
+    event_time: str = "event_time",
+    sentiment: str = "sentiment",
+    scores: tuple[str, str, str] = ("p_positive", "p_negative", "p_neutral"),
+) -> Column:
+    """Four-field line of the older layout: text, epoch, ``['label']`` and the nested score list."""
+    pp, pn, pu = (plain_decimal(F.col(s)) for s in scores)
+    score_list = F.concat(
+        F.lit("[[['positive', "), pp, F.lit("], ['negative', "), pn, F.lit("], ['neutral', "), pu, F.lit("]]]")
+    )
+    return F.concat_ws(
+        SEPARATOR,
+        F.coalesce(escape_separators(F.col(text)), F.lit("")),
+        epoch_with_micros(F.col(event_time)),
+        F.concat(F.lit("['"), F.col(sentiment), F.lit("']")),
+        score_list,
+    )
+
+
+def join_scores(pos: Column, neg: Column, neu: Column) -> Column:
+    """``p;n;u;``: the three scores with a trailing separator, the tail of a six-field line."""
+    return F.concat(*[F.concat(plain_decimal(c), F.lit(SEPARATOR)) for c in (pos, neg, neu)])
+
+
+def blank_to_null(df: DataFrame) -> DataFrame:
+    """Exactly-empty strings become NULL in every string column; white space stays."""
+    return df.select(
+        *[
+            F.when(F.col(f.name) != "", F.col(f.name)).alias(f.name) if f.dataType.typeName() == "string" else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
+def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
+    """Drop rows with a NULL, or a NaN in a floating column, among ``subset`` (all columns by default)."""
+    return df.dropna(how="any", subset=subset)
+
+
 def layout_of(value: Column) -> Column:
     """``six_field`` for six or more pieces, ``four_field`` for exactly four, else ``other``."""
     n = F.size(split_fields(value))

@@ -10,17 +10,19 @@ from opinion_pulse.functions.epochs import lenient_epoch_to_timestamp, strict_ep
 from opinion_pulse.functions.labels import parse_scores, unwrap_label
 
 
-def normalize_posts(stored: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def normalize_posts(stored: DataFrame, keep: tuple[str, ...] = ("doc_id",), strict: bool = False) -> DataFrame:
     """Type every stored post; a bad field becomes NULL and the row is kept.
 
     ``event_time`` from a ten-digit epoch with up to six decimals, ``sentiment``
     from the three wrapped label forms, and the three scores by position from
-    the nested score list. Nothing is trimmed.
+    the nested score list. Nothing is trimmed. ``strict`` accepts only
+    epochs with exactly six decimals, as an older validation did.
     """
+    to_time = strict_epoch_to_timestamp if strict else lenient_epoch_to_timestamp
     scores = parse_scores(F.col("sentiment_probabilities")).alias("s")
     return stored.select(
         *keep,
-        lenient_epoch_to_timestamp(F.col("timestamp")).alias("event_time"),
+        to_time(F.col("timestamp")).alias("event_time"),
         unwrap_label(F.col("sentiment")).alias("sentiment"),
         scores,
     ).select(*keep, "event_time", "sentiment", "s.p_positive", "s.p_negative", "s.p_neutral")

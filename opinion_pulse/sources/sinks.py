@@ -41,6 +41,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     return path
 
 
+def compact_output(df: DataFrame, n: int = 1) -> DataFrame:
+    """Send output through ``n`` writers, for sinks that want few files; opt-in, as it limits parallelism."""
+    return df.repartition(n)
+
+
 def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table written by these sinks with its declared schema."""
     return spark.read.schema(schema).parquet(path)

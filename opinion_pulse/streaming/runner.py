@@ -38,6 +38,14 @@ def start_to_table(
     return writer.start()
 
 
+def preview_stream(stream: DataFrame, trigger: str = "120 seconds", sink: str = "console", name: str | None = None):
+    """Show closed windows as they are emitted: ``console`` prints them, ``memory`` keeps them in a table."""
+    writer = stream.writeStream.format(sink).outputMode("append").trigger(processingTime=trigger)
+    if name:
+        writer = writer.queryName(name)
+    return writer.start()
+
+
 def run_available(stream: DataFrame, path: str, checkpoint: str, **kwargs) -> None:
     """Process all available input into the table, then stop."""
     query = start_to_table(stream, path, checkpoint, trigger=None, **kwargs)

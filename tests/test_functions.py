@@ -153,3 +153,51 @@ def test_four_field_lines_type_like_stored_posts(spark, tables_small):
     assert labelled and {r.sentiment for r in labelled} <= {"positive", "negative", "neutral"}
     scored = [r for r in rows if r.p_positive is not None]
     assert scored and all(abs(r.p_positive + r.p_negative + r.p_neutral - 1) < 1e-3 for r in scored)
+
+
+def test_generic_helpers(spark):
+    from opinion_pulse.functions.sentiment import score_sentiment
+    from opinion_pulse.operators.headlines import not_yet_stored, union_outlets
+    from opinion_pulse.operators.stored import normalize_posts
+
+    df = spark.createDataFrame([("", " ", 1.0), ("a", None, float("nan")), ("b", "c", 2.0)], "x string, y string, z double")
+    blanked = records.blank_to_null(df).collect()
+    assert blanked[0].x is None and blanked[0].y == " "
+    assert records.drop_incomplete(df).count() == 2
+    assert records.drop_incomplete(df, ["y", "z"]).count() == 2
+    scored = score_sentiment(spark.createDataFrame([("gut",)], "text string")).first()
+    assert scored.sentiment == "positive"
+    rows = [(dt.date(2024, 1, 1), "t", 1), (dt.date(2024, 1, 1), "t", 2), (dt.date(2024, 1, 2), "t", 3)]
+    cands = spark.createDataFrame(rows, "day date, title string, position int")
+    stored = spark.createDataFrame([(dt.date(2024, 1, 2), "t")], "day date, title string")
+    assert not_yet_stored(cands, stored).count() == 2
+    assert not_yet_stored(cands, stored, dedupe=True).count() == 1
+    assert union_outlets(cands, cands).count() == 6
+    posts = spark.createDataFrame([("d", "1704067260.65432", "['positive']", None)],
+                                  "doc_id string, timestamp string, sentiment string, sentiment_probabilities string")
+    assert normalize_posts(posts).first().event_time is not None
+    assert normalize_posts(posts, strict=True).first().event_time is None
+
+
+def test_legacy_encoding_parses_back(spark):
+    from opinion_pulse.operators.stored import normalize_posts
+
+    rows = [("a;b", dt.datetime(2024, 1, 1, 0, 1, 0, 654321), "negative", 0.1, 0.8, 0.1)]
+    df = spark.createDataFrame(rows, "text string, event_time timestamp, sentiment string, p_positive double, "
+                                     "p_negative double, p_neutral double")
+    lines = df.select(records.encode_legacy_lines(df).alias("value"), F.current_timestamp().alias("arrived_at"))
+    four = records.parse_four_field_lines(lines).withColumn("doc_id", F.lit("x"))
+    back = normalize_posts(four).first()
+    assert back.sentiment == "negative" and (back.p_positive, back.p_negative, back.p_neutral) == (0.1, 0.8, 0.1)
+    assert back.event_time == dt.datetime(2024, 1, 1, 0, 1, 0, 654321)
+    tail = df.select(records.join_scores(F.col("p_positive"), F.col("p_negative"), F.col("p_neutral"))).first()[0]
+    assert tail.endswith(";") and [float(x) for x in tail.split(";")[:3]] == [0.1, 0.8, 0.1]
+
+
+def test_list_container_rule_on_generic_pages(spark, tables_small):
+    from opinion_pulse.functions.html import list_items, list_items_udf_for
+    pages = spark.read.parquet(f"{tables_small}/pages.parquet").select("page_id", "html")
+    udf = list_items_udf_for("nav", None, 0)
+    got = {(r.page_id, x.position, x.title) for r in pages.select("page_id", udf(F.col("html")).alias("i")).collect() for x in r.i}
+    want = {(r.page_id, p, t) for r in pages.collect() for p, t in list_items(r.html, "nav", None, 0)}
+    assert got == want

@@ -67,3 +67,21 @@ def test_relay_lines_clean_back(spark, tables_small):
         want = (r.created_at or r.received_at).replace(microsecond=0)
         assert r.event_time == want
         assert abs(r.p_positive + r.p_negative + r.p_neutral - 1) < 1e-9
+
+
+def test_text_line_source_and_preview(spark, scratch):
+    from opinion_pulse.sources import read_line_stream
+    from opinion_pulse.streaming.runner import preview_stream
+    from opinion_pulse.streaming.windows import window_stream
+
+    # Lines made up for the test.
+    with open(f"{scratch}/lines.txt", "w", encoding="utf-8") as f:
+        f.write("gut;1704067260;positive;0.5;0.25;0.25\nschlecht;1704069060;negative;0.1;0.8;0.1\n")
+    lines = read_line_stream(spark, scratch, format="text")
+    query = preview_stream(window_stream(lines), trigger="1 second", sink="memory", name="preview_windows")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    rows = spark.table("preview_windows").collect()
+    assert [(r.sentiment, r.sentiment_count) for r in rows] == [("positive", 1)]
