@@ -26,7 +26,7 @@ from opinion_pulse.config import (
     POST_ARCHIVE_TRIGGER,
     WINDOW_TRIGGER,
 )
-from opinion_pulse.session import prepare
+from opinion_pulse.session import prepare, tune_for_input
 from opinion_pulse.sources import read_table, stream_table, write_table
 
 
@@ -52,6 +52,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = prepare(SparkSession.builder.appName(f"opinion_pulse {args.job}").getOrCreate())
+    tune_for_input(spark, args.tables, streaming=args.job in ("window-stream", "post-archive", "ingest"))
     if args.job == "window-stream":
         from opinion_pulse.streaming.windows import start_window_job
 

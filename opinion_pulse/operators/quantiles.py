@@ -3,9 +3,10 @@
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer. Here an approximate sketch first brackets each wanted
 rank between two values; a second pass counts the values below the bracket
-and ranks only the values inside it, whose number is a small fraction of the
-column (about ``8 n / accuracy``). If a bracket misses its rank, that
-quantile falls back to the whole column, which is still exact.
+and ranks only the distinct values inside it, with their counts, whose number
+is a small fraction of the column (about ``8 n / accuracy``). If a bracket
+misses its rank, that quantile falls back to the whole column's distinct
+values, which is still exact.
 """
 
 from __future__ import annotations
@@ -74,17 +75,24 @@ def exact_quantiles(
     inside = long.join(F.broadcast(checked.select(key, "q", "lo", "hi", "offset")), key).where(
         (F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi"))
     )
-    ranked = inside.select(
-        key, "q",
-        F.col(value).alias("x"),
-        (F.col("offset") + F.row_number().over(Window.partitionBy(key, "q").orderBy(value)) - 1).alias("rank"),
-    )
-    picked = ranked.join(F.broadcast(checked.select(key, "q", "k_lo", "k_hi")), [key, "q"]).where(
-        (F.col("rank") == F.col("k_lo")) | (F.col("rank") == F.col("k_hi"))
+    # Equal values collapse into one row with their count before ranking, so a
+    # value repeated in a large share of the rows never reaches one task as rows.
+    distinct = inside.groupBy(key, "q", "offset", F.col(value).alias("x")).agg(F.count(F.lit(1)).alias("c"))
+    upto = Window.partitionBy(key, "q").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = distinct.select(
+        key, "q", "x",
+        (F.col("offset") + F.sum("c").over(upto) - F.col("c")).alias("first_rank"),
+        (F.col("offset") + F.sum("c").over(upto) - 1).alias("last_rank"),
     )
+    bounds = F.broadcast(checked.select(key, "q", "k_lo", "k_hi"))
+    picked = ranked.join(bounds, [key, "q"])
+
+    def covers(k: str):
+        return (F.col("first_rank") <= F.col(k)) & (F.col(k) <= F.col("last_rank"))
+
     ends = picked.groupBy(key, "q").agg(
-        F.max(F.when(F.col("rank") == F.col("k_lo"), F.col("x"))).alias("x_lo"),
-        F.max(F.when(F.col("rank") == F.col("k_hi"), F.col("x"))).alias("x_hi"),
+        F.max(F.when(covers("k_lo"), F.col("x"))).alias("x_lo"),
+        F.max(F.when(covers("k_hi"), F.col("x"))).alias("x_hi"),
     )
     return checked.join(ends, [key, "q"]).select(
         key, "q", "n",

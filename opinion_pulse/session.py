@@ -70,3 +70,37 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def tune_for_input(spark: SparkSession, tables_dir: str, streaming: bool = False) -> dict[str, str]:
+    """Size shuffles for the input and keep adaptive execution on; settings given at launch win.
+
+    Shuffle partitions follow the input size (about 256 MiB each, at least
+    200), AQE coalesces small ones and splits skewed joins, and streams keep
+    their state in RocksDB so large state spills to local disk. A stream's
+    partition count is fixed by its checkpoint at the first start.
+    """
+    launch = spark.sparkContext.getConf()
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(tables_dir)
+    size = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+    wanted = {
+        "spark.sql.shuffle.partitions": str(max(200, -(-size // TARGET_PARTITION_BYTES))),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES // 2),
+    }
+    if streaming:
+        wanted["spark.sql.streaming.stateStore.providerClass"] = (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        )
+    applied = {}
+    for key, value in wanted.items():
+        if not launch.contains(key):
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied
