@@ -21,18 +21,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# German words and emoji that mark a positive post (matched as whole, lower-cased tokens).
+# German words that mark a positive post (matched as whole lower-cased tokens).
 POSITIVE_WORDS = (
     "gut", "super", "toll", "klasse", "prima", "stark", "starke", "großartig", "endlich",
     "danke", "freut", "freude", "schön", "schöner", "hervorragend", "genial", "bravo",
-    "richtig", "gelungen", "hoffnung", "lob", "zustimmung", "👍", "😀", "🙂", "❤️",
+    "richtig", "gelungen", "hoffnung", "lob", "zustimmung",
 )
-# German words and emoji that mark a negative post.
+# German words that mark a negative post.
 NEGATIVE_WORDS = (
     "schlecht", "peinlich", "chaos", "unfassbar", "skandal", "furchtbar", "daneben",
     "schrecklich", "katastrophe", "enttäuschend", "wütend", "mies", "traurig", "falsch",
-    "schande", "lüge", "versagen", "dumm", "👎", "😡", "😠",
+    "schande", "lüge", "versagen", "dumm",
 )
+# Emoji counted wherever they occur: positive, then negative.
+POSITIVE_EMOJI = ("👍", "😀", "🙂", "❤")
+NEGATIVE_EMOJI = ("👎", "😡", "😠")
+
+# Tokens are maximal runs of Unicode letters and digits.
+TOKEN_SEPARATOR = r"[^\p{L}\p{Nd}]+"
 
 SCORES = T.StructType(
     [
@@ -43,19 +49,6 @@ SCORES = T.StructType(
     ]
 )
 
-_BOUNDARY_BEFORE = r"(?<![\p{L}\p{Nd}])"
-_BOUNDARY_AFTER = r"(?![\p{L}\p{Nd}])"
-
-
-def _token_pattern(words: Sequence[str]) -> str:
-    alternatives = "|".join(r"\Q" + w + r"\E" for w in sorted(words, key=len, reverse=True))
-    return f"{_BOUNDARY_BEFORE}(?:{alternatives}){_BOUNDARY_AFTER}"
-
-
-POSITIVE_PATTERN = _token_pattern(POSITIVE_WORDS)
-NEGATIVE_PATTERN = _token_pattern(NEGATIVE_WORDS)
-
-
 def _scores_from_hits(a: Column, b: Column) -> Column:
     wp = a * 2
     wn = b * 2
@@ -71,12 +64,32 @@ def _scores_from_hits(a: Column, b: Column) -> Column:
     )
 
 
+def _token_hits(tokens: Column, words: Sequence[str]) -> Column:
+    return F.size(F.filter(tokens, lambda t: t.isin(*words)))
+
+
+def _emoji_hits(text: Column, emoji: Sequence[str]) -> Column:
+    total = F.lit(0)
+    for e in emoji:
+        total = total + (F.length(text) - F.length(F.replace(text, F.lit(e), F.lit("")))) / F.lit(len(e))
+    return total.cast("int")
+
+
 def lexicon_scores(text: Column) -> Column:
-    """Native lexicon scorer: struct ``(sentiment, p_positive, p_negative, p_neutral)``."""
-    lowered = F.lower(text)
-    a = F.regexp_count(lowered, F.lit(POSITIVE_PATTERN))
-    b = F.regexp_count(lowered, F.lit(NEGATIVE_PATTERN))
-    return F.when(text.isNotNull(), _scores_from_hits(a, b))
+    """Native lexicon scorer: struct ``(sentiment, p_positive, p_negative, p_neutral)``.
+
+    The lower-cased text is split into letter-and-digit tokens once; each
+    token is looked up in the word sets (hashed membership), and emoji are
+    counted by plain string replacement. The cost is linear in the text.
+    """
+    tokens = F.split(F.lower(text), TOKEN_SEPARATOR)
+    a = _token_hits(tokens, POSITIVE_WORDS) + _emoji_hits(text, POSITIVE_EMOJI)
+    b = _token_hits(tokens, NEGATIVE_WORDS) + _emoji_hits(text, NEGATIVE_EMOJI)
+    # The counts feed every probability and the label; binding them once in a
+    # one-element transform keeps the optimizer from copying the token work
+    # into each of those expressions.
+    hits = F.array(F.struct(a.alias("a"), b.alias("b")))
+    return F.when(text.isNotNull(), F.get(F.transform(hits, lambda h: _scores_from_hits(h["a"], h["b"])), 0))
 
 
 def score_sentiment(df: DataFrame, col: str = "text", scorer: Callable[[Column], Column] = None) -> DataFrame:
@@ -91,14 +104,15 @@ class LexiconModel:
     def __init__(self) -> None:
         import regex
 
-        self._pos = regex.compile(POSITIVE_PATTERN.replace(r"\Q", "").replace(r"\E", ""))
-        self._neg = regex.compile(NEGATIVE_PATTERN.replace(r"\Q", "").replace(r"\E", ""))
+        self._split = regex.compile(TOKEN_SEPARATOR)
+        self._pos, self._neg = set(POSITIVE_WORDS), set(NEGATIVE_WORDS)
 
     def predict_proba(self, texts: Sequence[str]) -> list[tuple[float, float, float]]:
         out = []
         for t in texts:
-            low = t.lower()
-            a, b = len(self._pos.findall(low)), len(self._neg.findall(low))
+            tokens = self._split.split(t.lower())
+            a = sum(tok in self._pos for tok in tokens) + sum(t.count(e) for e in POSITIVE_EMOJI)
+            b = sum(tok in self._neg for tok in tokens) + sum(t.count(e) for e in NEGATIVE_EMOJI)
             wp, wn, wu = 2 * a, 2 * b, 1 + 2 * min(a, b)
             total = float(wp + wn + wu)
             out.append((wp / total, wn / total, wu / total))

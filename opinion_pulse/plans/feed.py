@@ -11,7 +11,6 @@ from opinion_pulse.functions.days import format_day
 from opinion_pulse.functions.sentiment import lexicon_scores
 from opinion_pulse.functions.text import clean_text
 from opinion_pulse.operators import posts as P
-from opinion_pulse.operators import records
 from opinion_pulse.operators.threads import resolve_roots
 from opinion_pulse.session import new_work_dir, prepare, spread
 from opinion_pulse.sources import read_table

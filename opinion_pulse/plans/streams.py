@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from opinion_pulse.config import DAILY_KEYWORD_COLUMNS, DAILY_KEYWORDS
 from opinion_pulse.operators import daily
 from opinion_pulse.operators.daily import DayRange
-from opinion_pulse.operators.headlines import stored_days
 from opinion_pulse.plans.daily import read_daily_view
 from opinion_pulse.plans.lines import CLEANED_LINES_SQL
 from opinion_pulse.schemas import FEED_LINES

@@ -6,7 +6,6 @@ import datetime as dt
 import glob
 import math
 import os
-from collections import Counter
 
 import duckdb
 

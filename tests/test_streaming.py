@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from opinion_pulse.operators import records
-from opinion_pulse.operators.windows import window_sentiment
+from opinion_pulse.operators.windows import closed_windows, window_sentiment
 from opinion_pulse.plans import lines as line_plans
 from opinion_pulse.plans import streams
 from opinion_pulse.streaming.windows import replay_in_chunks
@@ -33,7 +33,7 @@ def test_live_stream_equals_closed_batch_windows(spark, tables_small):
     live = streams.live_window_sentiment(spark, tables_small)
     kept = records.clean_lines(line_plans._lines(spark, tables_small))
     latest = kept.agg(F.max("event_time")).first()[0]
-    closed = window_sentiment(kept).where(F.col("window_end") <= F.lit(latest - dt.timedelta(minutes=15)))
+    closed = closed_windows(window_sentiment(kept), F.lit(latest), 900)
     assert assert_frames_close(live, closed) > 0
 
 
