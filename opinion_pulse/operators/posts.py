@@ -55,7 +55,9 @@ def rule_ids(rules: DataFrame, text: Column | None = None, lang: Column | None =
         raise ValueError(f"more than {MAX_RULES} topic rules; split the rule table")
     if not loaded:
         return F.array().cast("array<bigint>"), loaded
-    matched = [F.when(rule_matches(text, lang, rule_lang, term), F.lit(rid)) for rid, term, rule_lang in loaded]
+    matched = [
+        F.when(rule_matches(text, lang, rule_lang, term), F.lit(rid).cast("bigint")) for rid, term, rule_lang in loaded
+    ]
     return F.array_compact(F.array(*matched)), loaded
 
 

@@ -83,7 +83,7 @@ def rule_volume_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day and topic rule: distinct posts matching it."""
     feed = spread(_feed(spark, tables_dir).select("post_id", "lang", "text", "created_at", "received_at"))
     ids, rules = P.rule_ids(_rules(spark, tables_dir))
-    terms = F.create_map(*[x for rid, term, _ in rules for x in (F.lit(rid), F.lit(term))]) if rules else None
+    terms = F.create_map(*[x for rid, term, _ in rules for x in (F.lit(rid).cast("bigint"), F.lit(term))]) if rules else None
     hits = feed.select("post_id", P.post_day(feed).alias("day"), F.explode(ids).alias("rule_id"))
     out = hits.groupBy("day", "rule_id").agg(F.count_distinct("post_id").alias("posts"))
     term = F.element_at(terms, F.col("rule_id")) if terms is not None else F.lit(None).cast("string")
