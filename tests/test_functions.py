@@ -201,3 +201,26 @@ def test_list_container_rule_on_generic_pages(spark, tables_small):
     got = {(r.page_id, x.position, x.title) for r in pages.select("page_id", udf(F.col("html")).alias("i")).collect() for x in r.i}
     want = {(r.page_id, p, t) for r in pages.collect() for p, t in list_items(r.html, "nav", None, 0)}
     assert got == want
+
+
+def _broken_loader():
+    raise RuntimeError("model files missing")
+
+
+def test_model_scorer_agrees_with_native_and_fails_loudly(spark, tables_small):
+    from pyspark.errors import PythonException
+
+    from opinion_pulse.functions.sentiment import LexiconModel, model_scores
+    from opinion_pulse.sources import read_table
+
+    texts = read_table(spark, tables_small, "post_feed").where("text IS NOT NULL").select("post_id", "text")
+    native = texts.select("post_id", lexicon_scores(F.col("text")).alias("s")).select("post_id", "s.*")
+    udf = texts.select("post_id", model_scores(LexiconModel)(F.col("text")).alias("s")).select("post_id", "s.*")
+    a = {r.post_id: r for r in native.collect()}
+    b = {r.post_id: r for r in udf.collect()}
+    assert a.keys() == b.keys() and a
+    for k, r in a.items():
+        assert r.sentiment == b[k].sentiment
+        assert (r.p_positive, r.p_negative, r.p_neutral) == pytest.approx((b[k].p_positive, b[k].p_negative, b[k].p_neutral))
+    with pytest.raises((PythonException, Exception)):
+        texts.select(model_scores(_broken_loader)(F.col("text")).alias("s")).collect()
