@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 _BEFORE = r"(?<![\p{L}\p{Nd}])"
 _AFTER = r"(?![\p{L}\p{Nd}])"
 
-# Rule tables above this size are matched with a join instead of inline expressions.
-MAX_INLINE_RULES = 256
+# Rules are configuration, matched as inline expressions; a table larger than
+# this is refused rather than partly applied.
+MAX_INLINE_RULES = 1000
 
 
 def term_pattern(term: str) -> str:

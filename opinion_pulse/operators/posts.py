@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opinion_pulse.functions.rules import load_rules, rule_matches
+from opinion_pulse.functions.rules import MAX_INLINE_RULES, load_rules, rule_matches
 
 FEED_COLUMNS = ("post_id", "author_id", "lang", "text", "created_at", "received_at")
 
-# Rule tables are configuration; up to this many rules are matched inline.
-MAX_RULES = 10000
 
 
 def with_reference(feed: DataFrame) -> DataFrame:
@@ -51,8 +49,8 @@ def rule_ids(rules: DataFrame, text: Column | None = None, lang: Column | None =
     text = F.col("text") if text is None else text
     lang = F.col("lang") if lang is None else lang
     loaded = load_rules(rules)
-    if loaded is None or len(loaded) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} topic rules; split the rule table")
+    if loaded is None:
+        raise ValueError(f"more than {MAX_INLINE_RULES} topic rules; split the rule table")
     if not loaded:
         return F.array().cast("array<bigint>"), loaded
     matched = [
