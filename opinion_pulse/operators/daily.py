@@ -25,6 +25,10 @@ from opinion_pulse.functions.days import day_count, day_index, day_index_of_epoc
 from opinion_pulse.functions.text import keyword_hits
 
 
+# Day ranges up to this many days (about 270 years) are broadcast as label tables.
+MAX_BROADCAST_DAYS = 100_000
+
+
 class DayRange:
     """A run of fixed-length days with its label zone."""
 
@@ -69,9 +73,12 @@ def place_titles(titles: DataFrame, days: DayRange) -> DataFrame:
     """
     spark = titles.sparkSession
     labels = days.spine(spark).select(F.col("date_label").alias("date"), F.col("day_index").alias("label_day"))
+    # The label table has one row per day of the range, known before the job runs.
+    if days.days <= MAX_BROADCAST_DAYS:
+        labels = F.broadcast(labels)
     by_epoch = days.index_of_epoch(F.col("epoch_s"))
     return (
-        titles.join(F.broadcast(labels), "date", "left")
+        titles.join(labels, "date", "left")
         .withColumn(
             "day_index",
             F.when(F.col("epoch_s").isNotNull(), by_epoch).otherwise(F.col("label_day")),
