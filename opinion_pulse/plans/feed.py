@@ -66,7 +66,8 @@ def local_day_labels(spark: SparkSession, tables_dir: str, zone: str = DAY_LABEL
 def upsert_post_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the landed feed into a fresh post archive keyed by post id and read it back."""
     archive = new_work_dir(spark, "post_archive")
-    merge_post_batch(spark, archive, _feed(spark, tables_dir), batch_id="post_feed")
+    buckets = max(8, spark.sparkContext.defaultParallelism)
+    merge_post_batch(spark, archive, _feed(spark, tables_dir), batch_id="post_feed", num_buckets=buckets)
     return read_post_archive(spark, archive)
 
 

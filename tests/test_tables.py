@@ -104,3 +104,30 @@ def test_approx_profiles_within_error(spark, tables_mid):
         n = len(vals)
         lo, hi = int(np.floor(r.q * n - 0.01 * n)), int(np.ceil(r.q * n + 0.01 * n))
         assert r.n == n and r.value in vals[max(lo - 1, 0):hi]
+
+
+def test_archive_merge_finishes_after_a_crash(spark, tables_small, scratch, monkeypatch):
+    from opinion_pulse.streaming import archive as A
+
+    feed_rows = read_table(spark, tables_small, "post_feed")
+    a = feed_rows.where(F.col("post_id") % 2 == 0)
+    b = feed_rows.where(F.col("post_id") % 3 == 0)
+    merge_post_batch(spark, f"{scratch}/ok", a, "a")
+    merge_post_batch(spark, f"{scratch}/ok", b, "b")
+
+    merge_post_batch(spark, f"{scratch}/crash", a, "a")
+    real_record = A._record
+
+    def crash_after_staging(spark_, archive, batch_id, state, staging):
+        real_record(spark_, archive, batch_id, state, staging)
+        if state == "staged":
+            raise RuntimeError("lost the driver after staging")
+
+    monkeypatch.setattr(A, "_record", crash_after_staging)
+    with pytest.raises(RuntimeError):
+        merge_post_batch(spark, f"{scratch}/crash", b, "b")
+    monkeypatch.setattr(A, "_record", real_record)
+    merge_post_batch(spark, f"{scratch}/crash", b, "b")
+    merge_post_batch(spark, f"{scratch}/crash", b, "b")
+    x, y = read_post_archive(spark, f"{scratch}/ok"), read_post_archive(spark, f"{scratch}/crash")
+    assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
