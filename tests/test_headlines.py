@@ -144,3 +144,46 @@ def test_outlet_keyword_share_brute_force(spark, tables_small):
         want[(outlet, day)] = (len(ts), hits)
     got = {(r.outlet, r.day): (r.listed_titles, r.keyword_titles) for r in plans.outlet_keyword_share(spark, tables_small).collect()}
     assert got == want and got
+
+
+def _layout_keep(layout, title):
+    from opinion_pulse.config import DELIMITED_PAGE_KEYWORDS, LIST_PAGE_KEYWORDS
+
+    kws = LIST_PAGE_KEYWORDS if layout == "list" else DELIMITED_PAGE_KEYWORDS
+    return any(k in title for k in kws)
+
+
+def test_backfill_brute_force(spark, tables_mid):
+    pages = read_table(spark, tables_mid, "archive_pages").collect()
+    layouts = {p.outlet: p.layout for p in pages}
+    last = {}
+    for p in pages:
+        if p.status == 200 and p.html is not None:
+            key = (p.outlet, p.fetched_at.date())
+            if key not in last or (p.fetched_at, p.snapshot_id) > last[key]:
+                last[key] = (p.fetched_at, p.snapshot_id)
+    chosen = {v[1] for v in last.values()}
+    stored = {(r.day, r.title) for r in H.stored_days(read_table(spark, tables_mid, "stored_titles")).collect()}
+    want = sorted(
+        (r.outlet, r.day, r.snapshot_id, r.position, r.title)
+        for r in plans.extract_all_headlines(spark, tables_mid).collect()
+        if r.snapshot_id in chosen and _layout_keep(layouts[r.outlet], r.title) and (r.day, r.title) not in stored
+    )
+    got = sorted(tuple(r) for r in plans.backfill_headlines(spark, tables_mid).collect())
+    assert got == want and got
+
+
+def test_sightings_brute_force(spark, tables_mid):
+    per = {}
+    for r in plans.extract_all_headlines(spark, tables_mid).collect():
+        per.setdefault((r.outlet, r.day, r.title), []).append((r.snapshot_id, r.fetched_at))
+    want = {}
+    for key, rows in per.items():
+        counts = {}
+        for s, _ in rows:
+            counts[s] = counts.get(s, 0) + 1
+        times = [t for _, t in rows]
+        want[key] = (min(times), max(times), len(counts), max(counts.values()))
+    got = {(r.outlet, r.day, r.title): (r.first_seen, r.last_seen, r.snapshots, r.max_listed)
+           for r in plans.headline_sightings(spark, tables_mid).collect()}
+    assert got == want
