@@ -85,3 +85,22 @@ def test_text_line_source_and_preview(spark, scratch):
         query.stop()
     rows = spark.table("preview_windows").collect()
     assert [(r.sentiment, r.sentiment_count) for r in rows] == [("positive", 1)]
+
+
+def test_post_stream_restart_emits_each_window_once(spark, tables_small, scratch):
+    from opinion_pulse.schemas import POST_FEED
+    from opinion_pulse.sources import read_table
+    from opinion_pulse.streaming.posts import post_sentiment_stream
+    from opinion_pulse.streaming.runner import run_available
+    from opinion_pulse.streaming.windows import read_windows
+
+    feed = read_table(spark, tables_small, "post_feed")
+    rules = read_table(spark, tables_small, "feed_rules")
+    cut = feed.selectExpr("percentile_approx(unix_seconds(received_at), 0.5)").first()[0]
+    for part in (feed.where(F.unix_seconds("received_at") < cut), feed.where(F.unix_seconds("received_at") >= cut)):
+        part.write.mode("append").parquet(f"{scratch}/landing")
+        stream = spark.readStream.schema(POST_FEED).parquet(f"{scratch}/landing")
+        run_available(post_sentiment_stream(stream, rules), f"{scratch}/windows", f"{scratch}/ck")
+    out = read_windows(spark, f"{scratch}/windows")
+    assert out.count() > 0
+    assert out.groupBy("window_start", "sentiment").count().where("count > 1").count() == 0
