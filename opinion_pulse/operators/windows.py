@@ -116,25 +116,47 @@ def late_line_report(
     the watermark ``max(event_time of lines arrived before t) - delay``, that
     is, when some line with ``event_time >= W + delay`` arrived before ``t``.
     With ``delay`` a whole number of windows, ``W + delay`` is a window
-    boundary, so the earliest such arrival is the minimum first arrival over
-    the windows starting at or after it: a range-frame minimum over the
-    per-window table, which has one row per window holding data. The lines
-    are then joined to that table on their window; nothing sorts the lines.
+    boundary, so the moment a window closes is the earliest first arrival
+    among the windows from that boundary on: a suffix minimum over windows.
+
+    The suffix minimum is taken in two levels. Within a day, a range-frame
+    minimum partitioned by day covers the windows of the same day; across
+    days, a minimum over later days runs on a table with one row per day.
+    The lines then join the per-window result on their window; nothing sorts
+    the lines themselves.
     """
     if delay_seconds % size_seconds:
         raise ValueError("the lateness bound must be a whole number of windows")
-    shift = delay_seconds // size_seconds
+    step = delay_seconds // size_seconds + 1
+    per_day = max(86400 // size_seconds, 1)
     lines = kept.select(
         F.window(time_col, f"{size_seconds} seconds").alias("w"), F.col(arrival_col).alias("arrived_at")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "arrived_at")
     # Both passes read these two timestamps per line; checkpointing them keeps
     # the (expensive) cleaning of the line text to a single pass.
     lines = cut_lineage(lines)
-    per_window = lines.groupBy("window_start").agg(F.min("arrived_at").alias("first_in_window"))
     slot = (F.unix_seconds(F.col("window_start")) / F.lit(size_seconds)).cast("bigint")
-    later = Window.orderBy("slot").rangeBetween(1 + shift, Window.unboundedFollowing)
-    closes = per_window.withColumn("slot", slot).select(
-        "window_start", F.min("first_in_window").over(later).alias("closed_from")
+    firsts = lines.groupBy("window_start").agg(F.min("arrived_at").alias("value")).select(
+        slot.alias("slot"), "value", F.lit(None).cast("bigint").alias("asker")
+    )
+    # One question per window: the earliest first arrival at or after its closing slot.
+    asks = firsts.select(
+        (F.col("slot") + step).alias("slot"), F.lit(None).cast("timestamp").alias("value"), F.col("slot").alias("asker")
+    )
+    rows = firsts.unionByName(asks).withColumn("day", F.floor(F.col("slot") / per_day))
+    same_day = Window.partitionBy("day").orderBy("slot").rangeBetween(0, Window.unboundedFollowing)
+    answered = rows.withColumn("in_day", F.min("value").over(same_day)).where(F.col("asker").isNotNull())
+    day_rows = (
+        firsts.withColumn("day", F.floor(F.col("slot") / per_day)).groupBy("day").agg(F.min("value").alias("value"))
+        .unionByName(answered.select("day", F.lit(None).cast("timestamp").alias("value")))
+    )
+    later = Window.orderBy("day").rangeBetween(1, Window.unboundedFollowing)
+    after_day = day_rows.select("day", F.min("value").over(later).alias("after")).groupBy("day").agg(
+        F.min("after").alias("after")
+    )
+    closes = answered.join(after_day, "day").select(
+        F.timestamp_seconds(F.col("asker") * F.lit(size_seconds)).alias("window_start"),
+        F.least("in_day", "after").alias("closed_from"),
     )
     return (
         lines.join(closes, "window_start")

@@ -104,3 +104,33 @@ def test_post_stream_restart_emits_each_window_once(spark, tables_small, scratch
     out = read_windows(spark, f"{scratch}/windows")
     assert out.count() > 0
     assert out.groupBy("window_start", "sentiment").count().where("count > 1").count() == 0
+
+
+def test_late_line_report_brute_force(spark):
+    import random
+
+    from opinion_pulse.operators.windows import late_line_report
+
+    rng = random.Random(11)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for _ in range(600):
+        # Event times over five days with gaps, arrivals shuffled around them (made up for the test).
+        day = rng.choice([0, 1, 3, 4])
+        event = base + dt.timedelta(days=day, minutes=rng.randrange(0, 1440))
+        arrived = event + dt.timedelta(minutes=rng.randrange(-30, 600))
+        rows.append((event, arrived))
+    rows.append((base + dt.timedelta(days=1, hours=23, minutes=50), base + dt.timedelta(days=2)))
+    kept = spark.createDataFrame(rows, "event_time timestamp, arrived_at timestamp")
+    want = {}
+    for event, arrived in rows:
+        before = [e for e, a in rows if a < arrived]
+        if not before:
+            continue
+        watermark = max(before) - dt.timedelta(minutes=15)
+        start = event.replace(minute=event.minute - event.minute % 15, second=0, microsecond=0)
+        if start + dt.timedelta(minutes=15) <= watermark:
+            n, lo, hi = want.get(start, (0, arrived, arrived))
+            want[start] = (n + 1, min(lo, arrived), max(hi, arrived))
+    got = {r.window_start: (r.late_lines, r.first_arrival, r.last_arrival) for r in late_line_report(kept).collect()}
+    assert got == want and got
