@@ -47,7 +47,7 @@ def epoch_with_micros(ts: Column) -> Column:
     frac = F.pmod(mag, F.lit(1000000))
     secs = ((mag - frac) / F.lit(1000000)).cast("bigint")
     body = F.format_string("%d.%06d", secs, frac)
-    return F.when(us < 0, F.concat(F.lit("-"), body)).otherwise(body)
+    return F.when(us < 0, F.concat(F.lit("-"), body)).when(us.isNotNull(), body)
 
 
 def epoch_seconds_fraction(ts: Column) -> Column:

@@ -98,8 +98,13 @@ def quarantine_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 
 
 def plain_decimal(c: Column, scale: int = 37) -> Column:
-    """A double in plain decimal notation that reads back to the same double."""
-    return c.cast("string").try_cast(f"decimal(38,{scale})").cast("string")
+    """A double in plain decimal notation that reads back to the same double.
+
+    Values too large for that notation keep Spark's own exact text (which may
+    use an exponent), so a field is never lost.
+    """
+    text = c.cast("string")
+    return F.coalesce(text.try_cast(f"decimal(38,{scale})").cast("string"), text)
 
 
 def encode_lines(
@@ -125,7 +130,8 @@ def encode_lines(
         F.col(sentiment),
         *rendered,
     ]
-    return F.concat_ws(SEPARATOR, *fields)
+    # concat_ws would skip a NULL field and shift the ones after it.
+    return F.concat_ws(SEPARATOR, *[F.coalesce(f, F.lit("")) for f in fields])
 
 
 def encode_legacy_lines(

@@ -224,3 +224,13 @@ def test_model_scorer_agrees_with_native_and_fails_loudly(spark, tables_small):
         assert (r.p_positive, r.p_negative, r.p_neutral) == pytest.approx((b[k].p_positive, b[k].p_negative, b[k].p_neutral))
     with pytest.raises((PythonException, Exception)):
         texts.select(model_scores(_broken_loader)(F.col("text")).alias("s")).collect()
+
+
+def test_encoding_keeps_every_field(spark):
+    rows = [(None, None, "neutral", 12345.5, None, float("nan"))]
+    df = spark.createDataFrame(rows, "text string, event_time timestamp, sentiment string, p_positive double, "
+                                     "p_negative double, p_neutral double")
+    value = df.select(records.encode_lines(df, score_format=None).alias("v")).first().v
+    fields = value.split(";")
+    assert len(fields) == 6 and fields[0] == "" and fields[1] == "" and fields[2] == "neutral"
+    assert float(fields[3]) == 12345.5 and fields[4] == ""
