@@ -7,6 +7,8 @@ live under the cluster's shared checkpoint folder, ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
+import io
 import os
 import tempfile
 import uuid
@@ -34,22 +36,33 @@ def ship_package(spark: SparkSession) -> None:
 
     The Arrow UDFs (HTML extraction, model scoring) run library code on the
     workers; shipping the package means jobs work however the driver was
-    started, as ``spark-submit --py-files`` would.
+    started, as ``spark-submit --py-files`` would. The archive is built in
+    memory and written to the shared folder, from where Spark distributes it.
     """
     sc = spark.sparkContext
     key = id(sc._jsc)
     if key in _SHIPPED:
         return
     package = os.path.dirname(os.path.abspath(__file__))
-    folder = tempfile.mkdtemp(prefix="opinion-pulse-pyfiles-")
-    archive = os.path.join(folder, "opinion_pulse.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _, files in os.walk(package):
-            for name in files:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in sorted(os.walk(package)):
+            for name in sorted(files):
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package)))
-    sc.addPyFile(archive)
+    data = buffer.getvalue()
+    target = f"{shared_dir(spark)}/opinion_pulse/pyfiles/opinion_pulse-{hashlib.sha256(data).hexdigest()[:16]}.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        out = fs.create(path, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(key)
 
 
