@@ -3,7 +3,7 @@
 import pytest
 
 from opinion_pulse.plans import daily, feed, headlines, lines, quality, stored, streams
-from tests.oracle import assert_same, duck
+from tests.sql_compare import assert_same, duck
 
 PAIRS = [
     (lines, "parse_six_field_lines"), (lines, "parse_four_field_lines"), (lines, "clean_wire_lines"),

@@ -9,7 +9,7 @@ from opinion_pulse.operators.windows import closed_windows, window_sentiment
 from opinion_pulse.plans import lines as line_plans
 from opinion_pulse.plans import streams
 from opinion_pulse.streaming.windows import replay_in_chunks
-from tests.oracle import assert_frames_close
+from tests.sql_compare import assert_frames_close
 
 
 def line(minute: int, arrived_hour: int) -> tuple:
