@@ -140,3 +140,28 @@ SELECT CAST(timezone('UTC', arrived_at) AS DATE) AS day,
        CAST(count(*) AS BIGINT) AS lines, CAST(count(*) FILTER (WHERE kept) AS BIGINT) AS kept
 FROM flagged GROUP BY ALL
 """
+
+
+def window_lateness_profile(spark: SparkSession, tables_dir: str, bound_seconds: int = 900) -> DataFrame:
+    """Per UTC day of event time: how long after their window ended the cleaned lines arrived.
+
+    ``gap`` is arrival time minus the end of the line's 15-minute window, in
+    seconds (negative when the line arrived before its window ended). The
+    report counts the lines, those whose gap is within the lateness bound (so
+    a stream with that bound would still count them when lines arrive in
+    event-time order), the exact largest gap and approximate median and 99th
+    percentile gaps, to choose the bound from data.
+    """
+    kept = records.clean_lines(_lines(spark, tables_dir), keep=("arrived_at",))
+    end = F.window("event_time", "15 minutes").getField("end")
+    gaps = kept.select(
+        F.to_date("event_time").alias("day"),
+        ((F.unix_micros("arrived_at") - F.unix_micros(end)) / F.lit(1_000_000.0)).alias("gap"),
+    )
+    q = F.percentile_approx("gap", [0.5, 0.99], 10000)
+    return gaps.groupBy("day").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("gap") <= bound_seconds).alias("within_bound"),
+        F.max("gap").alias("max_gap_s"),
+        q.alias("q"),
+    ).select("day", "lines", "within_bound", "max_gap_s", F.col("q")[0].alias("p50_gap_s"), F.col("q")[1].alias("p99_gap_s"))

@@ -11,6 +11,7 @@ SCHEMAS = [
     (lines, "quarantine_bad_lines", "value string, arrived_at timestamp"),
     (lines, "window_sentiment_batch", "window_start timestamp, window_end timestamp, sentiment string, sentiment_count bigint, avg_positive double, avg_negative double, avg_neutral double"),
     (lines, "late_line_report", "window_start timestamp, window_end timestamp, late_lines bigint, first_arrival timestamp, last_arrival timestamp"),
+    (lines, "window_lateness_profile", "day date, lines bigint, within_bound bigint, max_gap_s double, p50_gap_s double, p99_gap_s double"),
     (lines, "line_layout_mix", "day date, layout string, lines bigint, kept bigint"),
     (stored, "normalize_stored_posts", "doc_id string, event_time timestamp, sentiment string, p_positive double, p_negative double, p_neutral double"),
     (stored, "validate_epoch_strict", "doc_id string, lenient timestamp, strict timestamp"),

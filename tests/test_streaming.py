@@ -134,3 +134,25 @@ def test_late_line_report_brute_force(spark):
             want[start] = (n + 1, min(lo, arrived), max(hi, arrived))
     got = {r.window_start: (r.late_lines, r.first_arrival, r.last_arrival) for r in late_line_report(kept).collect()}
     assert got == want and got
+
+
+def test_window_lateness_profile_against_python(spark, tables_small):
+    import math
+
+    kept = records.clean_lines(line_plans._lines(spark, tables_small), keep=("arrived_at",)).collect()
+    per_day = {}
+    for r in kept:
+        start = r.event_time.replace(minute=r.event_time.minute - r.event_time.minute % 15, second=0, microsecond=0)
+        gap = (r.arrived_at - (start + dt.timedelta(minutes=15))).total_seconds()
+        per_day.setdefault(r.event_time.date(), []).append(gap)
+    got = {r.day: r for r in line_plans.window_lateness_profile(spark, tables_small).collect()}
+    assert got.keys() == per_day.keys()
+    for day, gaps in per_day.items():
+        gaps.sort()
+        n = len(gaps)
+        r = got[day]
+        assert r.lines == n and r.within_bound == sum(g <= 900 for g in gaps)
+        assert abs(r.max_gap_s - gaps[-1]) < 1e-6
+        for q, v in ((0.5, r.p50_gap_s), (0.99, r.p99_gap_s)):
+            lo, hi = math.floor(q * n - 0.01 * n), math.ceil(q * n + 0.01 * n)
+            assert any(lo <= i + 1 <= hi for i, g in enumerate(gaps) if abs(g - v) < 1e-6)
