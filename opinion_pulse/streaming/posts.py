@@ -26,13 +26,13 @@ def post_sentiment_stream(
     Selection and deduplication come before scoring, so each selected post is
     scored once; posts whose cleaned text is empty are dropped before scoring.
     """
-    chosen = P.match_rules(P.keep_originals(feed), rules).select(
-        "post_id", "text", F.date_trunc("second", P.event_time()).alias("event_time")
-    )
+    chosen = P.match_rules(P.keep_originals(feed), rules)
+    if not feed.isStreaming:
+        # A batch keeps each post's latest delivery, so reruns pick the same one.
+        chosen = P.latest_delivery(chosen.select("post_id", "text", "created_at", "received_at"))
+    chosen = chosen.select("post_id", "text", F.date_trunc("second", P.event_time()).alias("event_time"))
     watermarked = watermark_shifted(chosen, size, delay)
-    unique = watermarked.dropDuplicatesWithinWatermark(["post_id"]) if feed.isStreaming else (
-        watermarked.dropDuplicates(["post_id"])
-    )
+    unique = watermarked.dropDuplicatesWithinWatermark(["post_id"]) if feed.isStreaming else watermarked
     speaking = unique.where(clean_text(F.col("text")) != "")
     scored = speaking.select("_shifted_time", scorer(F.col("text")).alias("s")).select("_shifted_time", "s.*")
     return shifted_window_sentiment(scored, size)
