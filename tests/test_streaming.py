@@ -156,3 +156,24 @@ def test_window_lateness_profile_against_python(spark, tables_small):
         for q, v in ((0.5, r.p50_gap_s), (0.99, r.p99_gap_s)):
             lo, hi = math.floor(q * n - 0.01 * n), math.ceil(q * n + 0.01 * n)
             assert any(lo <= i + 1 <= hi for i, g in enumerate(gaps) if abs(g - v) < 1e-6)
+
+
+def test_long_running_window_job_matches_available_now(spark, tables_small, scratch):
+    import time
+
+    from opinion_pulse.sources import stream_table
+    from opinion_pulse.streaming.windows import read_windows, start_window_job
+
+    want = streams.live_window_sentiment(spark, tables_small)
+    expected = want.count()
+    query = start_window_job(stream_table(spark, tables_small, "feed_lines"), f"{scratch}/w", f"{scratch}/ck",
+                             trigger="1 second")
+    try:
+        # Closed windows are written by the trigger after the one that moved the watermark.
+        deadline = time.time() + 60
+        while time.time() < deadline and read_windows(spark, f"{scratch}/w").count() < expected:
+            query.processAllAvailable()
+            time.sleep(1)
+    finally:
+        query.stop()
+    assert assert_frames_close(read_windows(spark, f"{scratch}/w"), want) == expected > 0
