@@ -41,12 +41,18 @@ def numeric_value(c: Column, dtype: T.DataType) -> Column:
 
 
 def _typed_value(c: Column, dtype: T.DataType) -> Column:
+    """The value in a slot of its own kind, so distinct values compare by their type's equality.
+
+    Floating values compare as doubles (NaN and -0.0 normalised by Spark);
+    every other non-string, non-time type compares by its exact text.
+    """
+    floating = isinstance(dtype, T.DoubleType | T.FloatType)
+    other = not isinstance(dtype, T.StringType | T.TimestampType) and not floating
     return F.struct(
         (c if isinstance(dtype, T.StringType) else F.lit(None).cast("string")).alias("s"),
-        (c.cast("double") if isinstance(dtype, T.NumericType) else F.lit(None).cast("double")).alias("d"),
+        (c.cast("double") if floating else F.lit(None).cast("double")).alias("d"),
         (c if isinstance(dtype, T.TimestampType) else F.lit(None).cast("timestamp")).alias("t"),
-        (c.cast("string") if not isinstance(dtype, T.StringType | T.NumericType | T.TimestampType)
-         else F.lit(None).cast("string")).alias("o"),
+        (c.cast("string") if other else F.lit(None).cast("string")).alias("o"),
     )
 
 

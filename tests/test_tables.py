@@ -131,3 +131,10 @@ def test_archive_merge_finishes_after_a_crash(spark, tables_small, scratch, monk
     merge_post_batch(spark, f"{scratch}/crash", b, "b")
     x, y = read_post_archive(spark, f"{scratch}/ok"), read_post_archive(spark, f"{scratch}/crash")
     assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
+
+
+def test_profile_columns_keeps_large_integers_apart(spark):
+    big = 2**60
+    df = spark.createDataFrame([(big,), (big + 1,), (None,)], "x bigint")
+    row = Q.profile_columns(df).first()
+    assert row.data_type == "bigint" and row.non_null == 2 and row.distinct_values == 2
