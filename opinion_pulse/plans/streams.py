@@ -67,10 +67,13 @@ def post_sentiment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.read_windows(spark, f"{work}/windows")
 
 
-def _archive_posts(spark: SparkSession, tables_dir: str, work: str) -> str:
+def _start_archive_posts(spark: SparkSession, tables_dir: str, work: str):
     lines = stream_table(spark, tables_dir, "feed_lines")
-    query = archive.start_post_archive(lines, f"{work}/posts", f"{work}/posts_checkpoint", trigger=None)
-    query.awaitTermination()
+    return archive.start_post_archive(lines, f"{work}/posts", f"{work}/posts_checkpoint", trigger=None)
+
+
+def _archive_posts(spark: SparkSession, tables_dir: str, work: str) -> str:
+    _start_archive_posts(spark, tables_dir, work).awaitTermination()
     return f"{work}/posts"
 
 
@@ -81,11 +84,14 @@ def archive_clean_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.read_clean_post_archive(spark, _archive_posts(spark, tables_dir, work))
 
 
-def _ingest(spark: SparkSession, tables_dir: str, work: str) -> str:
+def _start_ingest(spark: SparkSession, tables_dir: str, work: str):
     pages = stream_table(spark, tables_dir, "archive_pages")
     known = headlines.known_headlines(spark, read_table(spark, tables_dir, "stored_titles"), f"{work}/headlines")
-    query = headlines.start_ingest(spark, pages, known, f"{work}/headlines", f"{work}/headlines_checkpoint", None)
-    query.awaitTermination()
+    return headlines.start_ingest(spark, pages, known, f"{work}/headlines", f"{work}/headlines_checkpoint", None)
+
+
+def _ingest(spark: SparkSession, tables_dir: str, work: str) -> str:
+    _start_ingest(spark, tables_dir, work).awaitTermination()
     return f"{work}/headlines"
 
 
@@ -110,10 +116,12 @@ def daily_view_from_archive(
     prepare(spark)
     work = new_work_dir(spark, "daily_view_from_archive")
     days = DayRange()
-    posts_path = _archive_posts(spark, tables_dir, work)
-    ingested_path = _ingest(spark, tables_dir, work)
-    archived = archive.read_clean_post_archive(spark, posts_path)
-    ingested = headlines.read_ingested(spark, ingested_path).select(
+    # The two streams are independent; they run side by side.
+    running = [_start_archive_posts(spark, tables_dir, work), _start_ingest(spark, tables_dir, work)]
+    for query in running:
+        query.awaitTermination()
+    archived = archive.read_clean_post_archive(spark, f"{work}/posts")
+    ingested = headlines.read_ingested(spark, f"{work}/headlines").select(
         F.date_format("day", "dd.MM.yyyy").alias("date"), "title", F.lit(None).cast("bigint").alias("epoch_s")
     )
     stored = read_table(spark, tables_dir, "stored_titles").select("date", "title", "epoch_s")
