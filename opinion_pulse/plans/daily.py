@@ -392,3 +392,27 @@ SELECT day_start, date_label,
 FROM filled
 WINDOW w AS (ORDER BY day_index ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 """
+
+
+def label_agreement_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of the range: how often the stored label equals the current scorer's label.
+
+    Over stored posts with a valid label and non-empty text, placed in the
+    days of the daily view: ``posts`` counts them, ``agreeing`` counts those
+    whose stored label equals the label the scorer gives their raw text, and
+    ``agreement`` is the share. A falling share flags drift between the
+    model that stored the labels and the one scoring live posts.
+    """
+    from opinion_pulse.functions.sentiment import lexicon_scores
+
+    days = DayRange()
+    posts = _placed_posts(spark, tables_dir, days, keep=("doc_id", "text")).where(
+        F.col("sentiment").isNotNull() & F.col("text").isNotNull() & (F.col("text") != "")
+    )
+    scored = posts.select("day_index", "sentiment", lexicon_scores(F.col("text")).getField("sentiment").alias("now"))
+    out = scored.groupBy("day_index").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_if(F.col("sentiment") == F.col("now")).alias("agreeing")
+    )
+    return _with_day_start(out, days).select(
+        "day_start", "posts", "agreeing", (F.col("agreeing") / F.col("posts")).alias("agreement")
+    )

@@ -78,3 +78,26 @@ def test_daily_view_from_archive_counts_clean_lines(spark, tables_mid):
         k = (int(day_start.timestamp()) - start) // 86400
         assert r.post_count == counts.get(k, 0)
         assert r.n_positive + r.n_negative + r.n_neutral <= r.post_count
+
+
+def test_label_agreement_against_python(spark, tables_mid):
+    from opinion_pulse.operators.stored import normalize_posts
+    from opinion_pulse.plans import daily
+
+    posts = normalize_posts(read_table(spark, tables_mid, "stored_posts"), keep=("doc_id", "text")).collect()
+    model = LexiconModel()
+    start = 1669849620
+    want = {}
+    for r in posts:
+        if r.sentiment is None or not r.text or r.event_time is None:
+            continue
+        k = (int(r.event_time.timestamp() // 1) - start) // 86400
+        if not 0 <= k < 18:
+            continue
+        pp, pn, pu = model.predict_proba([r.text])[0]
+        now = "positive" if pp >= pn and pp >= pu else ("negative" if pn >= pu else "neutral")
+        n, a = want.get(k, (0, 0))
+        want[k] = (n + 1, a + (now == r.sentiment))
+    got = {(int(r.day_start.timestamp()) - start) // 86400: (r.posts, r.agreeing)
+           for r in daily.label_agreement_by_day(spark, tables_mid).collect()}
+    assert got == want and got

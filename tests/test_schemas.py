@@ -78,6 +78,7 @@ SCHEMAS = [
     (quality, "profile_distinct_approx", "column_name string, rows bigint, approx_distinct bigint"),
     (quality, "post_quality_report", "section string, column_name string, metric string, item string, value double"),
     (headlines, "outlet_keyword_share", "outlet string, day date, listed_titles bigint, keyword_titles bigint, keyword_share double"),
+    (daily, "label_agreement_by_day", "day_start timestamp, posts bigint, agreeing bigint, agreement double"),
     (daily, "daily_sentiment_trend", "day_start timestamp, date_label string, window_posts bigint, trend_positive double, trend_negative double, trend_neutral double"),
 ]
 
