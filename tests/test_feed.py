@@ -101,3 +101,16 @@ def test_label_agreement_against_python(spark, tables_mid):
     got = {(int(r.day_start.timestamp()) - start) // 86400: (r.posts, r.agreeing)
            for r in daily.label_agreement_by_day(spark, tables_mid).collect()}
     assert got == want and got
+
+
+def test_json_posts_read_with_declared_schema(spark, tables_small, scratch):
+    from opinion_pulse.sources import read_posts
+
+    feed = read_table(spark, tables_small, "post_feed")
+    # Spark's JSON writer keeps milliseconds by default; land the posts with microseconds.
+    feed.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(f"{scratch}/landed")
+    back = read_posts(spark, f"{scratch}/landed")
+    assert back.schema == feed.schema
+    assert back.exceptAll(feed).count() == 0 and feed.exceptAll(back).count() == 0
+    streamed = read_posts(spark, f"{scratch}/landed", streaming=True)
+    assert streamed.isStreaming and streamed.schema == feed.schema
