@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opinion_pulse.llm.ngram_join import near_copies
 from opinion_pulse.llm.quality import fit_quality, score_quality
 from opinion_pulse.llm.samples import fold
 from opinion_pulse.llm.toxicity import fit_toxicity, toxicity
@@ -31,3 +32,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans"
     )
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near copies: 85 % of their runs of four words in common, directly or over others."""
+    return near_copies(table(spark, tables_dir, "documents"), words=4, percent=85)
