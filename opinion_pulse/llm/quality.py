@@ -53,18 +53,18 @@ class RuleEnsemble:
 
 
 def text_statistics(text: Column) -> Column:
-    """A struct of statistics of the whole text; all are 0 for an empty or null text.
+    """A struct of statistics of the whole text; an empty or null text counts as one space.
 
     Shares are of characters, but for ``new_words`` and ``repeats``, which are of
     words, and ``new_lines``, which is of lines.
     """
-    text = F.coalesce(text, F.lit(""))
-    size = F.greatest(F.char_length(text), F.lit(1))
+    text = F.concat(F.coalesce(text, F.lit("")), F.lit(" "))
+    size = F.char_length(text)
     words, lines = F.split(text, r"\s+"), F.split(text, "\n")
     n_words = F.size(words)
 
     def share(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern)) / size
+        return 1 - F.char_length(F.regexp_replace(text, f"{pattern}+", "")) / size
 
     return F.struct(
         F.log1p(F.char_length(text)).alias("length"),

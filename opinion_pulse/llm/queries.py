@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opinion_pulse.llm.decontamination import find_passages, hit_words
 from opinion_pulse.llm.ngram_join import near_copies
 from opinion_pulse.llm.quality import fit_quality, score_quality
 from opinion_pulse.llm.samples import fold
@@ -37,3 +38,16 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near copies: 85 % of their runs of four words in common, directly or over others."""
     return near_copies(table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, how many of its words belong to passages of benchmark items, and of which items."""
+    found = find_passages(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit_words(F.col("spans")).alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )
