@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from opinion_pulse.llm.decontamination import find_passages, hit_words
 from opinion_pulse.llm.ngram_join import near_copies
+from opinion_pulse.llm.pieces import decode_pieces, encode_pieces, read_model
 from opinion_pulse.llm.quality import fit_quality, score_quality
 from opinion_pulse.llm.samples import fold
 from opinion_pulse.llm.toxicity import fit_toxicity, toxicity
@@ -51,3 +52,15 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, their number, and whether decoding them gives its text again."""
+    model = read_model()
+    encoded = table(spark, tables_dir, "documents").select("doc_id", F.col("text"), encode_pieces("text", model).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        (decode_pieces("ids", model) == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    )
