@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opinion_pulse.llm.decontamination import find_passages, hit_words
+from opinion_pulse.llm.mixing import score_texts
 from opinion_pulse.llm.ngram_join import near_copies
 from opinion_pulse.llm.pieces import decode_pieces, encode_pieces, read_model
 from opinion_pulse.llm.quality import fit_quality, score_quality
@@ -64,3 +65,10 @@ def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("ids").cast("long").alias("n_tokens"),
         (decode_pieces("ids", model) == F.coalesce("text", F.lit(""))).alias("round_trip"),
     )
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model of nine tenths of the documents, beside that of word counts alone."""
+    held_out = fold("doc_id", 10) == 0
+    scored = score_texts(table(spark, tables_dir, "documents"), ~held_out, kind_column="lang")
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
