@@ -11,8 +11,9 @@ from opinion_pulse.llm.ngram_join import near_copies
 from opinion_pulse.llm.pieces import decode_pieces, encode_pieces, read_model
 from opinion_pulse.llm.quality import fit_quality, score_quality
 from opinion_pulse.llm.samples import fold
+from opinion_pulse.llm.token_files import read_tokenizer, token_index, write_token_files
 from opinion_pulse.llm.toxicity import fit_toxicity, toxicity
-from opinion_pulse.session import prepare
+from opinion_pulse.session import new_work_dir, prepare
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -72,3 +73,11 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = fold("doc_id", 10) == 0
     scored = score_texts(table(spark, tables_dir, "documents"), ~held_out, kind_column="lang")
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as token ids and read back where each stands, its length and its checksum."""
+    documents = table(spark, tables_dir, "documents")
+    path = new_work_dir(spark, "token_files")
+    write_token_files(documents, path, read_tokenizer())
+    return token_index(spark, path)
