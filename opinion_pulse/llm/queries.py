@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from opinion_pulse.llm.decontamination import find_passages, hit_words
 from opinion_pulse.llm.mixing import score_texts
 from opinion_pulse.llm.ngram_join import near_copies
+from opinion_pulse.llm.page_text import fit_page_reader, main_text
 from opinion_pulse.llm.pieces import decode_pieces, encode_pieces, read_model
 from opinion_pulse.llm.quality import fit_quality, score_quality
 from opinion_pulse.llm.samples import fold
@@ -81,3 +82,10 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "token_files")
     write_token_files(documents, path, read_tokenizer())
     return token_index(spark, path)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = table(spark, tables_dir, "pages")
+    texts = pages.select("page_id", "url", main_text("html", fit_page_reader(pages)).alias("text"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
