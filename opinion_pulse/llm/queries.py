@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from opinion_pulse.llm.decontamination import find_passages, hit_words
 from opinion_pulse.llm.mixing import score_texts
+from opinion_pulse.llm.neighbours import nearest
 from opinion_pulse.llm.ngram_join import near_copies
 from opinion_pulse.llm.page_text import fit_page_reader, main_text
 from opinion_pulse.llm.pieces import decode_pieces, encode_pieces, read_model
@@ -89,3 +90,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = table(spark, tables_dir, "pages")
     texts = pages.select("page_id", "url", main_text("html", fit_page_reader(pages)).alias("text"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector, searched among all."""
+    return nearest(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
