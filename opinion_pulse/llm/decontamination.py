@@ -125,9 +125,10 @@ def remove_passages(documents: DataFrame, benchmark: DataFrame, whole_documents:
         return documents.join(found.select("doc_id"), "doc_id", "left_anti").select(documents.columns)
     spans = found.select(F.col("doc_id").alias("_hit_id"), merged(F.col("spans")).alias("_spans"))
     rows = documents.join(spans, F.col("doc_id") == F.col("_hit_id"), "left")
-    pieces = F.split("text", BEFORE_WORD)
+    # Null for the many documents without hits, so that nothing is cut up for them.
+    pieces = F.split(F.when(F.col("_hit_id").isNotNull(), F.col("text")), BEFORE_WORD)
     # What stands before the first word is a piece of its own.
-    head = F.when(F.col("text").rlike(r"^[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"), 1).otherwise(0)
+    head = F.when(F.substring("text", 1, 1).rlike(r"^[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"), 1).otherwise(0)
     kept = F.filter(pieces, lambda _, i: ~F.exists("_spans", lambda s: (i - head >= s["start"]) & (i - head < s["end"])))
     text = F.when(F.col("_hit_id").isNull(), F.col("text")).when(F.size(kept) > head, F.array_join(kept, ""))
     rows = rows.withColumn("_text", F.explode(F.array(text))).where("_hit_id IS NULL OR _text IS NOT NULL")

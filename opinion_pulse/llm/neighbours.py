@@ -70,10 +70,11 @@ def balanced_parts(graph: np.ndarray, parts: int) -> np.ndarray:
     """A part for each node, by halving until there are ``parts``, a power of two."""
     out = np.zeros(len(graph), np.int64)
     while parts > 1:
+        halved = 2 * out
         for part in np.unique(out):
             own = np.flatnonzero(out == part)
-            out[own] = 2 * part + _halves(graph[np.ix_(own, own)])
-        parts //= 2
+            halved[own] += _halves(graph[np.ix_(own, own)])
+        out, parts = halved, parts // 2
     return out
 
 

@@ -13,9 +13,10 @@ expected number of chance hits. The steps are:
    prefix with any other text is done; of the rest, the ``k - 1`` most common
    ones can be left out without losing a link.
 4. Candidates share one of the remaining n-grams, and ``k`` of their prefixes;
-   then their whole sets are compared. Each text is first compared with one
-   other per n-gram, which joins large groups of copies in a few comparisons a
-   text. Only pairs that are still in different groups follow.
+   then their whole sets are compared. Each text is first compared with two
+   others per n-gram, one of them the most central: of many changed copies of
+   one text, each is closest to that text. This joins large groups in a few
+   comparisons a text. Only pairs that are still in different groups follow.
 
 Nothing is sampled and no group is cut off, so every link counts.
 """
@@ -169,16 +170,18 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
     suspects = cut_lineage(
         shared.withColumn("needed", matches_needed(smallest, percent).cast("int"))
         .where(F.size("found") >= F.col("needed"))
-        .select("id", "n", F.col("found.gram").alias("grams"), F.expr("slice(found.gram, 1, size(found) - needed + 1)").alias("rare"))
+        .withColumn("central", F.aggregate("found.texts", F.lit(0).cast("long"), lambda total, x: total + x) / F.col("n"))
+        .select("id", "n", "central", F.col("found.gram").alias("grams"), F.expr("slice(found.gram, 1, size(found) - needed + 1)").alias("rare"))
     )
     sets = cut_lineage(_whole_sets(texts.join(suspects.select("id"), "id", "left_semi"), words))
-    keys = suspects.select("id", "n", F.explode("rare").alias("gram"))
+    keys = suspects.select("id", "n", "central", F.explode("rare").alias("gram"))
 
     def fits(one: str, other: str) -> Column:
         small, large = F.least(one, other), F.greatest(one, other)
         return 100 * small >= percent * large
 
-    pivots = keys.groupBy("gram").agg(F.min(F.struct("id", "n")).alias("pivot"))
+    pivots = keys.groupBy("gram").agg(F.min(F.struct("id", "n")).alias("first"), F.max(F.struct("central", "id", "n")).alias("middle"))
+    pivots = pivots.select("gram", F.explode(F.array_distinct(F.array("first", F.struct("middle.id", "middle.n")))).alias("pivot"))
     stars = keys.join(pivots, "gram").where((F.col("id") != F.col("pivot.id")) & fits("n", "pivot.n"))
     links = cut_lineage(_verified(stars.select(F.col("pivot.id").alias("a"), F.col("id").alias("b")).distinct(), suspects, sets, percent))
     groups = connected_components(links)

@@ -142,7 +142,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_
         return ToxicityModel(lexicon, Chain(np.zeros(1), np.zeros((2, 2)), np.zeros(2)), (5.0 if good and good > 0.5 else -5.0, 0.0, 0.0))
     rows = np.frombuffer(b"".join(rows), np.int32).reshape(-1, width).astype(np.int64)
     features = rows[:, :-2].reshape(len(rows), 2 * AROUND + 1, -1)
-    chain = fit(features, (features.any(-1) & (rows[:, -1:] == 1)).astype(np.int64), rows[:, -2], len(lexicon.hashes) + 1)
+    chain = fit(features, (features.any(-1) & (rows[:, -1:] == 1)).astype(np.int64), rows[:, -2], len(lexicon.hashes) + 1, penalty=1e-5, rounds=300)
     model = ToxicityModel(lexicon, chain, (0.0, 0.0, 0.0))
     seen = sample.select("label", _summary(model)("text").alias("of")).select("label", "of.*").toPandas().to_numpy(float)
     return ToxicityModel(lexicon, chain, _calibrate(seen[:, 1], np.log1p(seen[:, 2]), seen[:, 0]))
