@@ -41,6 +41,8 @@ class DayRange:
     ) -> None:
         self.start, self.end, self.step, self.zone = start, end, step, zone
         self.days = day_count(start, end, step)
+        #: Where the last day ends, in epoch seconds.
+        self.last = start + self.days * step
 
     def spine(self, spark: SparkSession) -> DataFrame:
         return day_spine(spark, self.start, self.end, self.step, self.zone)
@@ -77,6 +79,8 @@ def place_titles(titles: DataFrame, days: DayRange) -> DataFrame:
     if days.days <= MAX_BROADCAST_DAYS:
         labels = F.broadcast(labels)
     by_epoch = days.index_of_epoch(F.col("epoch_s"))
+    # Compared as stored, so that the scan can skip titles of other times.
+    titles = titles.where(F.col("epoch_s").isNull() | ((F.col("epoch_s") >= days.start) & (F.col("epoch_s") < days.last)))
     return (
         titles.join(labels, "date", "left")
         .withColumn(

@@ -73,26 +73,36 @@ def profile_columns(df: DataFrame) -> DataFrame:
         .groupBy("column_name", "data_type", "missing", "v")
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    return per_value.groupBy("column_name", "data_type").agg(
+    found = per_value.groupBy("column_name", "data_type").agg(
         F.sum(F.when(~F.col("missing"), F.col("c")).otherwise(0)).cast("bigint").alias("non_null"),
         (F.sum(F.when(F.col("missing"), F.col("c")).otherwise(0)) / F.sum("c")).alias("missing_share"),
         F.count_if(~F.col("missing")).alias("distinct_values"),
     )
+    every = df.sparkSession.createDataFrame([(f.name, type_name(f.dataType)) for f in fields], "column_name string, data_type string")
+    return _for_every(every, found, ("non_null", "distinct_values"))
+
+
+def _for_every(every: DataFrame, found: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """The rows of ``found``, and for keys that an empty table leaves out a row with its counts 0."""
+    joined = every.join(found, every.columns, "left")
+    return joined.select(*(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) if c in counts else F.col(c) for c in found.columns))
 
 
 def profile_table(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     """Rows, columns, missing cells, and rows equal to another on all but ``ignore`` columns."""
     fields = df.schema.fields
-    compared = [f.name for f in fields if f.name not in ignore]
+    # Columns are numbered, so that no name can clash with the counts.
+    df = df.toDF(*(f"_{k}" for k in range(len(fields))))
+    compared = [f"_{k}" for k, f in enumerate(fields) if f.name not in ignore]
     missing_in_row = sum(
-        (F.when(is_missing(F.col(f.name), f.dataType), 1).otherwise(0) for f in fields), F.lit(0)
+        (F.when(is_missing(F.col(f"_{k}"), f.dataType), 1).otherwise(0) for k, f in enumerate(fields)), F.lit(0)
     )
     groups = df.groupBy(*compared).agg(F.count(F.lit(1)).alias("c"), F.sum(missing_in_row).alias("m"))
     return groups.agg(
-        F.sum("c").cast("bigint").alias("row_count"),
+        F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("row_count"),
         F.lit(len(fields)).cast("bigint").alias("column_count"),
-        F.sum("m").cast("bigint").alias("missing_cells"),
-        (F.sum("c") - F.count(F.lit(1))).cast("bigint").alias("duplicate_rows"),
+        F.coalesce(F.sum("m"), F.lit(0)).cast("bigint").alias("missing_cells"),
+        (F.coalesce(F.sum("c"), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("duplicate_rows"),
     )
 
 
@@ -218,7 +228,7 @@ def profile_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     items = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in columns]
     long = df.select(F.inline(F.array(*items)))
     length = F.length("v")
-    return long.groupBy("column_name").agg(
+    found = long.groupBy("column_name").agg(
         F.min(length).cast("bigint").alias("min_length"),
         F.avg(length).alias("mean_length"),
         F.max(length).cast("bigint").alias("max_length"),
@@ -226,6 +236,7 @@ def profile_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.count_if((F.col("v") != "") & is_blank(F.col("v"))).alias("blank"),
         F.count_if(F.col("v").isNull()).alias("nulls"),
     )
+    return _for_every(_column_list(df.sparkSession, columns), found, ("empty", "blank", "nulls"))
 
 
 def profile_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -247,10 +258,13 @@ def profile_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                 )
             )
     long = df.select(F.inline(F.array(*pairs)))
-    return long.groupBy("column_a", "column_b").agg(
+    found = long.groupBy("column_a", "column_b").agg(
         F.count("x").alias("n"),
         F.try_divide(F.covar_samp("x", "y"), F.stddev_samp("x") * F.stddev_samp("y")).alias("correlation"),
     )
+    names = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
+    every = df.sparkSession.createDataFrame(names, "column_a string, column_b string")
+    return _for_every(every, found, ("n",))
 
 
 def profile_distinct_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -16,6 +16,7 @@ from opinion_pulse.functions.text import clean_text, escape_separators
 SEPARATOR = ";"
 SIX_FIELDS = ("text", "epoch", "label", "positive", "negative", "neutral")
 FOUR_FIELDS = ("text", "timestamp", "sentiment", "sentiment_probabilities")
+SCORE = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 CLEAN_COLUMNS = ("text", "event_time", "sentiment", "p_positive", "p_negative", "p_neutral")
 
 
@@ -38,6 +39,14 @@ def parse_four_field_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
+def read_score(c: Column) -> Column:
+    """A decimal number, with an exponent or not, as a double; NULL when malformed.
+
+    A cast alone would also read ``0.5d``, ``0.5f`` and ``0x1p3``.
+    """
+    return F.when(c.rlike(SCORE), c.try_cast("double"))
+
+
 def _cleaned(value: Column) -> Column:
     """Struct of the cleaned, typed fields of one line (empty strings already NULL)."""
     parts = split_fields(value)
@@ -47,9 +56,9 @@ def _cleaned(value: Column) -> Column:
         F.when(text != "", text).alias("text"),
         wire_epoch_to_timestamp(F.get(parts, 1)).alias("event_time"),
         F.when(label != "", label).alias("sentiment"),
-        F.get(parts, 3).try_cast("double").alias("p_positive"),
-        F.get(parts, 4).try_cast("double").alias("p_negative"),
-        F.get(parts, 5).try_cast("double").alias("p_neutral"),
+        read_score(F.get(parts, 3)).alias("p_positive"),
+        read_score(F.get(parts, 4)).alias("p_negative"),
+        read_score(F.get(parts, 5)).alias("p_neutral"),
     )
 
 

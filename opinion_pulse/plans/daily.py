@@ -21,6 +21,7 @@ from opinion_pulse.operators import daily, stored
 from opinion_pulse.operators.daily import DayRange
 from opinion_pulse.plans.stored import NORMALIZED_POSTS_SQL
 from opinion_pulse.session import new_work_dir, prepare
+from opinion_pulse.functions.epochs import raw_epoch_between
 from opinion_pulse.sources import overwrite_partitions, read_table
 
 
@@ -31,7 +32,8 @@ def _placed_titles(spark: SparkSession, tables_dir: str, days: DayRange) -> Data
 
 def _placed_posts(spark: SparkSession, tables_dir: str, days: DayRange, keep=("doc_id",)) -> DataFrame:
     prepare(spark)
-    posts = stored.normalize_posts(read_table(spark, tables_dir, "stored_posts"), keep=keep)
+    posts = read_table(spark, tables_dir, "stored_posts").where(raw_epoch_between(F.col("timestamp"), days.start, days.last))
+    posts = stored.normalize_posts(posts, keep=keep)
     return daily.assign_days(posts, days)
 
 

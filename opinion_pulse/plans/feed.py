@@ -149,10 +149,12 @@ def feed_delay_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFra
 def daily_distinct_authors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: exact distinct posts and an approximate distinct author count."""
     feed = _feed(spark, tables_dir)
-    return feed.groupBy(P.post_day(feed).alias("day")).agg(
-        F.count_distinct("post_id").alias("posts"),
-        F.approx_count_distinct("author_id", 0.01).alias("approx_authors"),
-    )
+    feed = feed.select(P.post_day(feed).alias("day"), "post_id", "author_id")
+    # Two aggregates: in one, the exact count would carry an author sketch for every post.
+    posts = feed.groupBy("day").agg(F.count_distinct("post_id").alias("posts"))
+    authors = feed.groupBy("day").agg(F.approx_count_distinct("author_id", 0.01).alias("approx_authors"))
+    both = posts.join(authors.withColumnRenamed("day", "author_day"), F.col("day").eqNullSafe(F.col("author_day")))
+    return both.select("day", "posts", "approx_authors")
 
 
 def thread_roots(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from opinion_pulse.config import DAILY_END_EPOCH, DAILY_KEYWORDS, DAILY_START_EPOCH, LIST_PAGE_KEYWORDS
 from opinion_pulse.operators import records, stored
 from opinion_pulse.operators.daily import DayRange, assign_days as place_in_days
+from opinion_pulse.functions.epochs import raw_epoch_between
 from opinion_pulse.functions.text import contains_any, keyword_hits
 from opinion_pulse.session import prepare
 from opinion_pulse.sources import read_table
@@ -37,7 +38,8 @@ def filter_time_range(
     spark: SparkSession, tables_dir: str, start: int = DAILY_START_EPOCH, end: int = DAILY_END_EPOCH
 ) -> DataFrame:
     """Stored posts with ``start <= event_time < end``, comparing timestamps."""
-    posts = stored.normalize_posts(_posts(spark, tables_dir))
+    posts = _posts(spark, tables_dir).where(raw_epoch_between(F.col("timestamp"), start, end))
+    posts = stored.normalize_posts(posts)
     t = F.col("event_time")
     return posts.where((t >= F.timestamp_seconds(F.lit(start))) & (t < F.timestamp_seconds(F.lit(end)))).select(
         "doc_id", "event_time"
@@ -46,8 +48,9 @@ def filter_time_range(
 
 def assign_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored post with the start of the fixed-length day holding its event time."""
-    posts = stored.normalize_posts(_posts(spark, tables_dir))
-    return place_in_days(posts, DayRange()).select("doc_id", "event_time", "day_start")
+    days = DayRange()
+    posts = _posts(spark, tables_dir).where(raw_epoch_between(F.col("timestamp"), days.start, days.last))
+    return place_in_days(stored.normalize_posts(posts), days).select("doc_id", "event_time", "day_start")
 
 
 def encode_stored_posts_as_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

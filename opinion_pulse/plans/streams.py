@@ -120,7 +120,7 @@ def daily_view_from_archive(
     running = [_start_archive_posts(spark, tables_dir, work), _start_ingest(spark, tables_dir, work)]
     for query in running:
         query.awaitTermination()
-    archived = archive.read_clean_post_archive(spark, f"{work}/posts")
+    archived = archive.read_clean_post_archive(spark, f"{work}/posts", days.start, days.last)
     ingested = headlines.read_ingested(spark, f"{work}/headlines").select(
         F.date_format("day", "dd.MM.yyyy").alias("date"), "title", F.lit(None).cast("bigint").alias("epoch_s")
     )

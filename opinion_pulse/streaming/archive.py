@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +33,13 @@ def start_post_archive(
     )
 
 
-def read_clean_post_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SCORED_POSTS).parquet(path).select(*[f.name for f in SCORED_POSTS.fields])
+def read_clean_post_archive(spark: SparkSession, path: str, start: int | None = None, end: int | None = None) -> DataFrame:
+    """Archived posts; with ``start`` and ``end`` in epoch seconds, only the UTC days that the range touches are read."""
+    posts = spark.read.schema(SCORED_POSTS).parquet(path)
+    if start is not None and end is not None:
+        first, last = (dt.datetime.fromtimestamp(s, dt.UTC).date() for s in (start, end))
+        posts = posts.where(F.col("day").between(F.lit(first), F.lit(last)))
+    return posts.select(*[f.name for f in SCORED_POSTS.fields])
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
