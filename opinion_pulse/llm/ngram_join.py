@@ -16,7 +16,9 @@ expected number of chance hits. The steps are:
    then their whole sets are compared. Each text is first compared with two
    others per n-gram, one of them the most central: of many changed copies of
    one text, each is closest to that text. This joins large groups in a few
-   comparisons a text. Only pairs that are still in different groups follow.
+   comparisons a text.
+5. Of the pairs still in different groups, those around one central text are
+   found by what each changed in it, the others by their shared n-grams.
 
 Nothing is sampled and no group is cut off, so every link counts.
 """
@@ -141,6 +143,45 @@ def _verified(pairs: DataFrame, suspects: DataFrame, sets: DataFrame, percent: i
     return found.where(_linked(percent)("set_a", "set_b")).select("a", "b")
 
 
+def _alike_changes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` and ``b`` of one home, but different parts, that may be linked.
+
+    members: ``id``, ``home`` (a text that each member was compared with) and
+    ``part``. Take each set's difference from the home's set, both ways. Two
+    linked sets, of which one is not linked with the home, must share more than
+    ``(q * d - r * (n - h)) / 2q`` of the ``d`` differences of either, with set
+    sizes ``n`` and ``h`` and bounds ``q = 100 + percent``, ``r = 100 - percent``.
+    So they meet in the first of their differences, where n-grams that the home
+    lacks come first. Changes made independently hardly ever meet there.
+    """
+    kind = members.schema["id"].dataType.simpleString()
+    q, r = 100 + percent, 100 - percent
+
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near, early, late, changes = [], [], [], []
+            for own, home in zip(batch["own"], batch["center"], strict=True):
+                own, home = np.frombuffer(own.as_py(), np.uint64), np.frombuffer(home.as_py(), np.uint64)
+                change = np.concatenate([np.setdiff1d(own, home, True), np.setdiff1d(home, own, True)])
+                excess = q * len(change) - r * len(own)
+                near.append(excess <= r * len(home))
+                early.append(len(change) - (excess + r * len(home)) // (2 * q))
+                late.append(0 if near[-1] else len(change) - (excess - r * len(home)) // (2 * q))
+                changes.append(change[: max(early[-1], late[-1])].view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], batch["home"], batch["part"], pa.array(near, pa.bool_()), pa.array(early, pa.int32()), pa.array(late, pa.int32()), pa.array(changes, pa.list_(pa.int64()))],
+                ["id", "home", "part", "near", "early", "late", "changes"],
+            )
+
+    pairs = members.where("id <> home").join(sets.select("id", F.col("grams").alias("own")), "id")
+    pairs = pairs.join(sets.select(F.col("id").alias("home"), F.col("grams").alias("center")), "home").select("id", "home", "part", "own", "center")
+    found = cut_lineage(pairs.mapInArrow(differ, f"id {kind}, home {kind}, part {kind}, near boolean, early int, late int, changes array<long>"))
+    left = found.select("home", F.col("id").alias("id_a"), F.col("part").alias("part_a"), "near", F.explode(F.slice("changes", 1, F.col("early"))).alias("change"))
+    right = found.where("NOT near").select("home", F.col("id").alias("id_b"), F.col("part").alias("part_b"), "early", F.posexplode(F.slice("changes", 1, F.col("late"))).alias("at", "change"))
+    met = left.join(right, ["home", "change"]).where("part_a <> part_b AND (near OR at < early AND id_a < id_b)")
+    return met.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
+
+
 def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Each document's id, set size ``n_shingles`` and ``component_id``, the smallest id it is linked with.
 
@@ -181,18 +222,26 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
         return 100 * small >= percent * large
 
     pivots = keys.groupBy("gram").agg(F.min(F.struct("id", "n")).alias("first"), F.max(F.struct("central", "id", "n")).alias("middle"))
-    pivots = pivots.select("gram", F.explode(F.array_distinct(F.array("first", F.struct("middle.id", "middle.n")))).alias("pivot"))
-    stars = keys.join(pivots, "gram").where((F.col("id") != F.col("pivot.id")) & fits("n", "pivot.n"))
+    pivots = cut_lineage(pivots)
+    around = pivots.select("gram", F.explode(F.array_distinct(F.array("first", F.struct("middle.id", "middle.n")))).alias("pivot"))
+    stars = keys.join(around, "gram").where((F.col("id") != F.col("pivot.id")) & fits("n", "pivot.n"))
     links = cut_lineage(_verified(stars.select(F.col("pivot.id").alias("a"), F.col("id").alias("b")).distinct(), suspects, sets, percent))
     groups = connected_components(links)
 
-    keys = keys.join(groups, F.col("id") == F.col("node"), "left").select("gram", "id", "n", F.coalesce("component", "id").alias("part"))
+    # The most central text that each text meets, as its own pivot or another's.
+    homes = keys.join(pivots, "gram").groupBy("id").agg(F.max("middle").alias("home")).select("id", F.col("home.id").alias("home"))
+    placed = homes.join(groups, F.col("id") == F.col("node"), "left").select("id", "home", F.coalesce("component", "id").alias("part"))
+    keys = keys.select("gram", "id", "n").join(placed, "id")
     open_grams = keys.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("gram")
     keys = cut_lineage(keys.join(open_grams, "gram"))
-    left, right = (keys.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "part"))) for side in "ab")
-    rest = left.join(right, "gram").where((F.col("part_a") < F.col("part_b")) & fits("n_a", "n_b"))
-    rest = rest.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
-    more = cut_lineage(_verified(rest, suspects, sets, percent))
+
+    other_homes = keys.select("gram", F.col("home").alias("other")).distinct()
+    left = keys.join(other_homes, "gram").where("home < other").select("gram", "other", *(F.col(c).alias(f"{c}_a") for c in ("id", "n", "part")))
+    right = keys.select("gram", F.col("home").alias("other"), *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "part")))
+    across = left.join(right, ["gram", "other"]).where((F.col("part_a") != F.col("part_b")) & fits("n_a", "n_b"))
+    across = across.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
+    within = _alike_changes(keys.select("id", "home", "part").distinct(), sets, percent)
+    more = cut_lineage(_verified(across.unionByName(within).distinct(), suspects, sets, percent))
     groups = connected_components(links.unionByName(more)) if not more.isEmpty() else groups
 
     classes = classes.join(groups, F.col("first") == F.col("node"), "left").select("one", "two", F.coalesce("component", "first").alias("component"))

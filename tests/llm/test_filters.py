@@ -1,6 +1,7 @@
 """Quality, toxicity, near copies and benchmark passages on small rows made up for the tests."""
 
 import hashlib
+import random
 import re
 
 import pytest
@@ -53,6 +54,22 @@ def test_near_copies_equal_brute_force(spark, words, percent):
     assert got == brute_groups(texts, words, percent)
 
 
+@pytest.mark.parametrize(("words", "percent"), [(4, 85), (5, 80), (2, 60)])
+def test_near_copies_in_a_family_of_changed_texts(spark, words, percent):
+    """Made-up texts that replace, drop, add or cut words of one text, many just above or below the bound."""
+    pick = random.Random(7)
+    base = [f"w{k}" for k in range(90)]
+    texts = [" ".join(base)]
+    for _ in range(160):
+        text = list(pick.choice([base, base, texts[-1].split()]))
+        for _ in range(pick.randrange(7)):
+            at = pick.randrange(len(text))
+            text[at : at + pick.randrange(2)] = [f"x{pick.randrange(40)}"] * pick.randrange(2)
+        texts.append(" ".join(text[pick.choice([0, 0, 3, 8]) : len(text) - pick.choice([0, 0, 4, 9])]))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies(docs(spark, texts), words=words, percent=percent).collect()}
+    assert got == brute_groups(texts, words, percent)
+
+
 def test_near_copies_of_an_empty_table(spark):
     assert near_copies(docs(spark, []).limit(0)).collect() == []
 
