@@ -3,6 +3,7 @@
 Run with ``spark-submit`` (or ``python -m opinion_pulse``)::
 
     python -m opinion_pulse window-stream --tables /data/landed --out /data/windows --checkpoint /ck/windows
+    python -m opinion_pulse post-sentiment --tables /data/landed --out /data/post_windows --checkpoint /ck/post_windows
     python -m opinion_pulse post-archive  --tables /data/landed --out /data/posts   --checkpoint /ck/posts
     python -m opinion_pulse ingest        --tables /data/landed --out /data/headlines --checkpoint /ck/ingest
     python -m opinion_pulse daily-view    --tables /data/landed --out /data/daily --start 1669849620 --end 1671476400
@@ -30,10 +31,13 @@ from opinion_pulse.session import prepare, tune_for_input
 from opinion_pulse.sources import read_table, stream_table, write_table
 
 
+STREAMS = ("window-stream", "post-sentiment", "post-archive", "ingest")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="opinion_pulse")
     sub = parser.add_subparsers(dest="job", required=True)
-    for name in ("window-stream", "post-archive", "ingest"):
+    for name in STREAMS:
         p = sub.add_parser(name)
         p.add_argument("--tables", required=True)
         p.add_argument("--out", required=True)
@@ -52,12 +56,17 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = prepare(SparkSession.builder.appName(f"opinion_pulse {args.job}").getOrCreate())
-    tune_for_input(spark, args.tables, streaming=args.job in ("window-stream", "post-archive", "ingest"))
+    tune_for_input(spark, args.tables, streaming=args.job in STREAMS)
     if args.job == "window-stream":
         from opinion_pulse.streaming.windows import start_window_job
 
         lines = stream_table(spark, args.tables, "feed_lines")
         start_window_job(lines, args.out, args.checkpoint, args.trigger or WINDOW_TRIGGER).awaitTermination()
+    elif args.job == "post-sentiment":
+        from opinion_pulse.streaming.posts import start_post_sentiment
+
+        feed, rules = stream_table(spark, args.tables, "post_feed"), read_table(spark, args.tables, "feed_rules")
+        start_post_sentiment(feed, rules, args.out, args.checkpoint, args.trigger or WINDOW_TRIGGER).awaitTermination()
     elif args.job == "post-archive":
         from opinion_pulse.streaming.archive import start_post_archive
 

@@ -1,41 +1,56 @@
-"""Topic rules of the feed: a language and a term matched as a whole token, ignoring case."""
+"""Topic rules of the feed: a language and a term matched as a whole token, ignoring case.
+
+A term found as a whole token starts and ends between letters and digits, so
+its first word is a whole word of the text too. Rules are looked up by that
+word, and a post costs the same however many rules there are.
+"""
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_WORD = r"[\p{L}\p{Nd}]+"
+_SIGN = r"[^\p{L}\p{Nd}]"
+_SEPARATOR = r"[^\p{L}\p{Nd}]+"
 # No Unicode letter or digit directly before or after the term.
-_BEFORE = r"(?<![\p{L}\p{Nd}])"
-_AFTER = r"(?![\p{L}\p{Nd}])"
-
-# Rules are configuration, matched as inline expressions; a table larger than
-# this is refused rather than partly applied.
-MAX_INLINE_RULES = 1000
-
-
-def term_pattern(term: str) -> str:
-    """Regex matching the lower-cased ``term`` as a whole token."""
-    return _BEFORE + r"\Q" + term.lower() + r"\E" + _AFTER
+_BEFORE = r"(?<![\p{L}\p{Nd}])\Q"
+_AFTER = r"\E(?![\p{L}\p{Nd}])"
 
 
-def rule_matches(text: Column, lang: Column, rule_lang: str, term: str) -> Column:
-    """True when the post has the rule's language and contains its term as a token.
+def rule_ids(rules: DataFrame, text: Column, lang: Column) -> Column:
+    """Array of the ids of the rules a post matches, ascending; empty for a null text or language.
 
-    A plain substring test runs first, so the token pattern only scans texts
-    that contain the term at all.
+    The rules are configuration that people write, so they are read into the
+    plan. A term without letters and digits is looked up by its first sign.
     """
-    lowered = F.lower(text)
-    return (lang == F.lit(rule_lang)) & lowered.contains(term.lower()) & lowered.rlike(term_pattern(term))
-
-
-def load_rules(rules: DataFrame) -> list[tuple[int, str, str]] | None:
-    """The rules as ``(rule_id, term, lang)`` sorted by id, or None when there are too many to inline.
+    lowered = F.lower("term")
+    word = F.regexp_extract(lowered, _WORD, 0)
+    key = F.when(word != "", word).otherwise(F.substring(lowered, 1, 1))
+    known = defaultdict(list)
+    signs = False
+    rules = rules.where("term IS NOT NULL AND lang IS NOT NULL")
+    for rule in rules.select("rule_id", "lang", lowered.alias("term"), word.alias("word"), key.alias("key")).collect():
+        one_word = rule.term == rule.word != ""
+        known[rule.key].append({"rule_id": rule.rule_id, "lang": rule.lang, "term": rule.term, "one_word": one_word})
+        signs |= rule.word == ""
+    if not known:
+        return F.array().cast("array<bigint>")
 
-    The rule table is configuration, a handful of rows; its size is checked
-    before it is brought to the driver.
-    """
-    rows = rules.select("rule_id", "term", "lang").limit(MAX_INLINE_RULES + 1).collect()
-    if len(rows) > MAX_INLINE_RULES:
-        return None
-    return sorted((r.rule_id, r.term, r.lang) for r in rows if r.term is not None and r.lang is not None)
+    lowered = F.lower(text)
+    keys = F.split(lowered, _SEPARATOR)
+    if signs:
+        keys = F.concat(keys, F.regexp_extract_all(lowered, F.lit(_SIGN), F.lit(0)), F.array(F.lit("")))
+    table = F.from_json(F.lit(json.dumps(known)), "map<string,array<struct<rule_id:bigint,lang:string,term:string,one_word:boolean>>>")
+    met = F.filter(F.array_distinct(keys), lambda k: k.isin(*known))
+    near = F.flatten(F.transform(met, lambda k: F.element_at(table, k)))
+
+    def matches(rule: Column) -> Column:
+        pattern = F.concat(F.lit(_BEFORE), rule["term"], F.lit(_AFTER))
+        return (rule["lang"] == lang) & (rule["one_word"] | F.regexp_like(lowered, pattern))
+
+    found = F.filter(near, matches)
+    return F.coalesce(F.array_sort(F.transform(found, lambda rule: rule["rule_id"])), F.array().cast("array<bigint>"))

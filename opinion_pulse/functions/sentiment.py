@@ -14,9 +14,11 @@ raises gets NULL scores.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -119,7 +121,14 @@ class LexiconModel:
         return out
 
 
-_MODEL_CACHE: dict[int, object] = {}
+_MODELS: dict[str, object] = {}
+
+
+def _model(key: str, loader: Callable[[], object]) -> object:
+    """The worker's model. Tasks find this function by its module, so they share what it keeps."""
+    if key not in _MODELS:
+        _MODELS[key] = loader()
+    return _MODELS[key]
 
 
 def model_scores(loader: Callable[[], object], batch_size: int = 256) -> Callable[[Column], Column]:
@@ -129,13 +138,10 @@ def model_scores(loader: Callable[[], object], batch_size: int = 256) -> Callabl
     ``(positive, negative, neutral)`` probability triple per text. It runs once
     per Python worker; an exception there fails the task and so the job.
     """
-    key = id(loader)
+    key = hashlib.sha256(cloudpickle.dumps(loader)).hexdigest()
 
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = _MODEL_CACHE.get(key)
-        if model is None:
-            model = loader()
-            _MODEL_CACHE[key] = model
+        model = _model(key, loader)
         for texts in batches:
             rows = []
             values = texts.tolist()

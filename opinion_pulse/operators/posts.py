@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opinion_pulse.functions.rules import MAX_INLINE_RULES, load_rules, rule_matches
+from opinion_pulse.functions.rules import rule_ids
 
 FEED_COLUMNS = ("post_id", "author_id", "lang", "text", "created_at", "received_at")
 
 
-
 def with_reference(feed: DataFrame) -> DataFrame:
     """Add ``referenced_id`` and ``referenced_kind`` of the first referenced post."""
     first = F.get(F.col("referenced"), 0)
@@ -41,24 +40,6 @@ def post_day(feed: DataFrame) -> Column:
     return F.to_date(event_time())
 
 
-def rule_ids(rules: DataFrame, text: Column | None = None, lang: Column | None = None) -> tuple[Column, list]:
-    """Array of the ids of the rules a post matches (ascending), and the rules themselves.
-
-    The rule table is checked for size before it is read into the plan.
-    """
-    text = F.col("text") if text is None else text
-    lang = F.col("lang") if lang is None else lang
-    loaded = load_rules(rules)
-    if loaded is None:
-        raise ValueError(f"more than {MAX_INLINE_RULES} topic rules; split the rule table")
-    if not loaded:
-        return F.array().cast("array<bigint>"), loaded
-    matched = [
-        F.when(rule_matches(text, lang, rule_lang, term), F.lit(rid).cast("bigint")) for rid, term, rule_lang in loaded
-    ]
-    return F.array_compact(F.array(*matched)), loaded
-
-
 def match_rules(feed: DataFrame, rules: DataFrame) -> DataFrame:
     """Posts matching at least one rule, with ``rule_ids`` listing the matches.
 
@@ -66,7 +47,7 @@ def match_rules(feed: DataFrame, rules: DataFrame) -> DataFrame:
     post only when it matched; a filter on the new column would be rewritten
     to run every pattern twice and below any repartitioning.
     """
-    ids, _ = rule_ids(rules)
+    ids = rule_ids(rules, F.col("text"), F.col("lang"))
     row = F.struct(*[F.col(c) for c in feed.columns], ids.alias("rule_ids"))
     return feed.select(F.inline(F.filter(F.array(row), lambda r: F.size(r["rule_ids"]) > 0)))
 

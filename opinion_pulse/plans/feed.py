@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from opinion_pulse.config import DAY_LABEL_ZONE
 from opinion_pulse.functions.days import format_day
+from opinion_pulse.functions.rules import rule_ids
 from opinion_pulse.functions.sentiment import lexicon_scores
 from opinion_pulse.functions.text import clean_text
 from opinion_pulse.operators import posts as P
@@ -83,12 +84,12 @@ def score_post_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rule_volume_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day and topic rule: distinct posts matching it."""
     feed = spread(_feed(spark, tables_dir).select("post_id", "lang", "text", "created_at", "received_at"))
-    ids, rules = P.rule_ids(_rules(spark, tables_dir))
-    terms = F.create_map(*[x for rid, term, _ in rules for x in (F.lit(rid).cast("bigint"), F.lit(term))]) if rules else None
+    rules = _rules(spark, tables_dir)
+    ids = rule_ids(rules, F.col("text"), F.col("lang"))
     hits = feed.select("post_id", P.post_day(feed).alias("day"), F.explode(ids).alias("rule_id"))
     out = hits.groupBy("day", "rule_id").agg(F.count_distinct("post_id").alias("posts"))
-    term = F.element_at(terms, F.col("rule_id")) if terms is not None else F.lit(None).cast("string")
-    return out.select("day", "rule_id", term.alias("term"), "posts")
+    terms = rules.groupBy("rule_id").agg(F.min("term").alias("term"))
+    return out.join(terms, "rule_id").select("day", "rule_id", "term", "posts")
 
 
 def reference_kinds_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:

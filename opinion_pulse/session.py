@@ -103,17 +103,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work at least one partition per core.
+    """Redistribute rows for CPU-heavy work when the scan would leave most cores idle.
 
-    A scan of a few large files can yield fewer partitions than the cluster
-    has cores; such input is redistributed round-robin. Inputs that already
-    have enough partitions, as any large table does, are left alone, so this
-    never adds a shuffle at scale.
+    That happens with a few files that cannot be split. A scan that occupies a
+    quarter of the cores or more is left alone: a shuffle of the whole input
+    would cost more than the idle cores.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() * 4 >= cores:
         return df
     return df.repartition(cores)
 

@@ -1,12 +1,13 @@
 """Hand-worked cases for the column functions and line operators."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from opinion_pulse.functions import days, epochs, labels, text
-from opinion_pulse.functions.sentiment import LexiconModel, lexicon_scores
+from opinion_pulse.functions.sentiment import LexiconModel, lexicon_scores, model_scores
 from opinion_pulse.operators import records
 from opinion_pulse.operators.posts import match_rules
 
@@ -116,6 +117,20 @@ def test_feed_rules(spark):
     assert got == {1: [1002], 2: [1003], 7: [1003]}
 
 
+def test_many_feed_rules_with_signs_and_phrases(spark):
+    """Five thousand rules made up for the test, some of several words or of signs only."""
+    odd = [(1, "olaf scholz", "de"), (2, "👍", "de"), (3, "C++", "de"), (4, "scholz", "en"), (5, None, "de"), (6, "ÄRGER", "de"), (7, "->x", "de")]
+    rules = spark.createDataFrame(odd + [(k, f"term{k}", "de") for k in range(5000, 0, -1) if k > 7], "rule_id bigint, term string, lang string")
+    posts = spark.createDataFrame(
+        [(1, "de", "Olaf Scholz, term4000 und term12"), (2, "de", "Olaf. Scholz"), (3, "de", "gut👍"), (4, "de", "gut 👍"), (5, "de", "c++ ärger"),
+         (6, "de", "c+ term50001"), (7, "de", "a ->x"), (8, "de", ""), (9, "de", "term9 term9 TERM9")],
+        "post_id bigint, lang string, text string",
+    )
+    got = {r.post_id: r.rule_ids for r in match_rules(posts, rules).collect()}
+    assert got == {1: [1, 12, 4000], 4: [2], 5: [3, 6], 7: [7], 9: [9]}
+    assert match_rules(posts, rules.limit(0)).count() == 0
+
+
 def test_lexicon_scores(spark):
     df = one_col(spark, ["gut", "gut aber schlecht", "nichts", "Gut! Super 👍 gut", None])
     rows = df.select(lexicon_scores(F.col("v")).alias("s")).select("s.*").collect()
@@ -210,7 +225,6 @@ def _broken_loader():
 def test_model_scorer_agrees_with_native_and_fails_loudly(spark, tables_small):
     from pyspark.errors import PythonException
 
-    from opinion_pulse.functions.sentiment import LexiconModel, model_scores
     from opinion_pulse.sources import read_table
 
     texts = read_table(spark, tables_small, "post_feed").where("text IS NOT NULL").select("post_id", "text")
@@ -226,6 +240,23 @@ def test_model_scorer_agrees_with_native_and_fails_loudly(spark, tables_small):
         texts.select(model_scores(_broken_loader)(F.col("text")).alias("s")).collect()
 
 
+def test_model_loads_once_per_worker(spark, scratch):
+    def load():
+        import os
+        import uuid
+
+        from opinion_pulse.functions.sentiment import LexiconModel
+
+        open(f"{scratch}/{os.getpid()}-{uuid.uuid4().hex}", "w").close()
+        return LexiconModel()
+
+    for _ in range(3):
+        texts = spark.range(64).repartition(32).select(F.lit("gut").alias("text"))
+        assert texts.select(model_scores(load)(F.col("text")).alias("s")).where("s.sentiment = 'positive'").count() == 64
+    loads = [name.split("-")[0] for name in os.listdir(scratch)]
+    assert loads and len(loads) == len(set(loads))
+
+
 def test_encoding_keeps_every_field(spark):
     rows = [(None, None, "neutral", 12345.5, None, float("nan"))]
     df = spark.createDataFrame(rows, "text string, event_time timestamp, sentiment string, p_positive double, "

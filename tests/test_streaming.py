@@ -1,10 +1,13 @@
 """Window streams: late data, restarts on one checkpoint, and agreement with batch."""
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
+from opinion_pulse.functions.text import clean_text
 from opinion_pulse.operators import records
+from opinion_pulse.operators.posts import event_time
 from opinion_pulse.operators.windows import closed_windows, window_sentiment
 from opinion_pulse.plans import lines as line_plans
 from opinion_pulse.plans import streams
@@ -45,7 +48,14 @@ def test_post_stream_checks(spark, tables_small):
     assert {r.sentiment for r in out} <= {"positive", "negative", "neutral"}
     for r in out:
         assert abs(r.avg_positive + r.avg_negative + r.avg_neutral - 1) < 1e-6
-    assert sum(r.sentiment_count for r in out) <= selected_posts(spark, tables_small).count()
+    start = F.window(F.date_trunc("second", event_time()), "15 minutes").getField("start")
+    selected = selected_posts(spark, tables_small).where(clean_text(F.col("text")) != "")
+    want = {r.start: r["count"] for r in selected.groupBy(start.alias("start")).count().collect()}
+    got = Counter()
+    for r in out:
+        got[r.window_start] += r.sentiment_count
+    assert got == {start: want[start] for start in got}
+    assert all(start > max(got) for start in want.keys() - got.keys())  # only windows still open are missing
 
 
 def test_archive_stream_equals_cleaning(spark, tables_small):
@@ -106,6 +116,24 @@ def test_post_stream_restart_emits_each_window_once(spark, tables_small, scratch
     assert out.groupBy("window_start", "sentiment").count().where("count > 1").count() == 0
 
 
+def test_post_without_creation_time_counts_once(spark, scratch):
+    """A post (made up for the test) delivered again a day later, after its first window closed."""
+    from opinion_pulse.schemas import POST_FEED
+    from opinion_pulse.streaming.posts import start_post_sentiment
+    from opinion_pulse.streaming.windows import read_windows
+
+    rules = spark.createDataFrame([(1, "afd", "de")], "rule_id bigint, term string, lang string")
+    day = dt.datetime(2022, 12, 1, 12, 0)
+    for batch, posts in enumerate([["a", "b"], ["c"], ["a", "d"], ["e"]]):
+        at = day + dt.timedelta(days=batch)
+        rows = [{"post_id": ord(p), "lang": "de", "text": "afd gut", "received_at": at} for p in posts]
+        spark.createDataFrame([tuple(r.get(f.name) for f in POST_FEED) for r in rows], POST_FEED).write.mode("append").parquet(f"{scratch}/landing")
+        feed = spark.readStream.schema(POST_FEED).parquet(f"{scratch}/landing")
+        start_post_sentiment(feed, rules, f"{scratch}/windows", f"{scratch}/ck", trigger=None).awaitTermination()
+    got = {r.window_start: r.sentiment_count for r in read_windows(spark, f"{scratch}/windows").collect()}
+    assert got == {day: 2, day + dt.timedelta(days=1): 1, day + dt.timedelta(days=2): 1}
+
+
 def test_late_line_report_brute_force(spark):
     import random
 
