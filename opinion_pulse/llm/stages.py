@@ -15,7 +15,7 @@ from opinion_pulse.llm.pieces import encode_pieces, read_model
 from opinion_pulse.llm.quality import fit_quality, score_quality
 from opinion_pulse.llm.samples import fold
 from opinion_pulse.llm.toxicity import fit_toxicity, toxicity
-from opinion_pulse.session import prepare
+from opinion_pulse.session import prepare, with_row_keys
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -37,14 +37,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near copies the document with the smallest id; documents without words all stay.
+    """Of each group of near copies one row, that with the smallest id; documents without words all stay.
 
     Near copies have 80 % of their runs of five words in common, directly or
-    over others.
+    over others. Ids may be repeated or null: rows are told apart by a key of
+    their own, and a row without an id is kept only if its whole group has none.
     """
     prepare(spark)
-    extra = near_copies(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_keys(docs)
+    groups = near_copies(rows, id_column="_row").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
+    kept = groups.groupBy("component_id").agg(first).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

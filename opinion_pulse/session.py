@@ -15,6 +15,7 @@ import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -102,6 +103,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def with_row_keys(df: DataFrame, column: str = "_row") -> DataFrame:
+    """``df`` with a number of its own for each row, whatever the rows hold.
+
+    The rows are written to the shared folder together with their numbers, so
+    that every later pass and every retried task sees the same ones.
+    """
+    path = new_work_dir(df.sparkSession, "keyed_rows")
+    df.withColumn(column, F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Redistribute rows for CPU-heavy work when the scan would leave most cores idle.
 

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +71,15 @@ def test_near_copies_in_a_family_of_changed_texts(spark, words, percent):
     assert got == brute_groups(texts, words, percent)
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, tables_small):
+    """Ids made up to be repeated within a group, shared by different texts, and missing."""
+    a, b, c, d = (sentence(i, 60) for i in range(4))
+    made = [(1, a), (1, a), (None, a), (2, b), (3, b + " more"), (3, c), (None, d), (None, d), (4, ""), (4, ""), (None, None)]
+    table = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in made], DOCS)
+    kept = stages.keep_one_of_near_copies(spark, table, tables_small)
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, a), (2, b), (3, c), (None, d), (4, ""), (4, ""), (None, None)])
+
+
 def test_near_copies_of_an_empty_table(spark):
     assert near_copies(docs(spark, []).limit(0)).collect() == []
 
