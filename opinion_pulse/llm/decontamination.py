@@ -17,6 +17,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opinion_pulse.session import with_row_keys
+
 #: What stands between words, once A-Z are a-z.
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
 #: The places before a word, in text with capitals.
@@ -118,13 +120,15 @@ def remove_passages(documents: DataFrame, benchmark: DataFrame, whole_documents:
 
     A removed word takes what follows it up to the next word along. A document
     with nothing but such words is dropped; all others stay, with ``text`` and,
-    where there is one, ``n_chars`` brought up to date.
+    where there is one, ``n_chars`` brought up to date. Each row is treated by
+    its own text, also where ids are repeated or null.
     """
-    found = find_passages(documents, benchmark, window=window).where(F.size("spans") > 0)
+    keyed = with_row_keys(documents)
+    found = find_passages(keyed, benchmark, id_column="_row", window=window).where(F.size("spans") > 0)
     if whole_documents:
-        return documents.join(found.select("doc_id"), "doc_id", "left_anti").select(documents.columns)
-    spans = found.select(F.col("doc_id").alias("_hit_id"), merged(F.col("spans")).alias("_spans"))
-    rows = documents.join(spans, F.col("doc_id") == F.col("_hit_id"), "left")
+        return keyed.join(found.select("_row"), "_row", "left_anti").select(documents.columns)
+    spans = found.select(F.col("_row").alias("_hit_id"), merged(F.col("spans")).alias("_spans"))
+    rows = keyed.join(spans, F.col("_row") == F.col("_hit_id"), "left")
     # Null for the many documents without hits, so that nothing is cut up for them.
     pieces = F.split(F.when(F.col("_hit_id").isNotNull(), F.col("text")), BEFORE_WORD)
     # What stands before the first word is a piece of its own.

@@ -126,6 +126,18 @@ def test_removed_passages_leave_the_rest_as_it_was(spark):
     assert {r.doc_id for r in whole.collect()} == {2, 5, 6, 7, 8}
 
 
+def test_passages_are_removed_row_by_row_whatever_the_ids(spark):
+    """Ids made up to be missing or shared by different texts."""
+    benchmark = spark.createDataFrame(ITEMS[:1], "item_id long, text string")
+    clean = "one two three four five six seven eight nine ten eleven twelve"
+    made = [(None, TEXTS[0]), (1, TEXTS[0]), (1, clean), (None, clean)]
+    table = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in made], DOCS)
+    kept = Counter((r.doc_id, r.text) for r in remove_passages(table, benchmark).collect())
+    assert kept == Counter([(None, "say: more"), (1, "say: more"), (1, clean), (None, clean)])
+    whole = remove_passages(table, benchmark, whole_documents=True)
+    assert Counter((r.doc_id, r.text) for r in whole.collect()) == Counter([(1, clean), (None, clean)])
+
+
 def labelled_docs(spark):
     good = [f"This is text number {i}, and it reads well enough. {sentence(i)}." for i in range(120)]
     bad = [f"BUY NOW!!! {i} CHEAP!!! " * 10 for i in range(60)]
