@@ -112,7 +112,11 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         spark.createDataFrame(results, "conv_id long, turn long, call_id string, content string"),
         spark.createDataFrame(tools, "name string, parameter string, kind string, required boolean"),
     )
-    got = {r.call_id: r for r in linked.collect()}
+    rows = {(r.conv_id, r.turn, r.call_id): r for r in linked.collect()}
+    assert len(rows) == 9
+    assert rows.pop((1, 4, "a")).problems == ["no result", "repeated id", "missing: x"]
+    assert rows.pop((None, 0, "a")).problems == ["no result", "no id", "missing: x"]
+    got = {r.call_id: r for r in rows.values()}
     assert {k: r.step for k, r in got.items()} == {"a": 0, "b": 1, "c": 0, "d": 0, "e": None, "f": None, "zz": 0}
     assert got["a"].valid and got["b"].valid
     assert got["a"].record == '{"arguments":{"x":2,"z":{"p":[true],"q":1}},"id":"a","name":"sum","result":"two"}'
@@ -120,3 +124,24 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert got["d"].problems == ["no result", "unknown tool", "not an object"]
     assert got["e"].problems == ["circular"] and got["zz"].problems == ["no call"]
     assert json.loads(got["zz"].record) == {"id": "zz", "result": "lost"}
+
+
+def test_tool_calls_that_are_numbered_afresh_in_each_turn(spark):
+    """Calls and results made up for the test; results are named after the calls they answer."""
+    calls = [(1, t, f"call_{k}", "go", json.dumps({"x": f"$call:call_{k - 1}" if k else f"{t}"})) for t in (0, 2, 4) for k in (0, 1)]
+    calls += [(1, 6, "call_0", "go", '{"x":"$call:call_0"}'), (1, 6, None, "go", '{"x":"$call:call_1"}'), (2, 0, "p", "go", '{"x":"1"}'), (2, 0, "p", "go", '{"x":"2"}')]
+    # The first call_0 and the last have no result, and the third call_1 has two.
+    results = [(1, t + 1, f"call_{k}", f"{t} {k}") for t in (0, 2, 4) for k in (0, 1) if (t, k) != (0, 0)]
+    results += [(1, 5, "call_1", "5 more"), (1, 5, None, "whose"), (2, 1, "p", "1"), (2, 2, "p", "2"), (2, 3, "q", "none")]
+    linked = link_tool_calls(
+        spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string"),
+        spark.createDataFrame(results, "conv_id long, turn long, call_id string, content string"),
+        spark.createDataFrame([("go", "x", "string", True)], "name string, parameter string, kind string, required boolean"),
+    )
+    got = sorted((r.conv_id, r.turn, r.call_id or "", r.step, json.loads(r.record).get("result", ""), *r.problems) for r in linked.collect())
+    assert got == [
+        (1, 0, "call_0", 0, "", "no result", "repeated id"), (1, 0, "call_1", 1, "0 1"), (1, 2, "call_0", 0, "2 0"), (1, 2, "call_1", 1, "2 1"),
+        (1, 4, "call_0", 0, "4 0"), (1, 4, "call_1", 1, "4 1"), (1, 5, "", 0, "whose", "no id"), (1, 5, "call_1", 0, "5 more", "repeated id"),
+        (1, 6, "", 0, "", "no result", "no id"), (1, 6, "call_0", 0, "", "no result", "repeated id"),
+        (2, 0, "p", 0, "1"), (2, 0, "p", 0, "2"), (2, 3, "q", 0, "none", "no call"),
+    ]
