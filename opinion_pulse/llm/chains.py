@@ -80,11 +80,14 @@ def viterbi(chain: Chain, scores: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def fit(
-    features: np.ndarray, labels: np.ndarray, sizes: np.ndarray, n_features: int, penalty: float = 1e-4, rounds: int = 150
+    features: np.ndarray, labels: np.ndarray, sizes: np.ndarray, n_features: int, penalty: float = 1e-4, rounds: int = 150,
+    items: np.ndarray | None = None,
 ) -> Chain:
     """Most likely weights for labelled sequences, with a penalty on their squares.
 
     features: (sequences, items, features of an item); labels: (sequences, items).
+    Where items differ much in how many features they have, ``features`` is one
+    list and ``items`` has for each the place in ``labels`` of the item it is of.
     """
     weights, pairs, first = np.zeros(n_features), np.zeros((2, 2)), np.zeros(2)
     live = np.arange(labels.shape[1]) < sizes[:, None]
@@ -96,8 +99,10 @@ def fit(
     total = live.sum()
     moving = [[np.zeros_like(x), np.zeros_like(x)] for x in (weights, pairs, first)]
     for k in range(1, rounds + 1):
-        ones, expected = forward_backward(weights[features].sum(-1), sizes, first, np.exp(pairs)[None])
-        gap = np.repeat(((truth - ones * live).ravel()), features.shape[2])
+        scores = weights[features].sum(-1) if items is None else np.bincount(items, weights[features], labels.size).reshape(labels.shape)
+        ones, expected = forward_backward(scores, sizes, first, np.exp(pairs)[None])
+        gap = (truth - ones * live).ravel()
+        gap = np.repeat(gap, features.shape[2]) if items is None else gap[items]
         slopes = [
             np.bincount(features.ravel(), gap, n_features) / total - penalty * weights,
             (seen_pairs - expected) / total - penalty * pairs,

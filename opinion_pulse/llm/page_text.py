@@ -29,8 +29,10 @@ TRAINING_PAGES = 150
 EXAMPLE_ROUNDS = 24
 MOST_TRAINING_BLOCKS = 200
 WEIGHTS = 1 << 14
-FEATURES = 28
 PAGES_AT_ONCE = 64
+BLOCKS_AT_ONCE = 1000
+#: Attributes up to this length are kept with the names found in them.
+SHORT_ATTRIBUTES = 2000
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -39,7 +41,9 @@ TOKEN = re.compile(
     r"|<[a-z/!?][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
-ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+#: Each attribute with its value, so that nothing within a value is taken for an attribute.
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s\"'>]++)))?+")
+NAMING = frozenset(("class", "id", "role"))
 #: Elements whose borders leave the text around them in one block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter nobr q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -65,7 +69,8 @@ class Block(NamedTuple):
 @lru_cache(10_000)
 def _names(tag: str, attributes: str) -> tuple[str, ...]:
     """An element's tag and the words of its class, id and role."""
-    words = [w for m in ATTRIBUTE.finditer(attributes) for w in re.findall(r"[a-z]+", (m[1] or m[2] or m[3] or "").lower())]
+    named = (m for m in ATTRIBUTE.finditer(attributes) if m[1].lower() in NAMING)
+    words = [w for m in named for w in re.findall(r"[a-z]+", (m[2] or m[3] or m[4] or "").lower())]
     return () if tag in WHOLE_PAGE else (tag, *(f".{w}" for w in dict.fromkeys(words)))
 
 
@@ -113,7 +118,8 @@ def blocks_of(page: str) -> list[Block]:
                     break
                 if stack[k][0] in SCOPES.get(tag, ()) or tag == "p" and stack[k][0] not in ("p", "span"):
                     break
-            stack.append((tag, _names(tag, m[4][:2000]), bool(re.search(r"\smain\b", m[4]))))
+            names = _names if len(m[4]) <= SHORT_ATTRIBUTES else _names.__wrapped__
+            stack.append((tag, names(tag, m[4]), bool(re.search(r"\smain\b", m[4]))))
     if at < len(page):
         parts.append(page[at:])
     close()
@@ -126,7 +132,7 @@ def _number(name: str) -> int:
 
 
 def features_of(block: Block, without: str = "") -> list[int]:
-    """Numbers of the block's features; the innermost surroundings if there are too many."""
+    """Numbers of the block's features: its own and all its surroundings."""
     own = [
         f"size {min(len(block.text), 4000).bit_length()}",
         f"links {4 * block.linked // max(len(block.text), 1)}",
@@ -134,18 +140,18 @@ def features_of(block: Block, without: str = "") -> list[int]:
         f"parent {next((n for n in reversed(block.around) if n[0] != '.'), '')}",
         "any",
     ]
-    around = [n for n in dict.fromkeys(reversed(block.around)) if n != without][: FEATURES - len(own)]
+    around = [n for n in dict.fromkeys(reversed(block.around)) if n != without]
     return [_number(n) for n in (*own, *around)]
 
 
-def padded(sequences: list[list[list[int]]]) -> tuple[np.ndarray, np.ndarray]:
-    """Features of several pages as one array, and how many blocks each has."""
-    sizes = np.array([len(s) for s in sequences])
-    out = np.zeros((len(sequences), max(1, sizes.max(initial=1)), FEATURES), np.int64)
-    for i, blocks in enumerate(sequences):
-        for t, found in enumerate(blocks):
-            out[i, t, : len(found)] = found
-    return out, sizes
+def scores_of(blocks: list[Block], chain: Chain) -> np.ndarray:
+    """How much each block looks like main text: the sum of its features' weights, however many it has."""
+    out = [np.zeros(0)]
+    for first in range(0, len(blocks), BLOCKS_AT_ONCE):
+        found = [features_of(b) for b in blocks[first : first + BLOCKS_AT_ONCE]]
+        starts = np.cumsum([0, *(len(f) for f in found[:-1])])
+        out.append(np.add.reduceat(chain.weights[np.concatenate(found)], starts))
+    return np.concatenate(out)
 
 
 def example_pages() -> Iterable[list[Block]]:
@@ -186,11 +192,13 @@ def fit_page_reader(pages: DataFrame, limit: int = TRAINING_PAGES) -> Chain:
         labels = ["article" in b.around and not APART & set(b.around) for b in page]
         sequences.append(([features_of(b, "article" if k % 2 else "") for b in page], labels))
     sequences = [s for s in sequences if s[0]]
-    features, sizes = padded([s[0] for s in sequences])
-    labels = np.zeros(features.shape[:2], np.int64)
+    sizes = np.array([len(own) for _, own in sequences])
+    labels = np.zeros((len(sequences), sizes.max()), np.int64)
     for i, (_, own) in enumerate(sequences):
         labels[i, : len(own)] = own
-    return fit(features, labels, sizes, WEIGHTS, rounds=250)
+    places = [i * labels.shape[1] + t for i, (blocks, _) in enumerate(sequences) for t, found in enumerate(blocks) for _ in found]
+    features = [f for blocks, _ in sequences for found in blocks for f in found]
+    return fit(np.array(features), labels, sizes, WEIGHTS, rounds=250, items=np.array(places))
 
 
 def read_pages(pages: list[str], chain: Chain) -> list[str]:
@@ -202,8 +210,11 @@ def read_pages(pages: list[str], chain: Chain) -> list[str]:
         # Pages of like length go together, fewer of them the longer they are.
         n = max(1, min(PAGES_AT_ONCE, 20_000 // len(found[order[-1]])))
         some, order = order[-n:], order[:-n]
-        features, sizes = padded([[features_of(b) for b in found[i]] for i in some])
-        for i, main in zip(some, viterbi(chain, chain.scores(features), sizes), strict=True):
+        sizes = np.array([len(found[i]) for i in some])
+        scores = np.zeros((len(some), sizes.max()))
+        for row, i in zip(scores, some, strict=True):
+            row[: len(found[i])] = scores_of(found[i], chain)
+        for i, main in zip(some, viterbi(chain, scores, sizes), strict=True):
             out[i] = "\n".join(b.text for b, is_main in zip(found[i], main, strict=False) if is_main)
     return out
 

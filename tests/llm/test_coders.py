@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from opinion_pulse.llm.chains import forward_backward
 from opinion_pulse.llm.mixing import score_texts
 from opinion_pulse.llm.neighbours import balanced_parts, nearest
-from opinion_pulse.llm.page_text import fit_page_reader, main_text
+from opinion_pulse.llm.page_text import _number, blocks_of, features_of, fit_page_reader, main_text
 from opinion_pulse.llm.pieces import decode_pieces, encode_pieces, read_model
 from opinion_pulse.llm.token_files import read_tokenizer, token_index, write_token_files
 from opinion_pulse.llm.tool_calls import link_tool_calls
@@ -53,6 +53,20 @@ def test_page_text_of_a_layout_without_an_article_element(spark):
     assert got == {1: "A & B\nFirst long paragraph of it, with many words.\nAnd the second one, which goes on for a while.", 2: "", 3: "", 4: ""}
 
 
+def test_page_text_sees_surroundings_behind_many_classes_and_long_attributes(spark):
+    """Two pages made up for the test, whose menus and comments are marked only far outside or after a long attribute."""
+    classes = " ".join(f"u{a}{b}" for a in "abcdef" for b in "ghijkl")
+    text = "The first paragraph of a text, which has many words and ends with a full stop."
+    far = f'<nav><div class="{classes}"><p>{text}</p></div></nav>'
+    late = f'<div data-x="{"y" * 3000} id=text" class="comments"><p>{text}</p></div>'
+    assert blocks_of(far)[0].around[0] == "nav" and _number("nav") in features_of(blocks_of(far)[0])
+    assert blocks_of(late)[0].around == ("div", ".comments", "p")
+    article = f'<main><div class="text"><p>{text} One.</p><p>{text} Two.</p></div></main>'
+    pages = spark.createDataFrame([(1, f"<body>{far}{article}</body>"), (2, f"<body>{article}{late}</body>")], "page_id long, html string")
+    got = [r.t for r in pages.select(main_text("html", fit_page_reader(pages)).alias("t")).collect()]
+    assert got == [f"{text} One.\n{text} Two."] * 2
+
+
 def test_marginals_equal_a_sum_over_all_labellings():
     scores, first, pairs = np.array([[0.5, -1.0, 2.0, 0.1]]), np.array([0.2, -0.3]), np.array([[0.4, -0.6], [-0.2, 0.9]])
     weight = {}
