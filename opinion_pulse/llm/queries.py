@@ -9,6 +9,7 @@ from opinion_pulse.llm.decontamination import find_passages, hit_words
 from opinion_pulse.llm.mixing import score_texts
 from opinion_pulse.llm.neighbours import nearest
 from opinion_pulse.llm.ngram_join import near_copies
+from opinion_pulse.llm.packing import pack
 from opinion_pulse.llm.page_text import fit_page_reader, main_text
 from opinion_pulse.llm.pieces import decode_pieces, encode_pieces, read_model
 from opinion_pulse.llm.quality import fit_quality, score_quality
@@ -85,6 +86,11 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_index(spark, path)
 
 
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of every document stands in training sequences of 1,024 tokens."""
+    return pack(table(spark, tables_dir, "documents"), read_tokenizer()).drop("ids")
+
+
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page and its length."""
     pages = table(spark, tables_dir, "pages")

@@ -39,29 +39,29 @@ def read_tokenizer(path: str | None = None) -> str:
 class TokenCoder:
     """Encodes texts as the tokenizer does, each distinct word once.
 
-    For byte-level tokenizers that cut texts at white space first. The strings
-    of special tokens are ordinary text.
+    For byte-level tokenizers that cut texts at white space first. Texts that
+    hold the string of a special token are left to the tokenizer as a whole.
     """
 
     def __init__(self, tokenizer: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """The ids of each text as 32-bit integers."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        parts = [PARTS.findall(text) for text in texts]
-        new = list({part for own in parts for part in own}.difference(self.known))
+        parts = [[text] if any(token in text for token in self.special) else PARTS.findall(text) for text in texts]
+        new = list(set().union(*parts).difference(self.known))
         for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.known[part] = np.array(found.ids, "<i4").tobytes()
-        return [b"".join([self.known[part] for part in own]) for own in parts]
+        return [b"".join(map(self.known.__getitem__, own)) for own in parts]
 
 
 @lru_cache(1)
-def _coder(tokenizer: str) -> TokenCoder:
+def shared_coder(tokenizer: str) -> TokenCoder:
     """One coder for each Python worker, whatever number of tasks it runs."""
     return TokenCoder(tokenizer)
 
@@ -71,7 +71,7 @@ def encode_tokens(text: str | Column, tokenizer: str, end_id: int = END_ID) -> C
 
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
-        coder, end, out = _coder(tokenizer), np.array([end_id], "<i4").tobytes(), []
+        coder, end, out = shared_coder(tokenizer), np.array([end_id], "<i4").tobytes(), []
         for first in range(0, len(column), 256):
             out += [ids + end for ids in coder.encode(text or "" for text in column.slice(first, 256).to_pylist())]
         offsets = np.cumsum([0, *map(len, out)]) // 4
