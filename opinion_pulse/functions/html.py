@@ -178,3 +178,16 @@ def page_text_udf(html: pd.Series) -> pd.Series:
 
 
 page_text_udf = page_text_udf.asNondeterministic()
+
+PAGE_PARTS = T.StructType([T.StructField("items", ITEMS), T.StructField("text", T.StringType())])
+
+
+@F.pandas_udf(PAGE_PARTS)
+def page_parts_udf(html: pd.Series, layout: pd.Series) -> pd.DataFrame:
+    """The container's items of list-layout pages and the text of delimited ones, each page parsed once."""
+    items = [[{"position": p, "title": t} for p, t in list_items(h)] if kind == "list" else None for h, kind in zip(html, layout, strict=True)]
+    texts = [page_text(h) if kind == "delimited" else None for h, kind in zip(html, layout, strict=True)]
+    return pd.DataFrame({"items": items, "text": texts})
+
+
+page_parts_udf = page_parts_udf.asNondeterministic()

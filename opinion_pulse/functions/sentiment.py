@@ -51,15 +51,20 @@ SCORES = T.StructType(
     ]
 )
 
+def largest_class(positive: Column, negative: Column, neutral: Column) -> Column:
+    """The label of the largest probability; of equal ones the first in this order."""
+    first = (positive >= negative) & (positive >= neutral)
+    return F.when(first, "positive").when(negative >= neutral, "negative").otherwise("neutral")
+
+
 def _scores_from_hits(a: Column, b: Column) -> Column:
     wp = a * 2
     wn = b * 2
     wu = F.least(a, b) * 2 + 1
     total = (wp + wn + wu).cast("double")
     pp, pn, pu = wp / total, wn / total, wu / total
-    label = F.when((pp >= pn) & (pp >= pu), "positive").when(pn >= pu, "negative").otherwise("neutral")
     return F.struct(
-        label.alias("sentiment"),
+        largest_class(pp, pn, pu).alias("sentiment"),
         pp.alias("p_positive"),
         pn.alias("p_negative"),
         pu.alias("p_neutral"),

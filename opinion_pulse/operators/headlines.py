@@ -20,7 +20,7 @@ from opinion_pulse.config import (
     DELIMITED_TAIL,
     LIST_PAGE_KEYWORDS,
 )
-from opinion_pulse.functions.html import list_items_udf, page_text_udf
+from opinion_pulse.functions.html import list_items_udf, page_parts_udf, page_text_udf
 from opinion_pulse.functions.text import contains_any
 from opinion_pulse.operators.stored import normalize_titles
 
@@ -80,11 +80,22 @@ def delimited_headlines(
     ).where(F.col("title") != "")
 
 
+def _by_layout(pages: DataFrame) -> DataFrame:
+    """Headlines of parseable snapshots with their layout, from one scan and one parse of each page."""
+    parsed = good_pages(pages).select("snapshot_id", "outlet", "fetched_at", "layout", page_parts_udf("html", "layout").alias("of"))
+    rest = F.expr(f"substring(of.text, instr(of.text, '{DELIMITED_ANCHOR}'))")
+    pieces = F.transform(
+        F.split(rest, re.escape(DELIMITED_SEPARATOR), -1),
+        lambda piece, i: F.struct(i.cast("int").alias("position"), cut_piece(piece).alias("title")),
+    )
+    anchored = F.instr("of.text", DELIMITED_ANCHOR) > 0
+    found = F.when(F.col("layout") == "list", F.col("of.items")).when(anchored, F.filter(pieces, lambda h: h["title"] != ""))
+    return with_day(parsed.select("snapshot_id", "outlet", "fetched_at", "layout", F.inline(found)))
+
+
 def all_headlines(pages: DataFrame) -> DataFrame:
     """Headlines of every parseable snapshot by its layout, with the snapshot's UTC day."""
-    good = good_pages(pages)
-    both = list_headlines(good).unionByName(delimited_headlines(good))
-    return with_day(both).select(*HEADLINE_COLUMNS)
+    return _by_layout(pages).select(*HEADLINE_COLUMNS)
 
 
 def layout_keyword_hit(
@@ -102,10 +113,7 @@ def layout_keyword_hit(
 
 def keyword_candidates(pages: DataFrame) -> DataFrame:
     """Headlines of parseable snapshots kept by their layout's keywords."""
-    good = good_pages(pages)
-    lst = list_headlines(good).where(contains_any(F.col("title"), LIST_PAGE_KEYWORDS))
-    dlm = delimited_headlines(good).where(contains_any(F.col("title"), DELIMITED_PAGE_KEYWORDS))
-    return with_day(lst.unionByName(dlm)).select(*HEADLINE_COLUMNS)
+    return _by_layout(pages).where(layout_keyword_hit(F.col("layout"), F.col("title"))).select(*HEADLINE_COLUMNS)
 
 
 def stored_days(stored_titles: DataFrame) -> DataFrame:

@@ -66,16 +66,15 @@ def latest_delivery(feed: DataFrame, count_as: str | None = None) -> DataFrame:
     return out
 
 
-def merge_latest(archive: DataFrame, batch_summary: DataFrame) -> DataFrame:
-    """Combine two per-post summaries: latest delivery wins, delivery counts add up.
+def merge_latest(summaries: DataFrame) -> DataFrame:
+    """Combine the per-post summaries of several batches: latest delivery wins, delivery counts add up.
 
     The combination is associative and commutative, so batches can be merged
     in any order with the same result.
     """
-    both = archive.unionByName(batch_summary)
-    cols = [c for c in both.columns if c not in ("post_id", "deliveries")]
+    cols = [c for c in summaries.columns if c not in ("post_id", "deliveries")]
     return (
-        both.groupBy("post_id")
+        summaries.groupBy("post_id")
         .agg(F.max_by(F.struct(*cols), "received_at").alias("_latest"), F.sum("deliveries").alias("deliveries"))
         .select("post_id", "_latest.*", F.col("deliveries").cast("bigint").alias("deliveries"))
     )

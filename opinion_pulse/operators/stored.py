@@ -38,7 +38,7 @@ def validate_epochs(stored: DataFrame) -> DataFrame:
     )
 
 
-def normalize_titles(stored: DataFrame) -> DataFrame:
+def normalize_titles(stored: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Title with a UTC day and, where known, a sighting time; no row is dropped.
 
     The day comes from ``epoch_s`` when set, else from ``date`` read strictly
@@ -52,4 +52,5 @@ def normalize_titles(stored: DataFrame) -> DataFrame:
         .otherwise(date_from_label(F.col("date")))
         .alias("day"),
         seen_at.alias("seen_at"),
+        *keep,
     )

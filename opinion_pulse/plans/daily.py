@@ -23,6 +23,7 @@ from opinion_pulse.plans.stored import NORMALIZED_POSTS_SQL
 from opinion_pulse.session import new_work_dir, prepare
 from opinion_pulse.functions.epochs import raw_epoch_between
 from opinion_pulse.sources import overwrite_partitions, read_table
+from opinion_pulse.streaming.headline_store import read_store
 
 
 def _placed_titles(spark: SparkSession, tables_dir: str, days: DayRange) -> DataFrame:
@@ -99,12 +100,16 @@ def compute_daily_view(
     columns: Sequence[str] = DAILY_KEYWORD_COLUMNS,
     zone: str = DAY_LABEL_ZONE,
     step: int = DAY_SECONDS,
+    store: str | None = None,
 ) -> DataFrame:
-    """The daily view of stored headlines and stored posts, without writing it."""
+    """The daily view of stored headlines and stored posts, without writing it.
+
+    Headlines come from the headline store at ``store``, or else from the stored titles.
+    """
     days = DayRange(start, end, step, zone)
     return daily.daily_view(
         spark,
-        _placed_titles(spark, tables_dir, days),
+        daily.place_titles(read_store(spark, store), days) if store else _placed_titles(spark, tables_dir, days),
         _placed_posts(spark, tables_dir, days),
         days,
         keywords,
@@ -121,13 +126,14 @@ def run_daily_view_job(
     keywords: Sequence[str] = DAILY_KEYWORDS,
     columns: Sequence[str] = DAILY_KEYWORD_COLUMNS,
     zone: str = DAY_LABEL_ZONE,
+    store: str | None = None,
 ) -> DataFrame:
     """Compute the daily view for a range and write it to ``output``, replacing recomputed days.
 
     The table is partitioned by ``date_label``; a rerun overwrites exactly the
     days it recomputes, so every day keeps one row.
     """
-    view = compute_daily_view(spark, tables_dir, start, end, keywords, columns, zone)
+    view = compute_daily_view(spark, tables_dir, start, end, keywords, columns, zone, store=store)
     overwrite_partitions(view, output, ["date_label"])
     return read_daily_view(spark, output, columns)
 

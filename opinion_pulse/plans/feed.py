@@ -14,8 +14,8 @@ from opinion_pulse.functions.text import clean_text
 from opinion_pulse.operators import posts as P
 from opinion_pulse.operators.threads import resolve_roots
 from opinion_pulse.session import new_work_dir, prepare, spread
-from opinion_pulse.sources import read_table
-from opinion_pulse.streaming.archive import merge_post_batch, read_post_archive
+from opinion_pulse.sources import read_table, stream_table
+from opinion_pulse.streaming.archive import read_post_archive, start_feed_archive
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,10 +66,11 @@ def local_day_labels(spark: SparkSession, tables_dir: str, zone: str = DAY_LABEL
 
 def upsert_post_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the landed feed into a fresh post archive keyed by post id and read it back."""
-    archive = new_work_dir(spark, "post_archive")
-    buckets = max(8, spark.sparkContext.defaultParallelism)
-    merge_post_batch(spark, archive, _feed(spark, tables_dir), batch_id="post_feed", num_buckets=buckets)
-    return read_post_archive(spark, archive)
+    prepare(spark)
+    work = new_work_dir(spark, "post_archive")
+    feed = stream_table(spark, tables_dir, "post_feed")
+    start_feed_archive(feed, f"{work}/posts", f"{work}/checkpoint", None).awaitTermination()
+    return read_post_archive(spark, f"{work}/posts")
 
 
 def score_post_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,7 +195,7 @@ SELECT post_id, author_id, lang, text, created_at, received_at,
        referenced[1].ref_id AS referenced_id, referenced[1].kind AS referenced_kind
 FROM (""" + _UTC_FEED + ")"
 
-_RULE_HITS = r"""
+RULE_HITS_SQL = r"""
   SELECT rn, post_id, lang, text, created_at, received_at, rule_id, term
   FROM (
     SELECT f.rn, f.post_id, f.lang, f.text, f.created_at, f.received_at, r.rule_id, r.term,
@@ -211,7 +212,7 @@ _RULE_HITS = r"""
 
 MATCH_FEED_RULES_SQL = r"""
 SELECT post_id, lang, text, list_sort(list(rule_id)) AS rule_ids
-FROM (""" + _RULE_HITS + r""") GROUP BY rn, post_id, lang, text
+FROM (""" + RULE_HITS_SQL + r""") GROUP BY rn, post_id, lang, text
 """
 
 KEEP_ORIGINAL_POSTS_SQL = r"""
@@ -251,7 +252,7 @@ FROM (""" + _LATEST + ")"
 RULE_VOLUME_BY_DAY_SQL = r"""
 SELECT CAST(coalesce(created_at, received_at) AS DATE) AS day, rule_id, term,
        CAST(count(DISTINCT post_id) AS BIGINT) AS posts
-FROM (""" + _RULE_HITS + r""") GROUP BY ALL
+FROM (""" + RULE_HITS_SQL + r""") GROUP BY ALL
 """
 
 REFERENCE_KINDS_BY_DAY_SQL = r"""

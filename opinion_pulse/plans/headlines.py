@@ -9,7 +9,8 @@ from opinion_pulse.config import BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY, POLL_INT
 from opinion_pulse.operators import headlines as H
 from opinion_pulse.operators import pages as G
 from opinion_pulse.session import cut_lineage, new_work_dir, prepare, spread
-from opinion_pulse.sources import append_table, read_table
+from opinion_pulse.sources import append_table, read_table, stream_table
+from opinion_pulse.streaming.headline_store import backfill_store, create_store, read_store, start_store_ingest
 
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,3 +147,21 @@ def outlet_keyword_share(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("listed_titles"),
         F.count_if(hit).alias("keyword_titles"),
     ).withColumn("keyword_share", F.col("keyword_titles") / F.col("listed_titles"))
+
+
+#: The first of the three runs over the headline store sees snapshots fetched before this time.
+FIRST_INGEST_UNTIL = "2022-12-10 00:00:00"
+
+
+def maintain_headline_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The headline store after an ingest of early snapshots, a backfill, and an ingest of all snapshots."""
+    prepare(spark)
+    work = new_work_dir(spark, "headline_store")
+    store = f"{work}/store"
+    create_store(read_table(spark, tables_dir, "stored_titles"), store)
+    pages = stream_table(spark, tables_dir, "archive_pages")
+    early = pages.where(F.col("fetched_at") < F.lit(FIRST_INGEST_UNTIL).cast("timestamp"))
+    start_store_ingest(early, store, f"{work}/first_checkpoint", None).awaitTermination()
+    backfill_store(spread(_pages(spark, tables_dir)), store)
+    start_store_ingest(pages, store, f"{work}/second_checkpoint", None).awaitTermination()
+    return read_store(spark, store).select("doc_id", "day", "title", "origin")

@@ -107,3 +107,17 @@ SCORED_POSTS = T.StructType(
         T.StructField("day", T.DateType()),
     ]
 )
+
+# Scored topic posts, one row per post id, partitioned by day.
+SCORED_POST_ARCHIVE = T.StructType([T.StructField("post_id", T.LongType()), *SCORED_POSTS.fields])
+
+# The headline store: titles as they were first stored, and those that jobs have added.
+HEADLINE_STORE = T.StructType(
+    [
+        *STORED_TITLES.fields,
+        T.StructField("day", T.DateType()),
+        T.StructField("outlet", T.StringType()),
+        T.StructField("seen_at", T.TimestampType()),
+        T.StructField("origin", T.StringType()),
+    ]
+)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,95 +41,24 @@ def read_clean_post_archive(spark: SparkSession, path: str, start: int | None =
     return posts.select(*[f.name for f in SCORED_POSTS.fields])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-_LOG_SCHEMA = "batch_id string, state string, staging string"
-
-# Hash buckets of the post archive; a merge rewrites only the buckets its batch touches.
-ARCHIVE_BUCKETS = 256
-
-
-def _log(spark: SparkSession, archive: str) -> dict[str, dict[str, str]]:
-    """Merge log: batch id to its latest state (``staged`` with its staging path, or ``done``)."""
-    path = f"{archive}/_merges"
-    if not _exists(spark, path):
-        return {}
-    out: dict[str, dict[str, str]] = {}
-    for r in spark.read.schema(_LOG_SCHEMA).json(path).collect():
-        entry = out.setdefault(r.batch_id, {})
-        entry[r.state] = r.staging
-    return out
-
-
-def _record(spark: SparkSession, archive: str, batch_id: str, state: str, staging: str | None) -> None:
-    row = spark.createDataFrame([(batch_id, state, staging)], _LOG_SCHEMA)
-    row.coalesce(1).write.mode("append").json(f"{archive}/_merges")
-
-
-def _layout(spark: SparkSession, archive: str, num_buckets: int) -> int:
-    """The archive's bucket count: recorded when the archive is created, fixed afterwards."""
-    path = f"{archive}/_layout"
-    if _exists(spark, path):
-        return spark.read.schema("num_buckets int").json(path).first().num_buckets
-    spark.createDataFrame([(num_buckets,)], "num_buckets int").coalesce(1).write.mode("overwrite").json(path)
-    return num_buckets
-
-
-def _bucket(num_buckets: int):
-    return F.pmod(F.xxhash64("post_id"), F.lit(num_buckets)).cast("int")
+def merge_post_batch(batch: DataFrame, archive: str, batch_id: int | str) -> None:
+    """Add a batch of feed deliveries to the post archive: one row for each of its posts.
 
+    A row holds the batch's latest delivery of the post and how many there were.
+    Writing a batch again replaces its own rows, so repeats and batches that were cut
+    off do no harm, and batches may come in any order.
+    """
+    posts = P.with_reference(batch).select(*P.FEED_COLUMNS, "referenced_id")
+    P.latest_delivery(posts, "deliveries").write.mode("overwrite").parquet(f"{archive}/batch={batch_id}")
 
-def merge_post_batch(
-    spark: SparkSession, archive: str, batch: DataFrame, batch_id: str, num_buckets: int = ARCHIVE_BUCKETS
-) -> None:
-    """Merge a batch of feed deliveries into the post archive at ``archive``.
 
-    New posts are inserted, redelivered ones updated to their latest delivery,
-    and delivery counts added; merges commute, so batches may arrive in any
-    order. The archive is partitioned by a hash bucket of the post id (the
-    count given when the archive is created stays fixed), and a merge
-    rewrites only the buckets its batch touches: the merged rows are
-    first staged and logged, then written over those buckets, then the batch
-    is logged as done. A batch id already done is skipped, so a rerun changes
-    nothing; a merge that failed after staging is finished from its staged rows.
-    """
-    state = _log(spark, archive).get(batch_id, {})
-    if "done" in state:
-        return
-    num_buckets = _layout(spark, archive, num_buckets)
-    staging = state.get("staged")
-    if staging is None:
-        summary = P.latest_delivery(
-            P.with_reference(batch).select(*P.FEED_COLUMNS, "referenced_id"), "deliveries"
-        ).withColumn("bucket", _bucket(num_buckets))
-        merged = summary
-        table = f"{archive}/table"
-        if _exists(spark, table):
-            # The touched buckets number at most num_buckets; they prune the archive scan.
-            touched = [r.bucket for r in summary.select("bucket").distinct().collect()]
-            current = spark.read.parquet(table).where(F.col("bucket").isin(touched))
-            merged = P.merge_latest(current.select(*POST_ARCHIVE_COLUMNS, "bucket"), summary)
-        staging = f"{archive}/_staging/{uuid.uuid4().hex}"
-        merged.select(*POST_ARCHIVE_COLUMNS, "bucket").write.mode("errorifexists").parquet(staging)
-        _record(spark, archive, batch_id, "staged", staging)
-    staged = spark.read.parquet(staging)
-    (
-        staged.repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(f"{archive}/table")
-    )
-    _record(spark, archive, batch_id, "done", staging)
+def start_feed_archive(feed: DataFrame, archive: str, checkpoint: str, trigger: str | None = POST_ARCHIVE_TRIGGER) -> StreamingQuery:
+    """Keep merging landed posts into the archive; without a trigger, those landed so far."""
+    writer = feed.writeStream.foreachBatch(lambda batch, number: merge_post_batch(batch, archive, number))
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)).start()
 
 
 def read_post_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """The post archive, one row per post id."""
-    table = f"{archive}/table"
-    if not _exists(spark, table):
-        raise FileNotFoundError(f"no post archive at {archive}")
-    return spark.read.parquet(table).select(*POST_ARCHIVE_COLUMNS)
+    """The post archive, one row per post id: its latest delivery, and the number of all."""
+    return P.merge_latest(spark.read.parquet(archive).select(*POST_ARCHIVE_COLUMNS)).select(*POST_ARCHIVE_COLUMNS)

@@ -48,11 +48,11 @@ def test_archive_merge_idempotent_and_order_free(spark, tables_small, scratch):
     feed_rows = read_table(spark, tables_small, "post_feed")
     a = feed_rows.where(F.col("post_id") % 2 == 0)
     b = feed_rows.where(F.col("post_id") % 2 == 1).unionByName(feed_rows.limit(50))
-    merge_post_batch(spark, f"{scratch}/x", a, "a")
-    merge_post_batch(spark, f"{scratch}/x", b, "b")
-    merge_post_batch(spark, f"{scratch}/x", a, "a")  # a rerun changes nothing
-    merge_post_batch(spark, f"{scratch}/y", b, "b")
-    merge_post_batch(spark, f"{scratch}/y", a, "a")
+    merge_post_batch(a, f"{scratch}/x", "a")
+    merge_post_batch(b, f"{scratch}/x", "b")
+    merge_post_batch(a, f"{scratch}/x", "a")  # a rerun changes nothing
+    merge_post_batch(b, f"{scratch}/y", "b")
+    merge_post_batch(a, f"{scratch}/y", "a")
     x, y = read_post_archive(spark, f"{scratch}/x"), read_post_archive(spark, f"{scratch}/y")
     assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
     total = x.agg(F.sum("deliveries")).first()[0]
@@ -106,31 +106,20 @@ def test_approx_profiles_within_error(spark, tables_mid):
         assert r.n == n and r.value in vals[max(lo - 1, 0):hi]
 
 
-def test_archive_merge_finishes_after_a_crash(spark, tables_small, scratch, monkeypatch):
-    from opinion_pulse.streaming import archive as A
-
+def test_archive_merge_finishes_after_a_crash(spark, tables_small, scratch):
     feed_rows = read_table(spark, tables_small, "post_feed")
     a = feed_rows.where(F.col("post_id") % 2 == 0)
     b = feed_rows.where(F.col("post_id") % 3 == 0)
-    merge_post_batch(spark, f"{scratch}/ok", a, "a")
-    merge_post_batch(spark, f"{scratch}/ok", b, "b")
-
-    merge_post_batch(spark, f"{scratch}/crash", a, "a")
-    real_record = A._record
-
-    def crash_after_staging(spark_, archive, batch_id, state, staging):
-        real_record(spark_, archive, batch_id, state, staging)
-        if state == "staged":
-            raise RuntimeError("lost the driver after staging")
-
-    monkeypatch.setattr(A, "_record", crash_after_staging)
-    with pytest.raises(RuntimeError):
-        merge_post_batch(spark, f"{scratch}/crash", b, "b")
-    monkeypatch.setattr(A, "_record", real_record)
-    merge_post_batch(spark, f"{scratch}/crash", b, "b")
-    merge_post_batch(spark, f"{scratch}/crash", b, "b")
+    merge_post_batch(a, f"{scratch}/ok", 0)
+    merge_post_batch(b, f"{scratch}/ok", 1)
+
+    # The first batch got only half its rows out, the second was merged, then the first was done again.
+    merge_post_batch(a.where(F.col("post_id") % 4 == 0), f"{scratch}/crash", 0)
+    merge_post_batch(b, f"{scratch}/crash", 1)
+    merge_post_batch(a, f"{scratch}/crash", 0)
     x, y = read_post_archive(spark, f"{scratch}/ok"), read_post_archive(spark, f"{scratch}/crash")
     assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
+    assert x.count() == a.unionByName(b).select("post_id").distinct().count()
 
 
 def test_profile_columns_keeps_large_integers_apart(spark):
