@@ -179,7 +179,9 @@ def _pearson(x, y):
 
 def keyword_sentiment_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Across days with posts, Pearson correlation of each keyword count with mean scores."""
-    view = compute_daily_view(spark, tables_dir).where(F.col("avg_positive").isNotNull())
+    view = compute_daily_view(spark, tables_dir)
+    # Days without posts give no value; grouping them too keeps a row for every keyword.
+    count = F.when(F.col("avg_positive").isNotNull(), F.col("x"))
     long = view.select(
         "avg_positive",
         "avg_negative",
@@ -187,9 +189,9 @@ def keyword_sentiment_correlation(spark: SparkSession, tables_dir: str) -> DataF
             F.array(*[F.struct(F.lit(c).alias("keyword_column"), F.col(c).cast("double").alias("x"))
                       for c in DAILY_KEYWORD_COLUMNS])
         ),
-    )
+    ).withColumn("x", count)
     return long.groupBy("keyword_column").agg(
-        F.count(F.lit(1)).alias("days"),
+        F.count("x").alias("days"),
         _pearson(F.col("x"), F.col("avg_positive")).alias("corr_positive"),
         _pearson(F.col("x"), F.col("avg_negative")).alias("corr_negative"),
     )

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opinion_pulse.config import SENTIMENT_CLASSES
 from opinion_pulse.functions.sentiment import score_sentiment
 from opinion_pulse.operators.sentiment_model import Scorer, confusion, labelled_posts, load_scorer, train_model
 from opinion_pulse.plans.feed import KEEP_ORIGINAL_POSTS_SQL, RULE_HITS_SQL
 from opinion_pulse.session import new_work_dir, prepare
 from opinion_pulse.sources import read_table, stream_table, table_path
 from opinion_pulse.sources.files import exists
-from opinion_pulse.streaming.live import read_scored_posts, start_live_archive, start_live_windows
+from opinion_pulse.streaming.live import read_scored_posts, start_live_archive, start_live_windows, topic_posts
 
 #: Stored posts before this time train the model, later ones test it.
 TEST_FROM = "2022-12-14 00:00:00"
@@ -59,6 +60,23 @@ def run_live_sentiment(spark: SparkSession, tables_dir: str, score: Scorer | Non
     return read_scored_posts(spark, archive)
 
 
+def account_balanced_sentiment(spark: SparkSession, tables_dir: str, score: Scorer | None = None) -> DataFrame:
+    """Per day the mean scores of topic posts with every account weighing the same, beside the plain means."""
+    scored = run_live_sentiment(spark, tables_dir, score)
+    deliveries = topic_posts(read_table(spark, tables_dir, "post_feed"), read_table(spark, tables_dir, "feed_rules"))
+    authors = deliveries.groupBy("post_id").agg(F.min_by("author_id", "received_at").alias("author_id"))
+    names = [f"p_{c}" for c in SENTIMENT_CLASSES]
+    accounts = scored.join(authors, "post_id").groupBy("day", "author_id").agg(
+        F.count("*").alias("posts"), *(F.avg(c).alias(f"avg_{c}") for c in names), *(F.sum(c).alias(f"sum_{c}") for c in names)
+    )
+    return accounts.groupBy("day").agg(
+        F.sum("posts").alias("posts"),
+        F.count("*").alias("accounts"),
+        *(F.avg(f"avg_p_{c}").alias(f"avg_{c}") for c in SENTIMENT_CLASSES),
+        *((F.sum(f"sum_p_{c}") / F.sum("posts")).alias(f"post_{c}") for c in SENTIMENT_CLASSES),
+    )
+
+
 # What the live flow archives, whatever the model says about it.
 ARCHIVED_TOPIC_POSTS_SQL = r"""
 WITH hits AS (

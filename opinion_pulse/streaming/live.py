@@ -26,7 +26,7 @@ from opinion_pulse.streaming.runner import start_to_table
 def topic_posts(feed: DataFrame, rules: DataFrame) -> DataFrame:
     """Deliveries of original posts that match a topic rule and say more than links, mentions and repost marks."""
     chosen = P.match_rules(P.keep_originals(feed), rules)
-    return chosen.where(clean_text(F.col("text")) != "").select("post_id", "text", "created_at", "received_at")
+    return chosen.where(clean_text(F.col("text")) != "").select("post_id", "author_id", "text", "created_at", "received_at")
 
 
 def archive_new_posts(deliveries: DataFrame, archive: str, score: Scorer = score_sentiment) -> None:

@@ -97,3 +97,17 @@ def test_training_counts_every_later_post(spark, tables_mid):
     assert len(rows) == 9 and {r.actual: r.actual_posts for r in rows} == later
     for label, n in later.items():
         assert sum(r.posts for r in rows if r.actual == label) == n
+
+
+def test_accounts_weigh_the_same(spark, tables_small):
+    authors = {r.post_id: r.author_id for r in read_table(prepare(spark), tables_small, "post_feed").collect()}
+    days = {}
+    for r in plans.run_live_sentiment(spark, tables_small, score_sentiment).collect():
+        days.setdefault(r.day, {}).setdefault(authors[r.post_id], []).append(r.p_negative)
+    rows = plans.account_balanced_sentiment(spark, tables_small, score_sentiment).collect()
+    assert {r.day for r in rows} == days.keys()
+    for r in rows:
+        own = list(days[r.day].values())
+        assert (r.posts, r.accounts) == (sum(map(len, own)), len(own))
+        assert r.avg_negative == pytest.approx(sum(sum(x) / len(x) for x in own) / len(own))
+        assert r.post_negative == pytest.approx(sum(map(sum, own)) / r.posts)
