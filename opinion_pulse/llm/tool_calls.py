@@ -104,14 +104,15 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     lost = references.where("target IS NULL").groupBy("_row").agg(F.collect_set("other").alias("lost"))
     rows = calls.join(_steps(calls, references), "_row", "left").join(lost, "_row", "left").join(known, "name", "left")
     rows = rows.withColumn("lost", F.array_sort(F.when(F.col("conv_id").isNull(), F.array_distinct("refers_to")).otherwise(F.col("lost"))))
-    rows = rows.withColumn("value", F.try_parse_json("arguments"))
+    # Arguments that are no JSON stay as they are, as one string.
+    rows = rows.withColumn("value", F.coalesce(F.try_parse_json("arguments"), F.col("arguments").cast("variant")))
     is_object = F.coalesce(F.schema_of_variant("value").startswith("OBJECT"), F.lit(False))
     given = F.when(is_object, F.json_object_keys(F.to_json("value"))).otherwise(F.array().cast("array<string>"))
-    rows = rows.withColumns({"given": given, "is_object": is_object})
+    by_name = F.when(is_object, F.try_variant_get("value", "$", "map<string,variant>"))
+    rows = rows.withColumns({"given": given, "is_object": is_object, "by_name": by_name})
 
     def kind_fits(parameter):
-        path = F.concat(F.lit('$["'), parameter["parameter"], F.lit('"]'))
-        found, kind = F.schema_of_variant(F.try_variant_get("value", path, "variant")), parameter["kind"]
+        found, kind = F.schema_of_variant(F.try_element_at("by_name", parameter["parameter"])), parameter["kind"]
         wanted = F.lit(None).cast("string")
         for name, pattern in KINDS.items():
             wanted = F.when(kind == name, pattern).otherwise(wanted)
