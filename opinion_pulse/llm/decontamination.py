@@ -50,11 +50,26 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, id_column: str = "
     benchmark: ``item_id`` and ``text``. An item of fewer words than a window,
     but not none, is one window. Spans are word positions from 0, the end
     exclusive, sorted; they may overlap. Documents without words have no spans.
+    Items without an id count for the spans, but are not among the ``items``.
     Rows of one id count as one document, with the words of the longest.
     """
     items = benchmark.select("item_id", F.explode(F.array(words_of(F.col("text")))).alias("item_words")).where(F.size("item_words") > 0)
-    shortest = items.agg(F.min(F.least(F.size("item_words"), F.lit(window)))).first()[0] or window
-    size = (shortest + 1) // 2
+    words = documents.select(F.col(id_column).alias("id"), F.explode(F.array(words_of(F.col("text")))).alias("words"))
+    hits = _hits(words, items.where(F.size("item_words") >= window), (window + 1) // 2, window, True)
+    # Short items need shorter groups. They are looked up on their own, so that long ones do not meet at single words.
+    short = items.where(F.size("item_words") < window)
+    shortest = short.agg(F.min(F.size("item_words"))).first()[0]
+    if shortest:
+        hits = hits.unionByName(_hits(words, short, (shortest + 1) // 2, window, False))
+    return hits.groupBy("id").agg(
+        F.max("n_words").cast("long").alias("n_words"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))).alias("spans"),
+        F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"),
+    ).withColumnRenamed("id", id_column)
+
+
+def _hits(words: DataFrame, items: DataFrame, size: int, window: int, keep_all: bool) -> DataFrame:
+    """Passages that documents share with items, found by groups of ``size`` words; with ``keep_all`` a row for every document too."""
     groups = items.select("item_id", "item_words", F.explode(_groups(F.col("item_words"), size, 1)).alias("g"))
     # Words around the group are all that a window holding it can reach.
     context = F.greatest(F.col("g.at") - window + size, F.lit(0))
@@ -67,11 +82,12 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, id_column: str = "
     )
     few = groups.count() <= BROADCAST_GROUPS
 
-    words = documents.select(F.col(id_column).alias("id"), F.explode(F.array(words_of(F.col("text")))).alias("words"))
-    whole = F.array(F.struct(F.lit(-1).alias("at"), F.lit(None).cast("long").alias("hash")))
-    rows = words.select("id", "words", F.explode(F.concat(whole, _groups(F.col("words"), size, size))).alias("g"))
+    found_at = _groups(F.col("words"), size, size)
+    if keep_all:
+        found_at = F.concat(F.array(F.struct(F.lit(-1).alias("at"), F.lit(None).cast("long").alias("hash"))), found_at)
+    rows = words.select("id", "words", F.explode(found_at).alias("g"))
     rows = rows.select("id", "words", F.col("g.at").alias("at"), F.col("g.hash").alias("hash"))
-    hits = rows.join(F.broadcast(groups) if few else groups, "hash", "left").where("at = -1 OR item_id IS NOT NULL")
+    hits = rows.join(F.broadcast(groups) if few else groups, "hash", "left" if keep_all else "inner").where("at = -1 OR near IS NOT NULL")
     shift = F.col("at") - F.col("item_at")
     first = F.greatest(F.col("item_at") + size - F.col("length"), -shift, F.lit(0))
     last = F.least(F.col("item_at"), F.size("near") - F.col("length"), F.size("words") - F.col("length") - shift)
@@ -81,12 +97,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, id_column: str = "
     )
     found = F.transform(same, lambda s: F.struct((s + shift).alias("start"), (s + shift + F.col("length")).alias("end")))
     # A generator, so that words are compared after the join's own filter and not for every group.
-    hits = hits.select("id", F.size("words").alias("n_words"), "item_id", F.explode(F.array(found)).alias("found"))
-    return hits.where("item_id IS NULL OR size(found) > 0").groupBy("id").agg(
-        F.max("n_words").cast("long").alias("n_words"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))).alias("spans"),
-        F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"),
-    ).withColumnRenamed("id", id_column)
+    hits = hits.select("id", F.size("words").alias("n_words"), "at", "item_id", F.explode(F.array(found)).alias("found"))
+    return hits.where("at = -1 OR size(found) > 0").drop("at")
 
 
 def merged(spans: Column) -> Column:
