@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +33,12 @@ def labelled(documents: DataFrame, labels: DataFrame, label: str, limit: int) ->
         known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)) < int(PARTS * limit / total))
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return texts.join(F.broadcast(known), "doc_id").select("text", "label")
+
+
+def apart_from_own_names(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step(rows)`` for a step that keeps all columns and uses names of its own that begin with ``_``.
+
+    Columns of the rows with such names are called differently meanwhile.
+    """
+    names = {c: f"column {i} {c}" if c.startswith("_") else c for i, c in enumerate(rows.columns)}
+    return step(rows.toDF(*names.values())).toDF(*names)

@@ -186,3 +186,19 @@ def test_stages_keep_columns_and_clean_documents(spark, tables_small):
 def test_contamination_digest_without_items_is_that_of_nothing(spark):
     digest = docs(spark, ["a"]).select(F.sha2(F.array_join(F.array().cast("array<string>"), ","), 256)).first()[0]
     assert digest == hashlib.sha256(b"").hexdigest()
+
+
+def test_items_without_ids_and_short_ones_among_long(spark):
+    texts = [sentence(1, 40), f"so {sentence(2, 12)} it is", "only here", "nothing"]
+    items = spark.createDataFrame([(None, sentence(2, 12)), ("short", "here"), ("long", sentence(1, 15))], "item_id string, text string")
+    found = find_passages(docs(spark, texts), items).select("doc_id", hit_words(F.col("spans")), "items").collect()
+    assert sorted(map(tuple, found)) == [(0, 15, ["long"]), (1, 12, []), (2, 1, ["short"]), (3, 0, [])]
+
+
+def test_stages_keep_columns_with_names_of_their_own(spark, tables_small):
+    """The extra columns bear names that the stages use for themselves."""
+    names = ["_row", "_score", "_toxicity", "_text", "_spans", "_hit_id"]
+    given = docs(spark, [sentence(i, 60) for i in range(5)]).select("*", *(F.lit(c).alias(c) for c in names))
+    for stage in (stages.keep_good_quality, stages.drop_toxic, stages.keep_one_of_near_copies, stages.remove_benchmark_passages):
+        kept = stage(spark, given, tables_small)
+        assert kept.columns == given.columns and all(r[c] == c for r in kept.collect() for c in names)
