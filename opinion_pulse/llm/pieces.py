@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -25,8 +26,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MARK = "▁"
-#: Words kept with their ids in each Python worker; beyond that it starts afresh.
-REMEMBERED = 500_000
+#: Words kept with their ids in each Python worker; beyond that only those met lately stay.
+REMEMBERED = 250_000
 #: Characters of a text that are cut into words at a time.
 STRETCH = 1 << 20
 SPELLED, NOWHERE = -1, -2
@@ -48,7 +49,13 @@ class PieceCoder:
         self.ids = {self.library.id_to_piece(i): i for i in plain}
         if any(MARK in piece.lstrip(MARK) or "\n" in piece for piece in self.ids):
             raise ValueError("the model has pieces that reach over the end of a word or line")
-        self.longest = max(map(len, self.ids))
+        # The pieces as a trie of their characters; the id of one that ends at a node stands under "".
+        self.trie: dict = {}
+        for piece, i in self.ids.items():
+            node = self.trie
+            for character in piece:
+                node = node.setdefault(character, {})
+            node[""] = i
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.spelled = [b""] * n
         for piece, i in self.ids.items():
@@ -57,6 +64,7 @@ class PieceCoder:
             self.spelled[i] = bytes([b])
         self.apart: dict[tuple[int, int], bool] = {}
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def stays_apart(self, left: int, right: int) -> bool:
         """Whether the model splits the two pieces, joined, into just these two."""
@@ -66,46 +74,56 @@ class PieceCoder:
 
     def learn(self, words: Iterable[str]) -> None:
         """Encode new marked words, sharing the forward states of common beginnings."""
-        find, apart, before = self.ids.get, self.apart, ""
+        trie, apart, before = self.trie, self.apart, ""
         # For each beginning of the current word its last piece, and where that starts; SPELLED for
-        # a character without a piece, and NOWHERE if no split of the model's ends there.
-        last, starts = [SPELLED], [0]
+        # a character without a piece, and NOWHERE if no split of the model's ends there. And the
+        # nodes that longer pieces can still come from, with their starts, the earliest first.
+        last, starts, nodes = [SPELLED], [0], [[(0, trie)]]
         for word in sorted(words):
             shared = len(os.path.commonprefix((before, word)))
-            del last[shared + 1 :], starts[shared + 1 :]
+            del last[shared + 1 :], starts[shared + 1 :], nodes[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(end - self.longest if end > self.longest else 0, end):
-                    piece = find(word[start:end])
-                    if piece is None or (left := last[start]) == NOWHERE:
+                found, begins, alive = NOWHERE, end - 1, []
+                character = word[end - 1]
+                for start, node in nodes[end - 1]:
+                    node = node.get(character)
+                    if node is None:
                         continue
-                    if left != SPELLED:
-                        if (fits := apart.get((left, piece))) is None:
+                    alive.append((start, node))
+                    if found == NOWHERE and (piece := node.get("")) is not None:
+                        left = last[start]
+                        if left != SPELLED and (fits := apart.get((left, piece))) is None:
                             fits = apart[left, piece] = self.stays_apart(left, piece)
-                        if not fits:
-                            continue
-                    last.append(piece)
-                    starts.append(start)
-                    break
-                else:
-                    last.append(NOWHERE if word[end - 1] in self.ids else SPELLED)
-                    starts.append(end - 1)
+                        if left == SPELLED or fits:
+                            found, begins = piece, start
+                if found == NOWHERE and character not in self.ids:
+                    found = SPELLED
+                last.append(found)
+                starts.append(begins)
+                if found != NOWHERE:
+                    alive.append((end, trie))
+                nodes.append(alive)
             ids: list[int] = []
             end = len(word)
             while end:
                 piece, start = last[end], starts[end]
                 ids.extend([piece] if piece >= 0 else [self.bytes[b] for b in reversed(word[start:end].encode())])
                 end = start
-            self.known[word] = np.array(ids[::-1], np.int32).tobytes()
+            ids.reverse()
+            self.known[word] = array("i", ids).tobytes()
             before = word
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """The piece ids of each text."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        cut = [[marked_words(part) for part in stretches(text)] for text in texts]
-        self.learn({word for parts in cut for words in parts for word in words}.difference(self.known))
-        for parts in cut:
-            yield np.frombuffer(b"".join(self.known[word] for words in parts for word in words), np.int32)
+            self.older, self.known = self.known, {}
+        cut = [[word for part in stretches(text) for word in marked_words(part)] for text in texts]
+        new = set().union(*cut).difference(self.known)
+        again = new.intersection(self.older)
+        self.known.update(zip(again, map(self.older.__getitem__, again), strict=True))
+        self.learn(new.difference(again))
+        for words in cut:
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, without the space that encoding puts first."""
