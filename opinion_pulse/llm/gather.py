@@ -9,11 +9,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opinion_pulse.session import cut_lineage
+from opinion_pulse.session import new_work_dir
 
 FAN_IN = 64
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows written to the shared folder and read back: a lost executor costs no more than this step."""
+    path = new_work_dir(rows.sparkSession, "steps")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def sum_arrays(rows: DataFrame, column: str, dtype: str) -> np.ndarray | None:
     """The sum of the arrays whose bytes ``column`` holds, all of one size; None without rows.
 
@@ -34,7 +41,7 @@ def sum_arrays(rows: DataFrame, column: str, dtype: str) -> np.ndarray | None:
     n = rows.count()
     while n > FAN_IN:
         n = -(-n // FAN_IN)
-        rows = cut_lineage(rows.repartition(n).mapInArrow(add, f"{column} binary"))
+        rows = stored(rows.repartition(n).mapInArrow(add, f"{column} binary"))
     last = rows.repartition(1).mapInArrow(add, f"{column} binary").collect()
     return np.frombuffer(last[0][0], dtype) if last else None
 
@@ -48,9 +55,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     a, b = edges.columns
     both = edges.select(F.col(a).alias("a"), F.col(b).alias("b"))
-    both = cut_lineage(both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    both = stored(both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("component"))
-    labels = cut_lineage(labels)
+    labels = stored(labels)
     while True:
         near = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("near"))
         now = labels.join(near, F.col("node") == F.col("a")).select(
@@ -60,7 +67,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         now = now.join(over, F.col("component") == F.col("label"), "left").select(
             "node", F.least("component", "further").alias("component"), "before"
         )
-        now = cut_lineage(now)
+        now = stored(now)
         labels = now.select("node", "component")
         if now.where("component <> before").isEmpty():
             return labels

@@ -32,9 +32,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opinion_pulse.llm.gather import connected_components, sum_arrays
+from opinion_pulse.llm.gather import connected_components, stored, sum_arrays
 from opinion_pulse.llm.words import blocks, shingle_sets, texts_of
-from opinion_pulse.session import cut_lineage
 
 #: Counters for the coarse order; each holds all n-grams of one hash remainder.
 COUNTERS = 1 << 18
@@ -136,7 +135,7 @@ def _verified(pairs: DataFrame, suspects: DataFrame, sets: DataFrame, percent: i
     for side in ("a", "b"):
         pairs = pairs.join(suspects.select(F.col("id").alias(side), F.struct("n", "grams").alias(f"of_{side}")), side)
     needed = matches_needed(F.least("of_a.n", "of_b.n"), percent)
-    pairs = cut_lineage(pairs.where(F.size(F.array_intersect("of_a.grams", "of_b.grams")) >= needed).select("a", "b"))
+    pairs = stored(pairs.where(F.size(F.array_intersect("of_a.grams", "of_b.grams")) >= needed).select("a", "b"))
     found = pairs
     for side in ("a", "b"):
         found = found.join(sets.select(F.col("id").alias(side), F.col("grams").alias(f"set_{side}")), side)
@@ -175,7 +174,7 @@ def _alike_changes(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
 
     pairs = members.where("id <> home").join(sets.select("id", F.col("grams").alias("own")), "id")
     pairs = pairs.join(sets.select(F.col("id").alias("home"), F.col("grams").alias("center")), "home").select("id", "home", "part", "own", "center")
-    found = cut_lineage(pairs.mapInArrow(differ, f"id {kind}, home {kind}, part {kind}, near boolean, early int, late int, changes array<long>"))
+    found = stored(pairs.mapInArrow(differ, f"id {kind}, home {kind}, part {kind}, near boolean, early int, late int, changes array<long>"))
     left = found.select("home", F.col("id").alias("id_a"), F.col("part").alias("part_a"), "near", F.explode(F.slice("changes", 1, F.col("early"))).alias("change"))
     right = found.where("NOT near").select("home", F.col("id").alias("id_b"), F.col("part").alias("part_b"), "early", F.posexplode(F.slice("changes", 1, F.col("late"))).alias("at", "change"))
     met = left.join(right, ["home", "change"]).where("part_a <> part_b AND (near OR at < early AND id_a < id_b)")
@@ -191,11 +190,11 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
     without words, or null, is linked with nothing. Repeated rows stay repeated.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    profile = cut_lineage(_profile(texts, words))
+    profile = stored(_profile(texts, words))
     counters = sum_arrays(profile.where("counters IS NOT NULL"), "counters", "int64")
     profile = profile.where("counters IS NULL").drop("counters")
     classes = profile.where("n > 0 AND id IS NOT NULL").groupBy("one", "two").agg(F.min("id").alias("first"))
-    classes = cut_lineage(classes)
+    classes = stored(classes)
     level = np.zeros(COUNTERS, np.int8)
     if counters is not None:
         usual = counters.mean() + 4 * np.sqrt(counters.mean()) + 4
@@ -203,18 +202,18 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
 
     firsts = classes.select(F.col("first").alias("id"))
     grams = _prefixes(texts, words, percent, level).join(firsts, "id", "left_semi").select("id", "n", F.explode("grams").alias("gram"))
-    grams = cut_lineage(grams)
+    grams = stored(grams)
     common = grams.groupBy("gram").agg(F.count("*").alias("texts")).where("texts > 1")
     shared = grams.join(common, "gram").groupBy("id").agg(F.first("n").alias("n"), F.array_sort(F.collect_set(F.struct("texts", "gram"))).alias("found"))
     # A linked text may be smaller, and so ask for fewer matches.
     smallest = F.ceil(F.col("n") * percent / 100)
-    suspects = cut_lineage(
+    suspects = stored(
         shared.withColumn("needed", matches_needed(smallest, percent).cast("int"))
         .where(F.size("found") >= F.col("needed"))
         .withColumn("central", F.aggregate("found.texts", F.lit(0).cast("long"), lambda total, x: total + x) / F.col("n"))
         .select("id", "n", "central", F.col("found.gram").alias("grams"), F.expr("slice(found.gram, 1, size(found) - needed + 1)").alias("rare"))
     )
-    sets = cut_lineage(_whole_sets(texts.join(suspects.select("id"), "id", "left_semi"), words))
+    sets = stored(_whole_sets(texts.join(suspects.select("id"), "id", "left_semi"), words))
     keys = suspects.select("id", "n", "central", F.explode("rare").alias("gram"))
 
     def fits(one: str, other: str) -> Column:
@@ -222,10 +221,10 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
         return 100 * small >= percent * large
 
     pivots = keys.groupBy("gram").agg(F.min(F.struct("id", "n")).alias("first"), F.max(F.struct("central", "id", "n")).alias("middle"))
-    pivots = cut_lineage(pivots)
+    pivots = stored(pivots)
     around = pivots.select("gram", F.explode(F.array_distinct(F.array("first", F.struct("middle.id", "middle.n")))).alias("pivot"))
     stars = keys.join(around, "gram").where((F.col("id") != F.col("pivot.id")) & fits("n", "pivot.n"))
-    links = cut_lineage(_verified(stars.select(F.col("pivot.id").alias("a"), F.col("id").alias("b")).distinct(), suspects, sets, percent))
+    links = stored(_verified(stars.select(F.col("pivot.id").alias("a"), F.col("id").alias("b")).distinct(), suspects, sets, percent))
     groups = connected_components(links)
 
     # The most central text that each text meets, as its own pivot or another's.
@@ -233,7 +232,7 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
     placed = homes.join(groups, F.col("id") == F.col("node"), "left").select("id", "home", F.coalesce("component", "id").alias("part"))
     keys = keys.select("gram", "id", "n").join(placed, "id")
     open_grams = keys.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("gram")
-    keys = cut_lineage(keys.join(open_grams, "gram"))
+    keys = stored(keys.join(open_grams, "gram"))
 
     other_homes = keys.select("gram", F.col("home").alias("other")).distinct()
     left = keys.join(other_homes, "gram").where("home < other").select("gram", "other", *(F.col(c).alias(f"{c}_a") for c in ("id", "n", "part")))
@@ -241,7 +240,7 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
     across = left.join(right, ["gram", "other"]).where((F.col("part_a") != F.col("part_b")) & fits("n_a", "n_b"))
     across = across.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
     within = _alike_changes(keys.select("id", "home", "part").distinct(), sets, percent)
-    more = cut_lineage(_verified(across.unionByName(within).distinct(), suspects, sets, percent))
+    more = stored(_verified(across.unionByName(within).distinct(), suspects, sets, percent))
     groups = connected_components(links.unionByName(more)) if not more.isEmpty() else groups
 
     classes = classes.join(groups, F.col("first") == F.col("node"), "left").select("one", "two", F.coalesce("component", "first").alias("component"))
