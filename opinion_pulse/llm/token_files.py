@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -20,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from opinion_pulse.llm.gather import stored
+
 END_ID = 0
 #: Parts with their ids that each Python worker keeps; beyond that it starts afresh.
 REMEMBERED = 1_000_000
@@ -56,7 +59,7 @@ class TokenCoder:
         parts = [[text] if any(token in text for token in self.special) else PARTS.findall(text) for text in texts]
         new = list(set().union(*parts).difference(self.known))
         for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[part] = np.array(found.ids, "<i4").tobytes()
+            self.known[part] = array("i", found.ids).tobytes()
         return [b"".join(map(self.known.__getitem__, own)) for own in parts]
 
 
@@ -114,14 +117,14 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     """For each document in the files its ``start``, the number of ids before it, ``n_tokens`` and ``ids_crc32``.
 
     Each file's documents are counted on their own; a small table with a row for
-    each file says how many ids come before it.
+    each file says how many ids come before it. The files are decoded once.
     """
     rows = spark.read.schema("doc_id long, ids array<int>").orc(path)
     rows = rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_crc32("ids").alias("ids_crc32"), F.col("_metadata.file_name").alias("file"))
-    files = spark.read.schema("doc_id long, ids array<int>").orc(path).groupBy(F.col("_metadata.file_name").alias("file"))
-    files = files.agg(F.sum(F.size("ids")).alias("n"), F.min("doc_id").alias("first"))
+    rows = stored(rows)
+    files = rows.groupBy("file").agg(F.sum("n_tokens").alias("n"), F.min("doc_id").alias("first"))
     before = Window.orderBy(F.asc_nulls_first("first")).rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     within = Window.partitionBy("file").orderBy(F.asc_nulls_first("doc_id")).rowsBetween(Window.unboundedPreceding, -1)
     counted = rows.withColumn("start", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)))
-    return counted.join(F.broadcast(files), "file").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
+    return counted.join(files.select("file", "before"), "file").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")

@@ -19,7 +19,7 @@ from opinion_pulse.llm.pieces import decode_pieces, encode_pieces, read_model
 from opinion_pulse.llm.token_files import read_tokenizer, token_index, write_token_files
 from opinion_pulse.llm.tool_calls import link_tool_calls
 
-ODD_TEXTS = ["", None, " ", "  a  b\n\n c ", "don't STOP!! 12345", "日本語 テキスト😀", "tab\tb\r\nq", "x" * 5000, "ab " * 20_000, "a b 　 c​", "\x1ca \x00 b", "<s> </s>"]
+ODD_TEXTS = ["", None, " ", "  a  b\n\n c ", "don't STOP!! 12345", "日本語 テキスト😀", "tab\tb\r\nq", "x" * 5000, "ab " * 20_000, "a b 　 c​", "\x1ca \x00 b", "<s> </s>", "ends <|endoftext|> here"]
 
 
 def rows(spark, texts):
@@ -159,3 +159,16 @@ def test_tool_calls_that_are_numbered_afresh_in_each_turn(spark):
         (1, 6, "", 0, "", "no result", "no id"), (1, 6, "call_0", 0, "", "no result", "repeated id"),
         (2, 0, "p", 0, "1"), (2, 0, "p", 0, "2"), (2, 3, "q", 0, "none", "no call"),
     ]
+
+
+def test_tool_arguments_with_any_names_and_broken_ones(spark):
+    """Made-up calls: a parameter named with quotes, arguments that are no JSON, and a key given twice."""
+    calls = [(1, 0, "a", "f", '{"a\\"b[0]": 1}'), (1, 0, "b", "f", "{x"), (1, 0, "c", "f", '{"k":1,"k":2}')]
+    linked = link_tool_calls(
+        spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string"),
+        spark.createDataFrame([(1, 1, i, "ok") for i in "abc"], "conv_id long, turn long, call_id string, content string"),
+        spark.createDataFrame([("f", 'a"b[0]', "string", True)], "name string, parameter string, kind string, required boolean"),
+    )
+    got = {r.call_id: (r.problems, json.loads(r.record)["arguments"]) for r in linked.collect()}
+    assert got["a"] == (['wrong kind: a"b[0]'], {'a"b[0]': 1})
+    assert got["b"] == (["not an object"], "{x") and got["c"] == (["not an object"], '{"k":1,"k":2}')
