@@ -142,16 +142,23 @@ def _verified(pairs: DataFrame, suspects: DataFrame, sets: DataFrame, percent: i
     return found.where(_linked(percent)("set_a", "set_b")).select("a", "b")
 
 
+def _fits(one: str, other: str, percent: int) -> Column:
+    """Whether sets of these sizes can be similar enough at all."""
+    small, large = F.least(one, other), F.greatest(one, other)
+    return 100 * small >= percent * large
+
+
 def _alike_changes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a`` and ``b`` of one home, but different parts, that may be linked.
 
-    members: ``id``, ``home`` (a text that each member was compared with) and
-    ``part``. Take each set's difference from the home's set, both ways. Two
+    members: ``id``, ``n``, ``home`` (a text that each member was compared with)
+    and ``part``. Take each set's difference from the home's set, both ways. Two
     linked sets, of which one is not linked with the home, must share more than
     ``(q * d - r * (n - h)) / 2q`` of the ``d`` differences of either, with set
     sizes ``n`` and ``h`` and bounds ``q = 100 + percent``, ``r = 100 - percent``.
-    So they meet in the first of their differences, where n-grams that the home
-    lacks come first. Changes made independently hardly ever meet there.
+    So they meet in the first of their differences, whatever the order. Those
+    that the fewest members of the home share come first: a difference of many
+    copies, such as a passage that only the home lacks, then hardly forms pairs.
     """
     kind = members.schema["id"].dataType.simpleString()
     q, r = 100 + percent, 100 - percent
@@ -161,24 +168,40 @@ def _alike_changes(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
             near, early, late, changes = [], [], [], []
             for own, home in zip(batch["own"], batch["center"], strict=True):
                 own, home = np.frombuffer(own.as_py(), np.uint64), np.frombuffer(home.as_py(), np.uint64)
-                change = np.concatenate([np.setdiff1d(own, home, True), np.setdiff1d(home, own, True)])
+                change = np.setxor1d(own, home, True)
                 excess = q * len(change) - r * len(own)
                 near.append(excess <= r * len(home))
                 early.append(len(change) - (excess + r * len(home)) // (2 * q))
                 late.append(0 if near[-1] else len(change) - (excess - r * len(home)) // (2 * q))
-                changes.append(change[: max(early[-1], late[-1])].view(np.int64))
+                changes.append(change.view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["home"], batch["part"], pa.array(near, pa.bool_()), pa.array(early, pa.int32()), pa.array(late, pa.int32()), pa.array(changes, pa.list_(pa.int64()))],
-                ["id", "home", "part", "near", "early", "late", "changes"],
+                [*(batch[c] for c in ("id", "n", "home", "part")), pa.array(near, pa.bool_()), pa.array(early, pa.int32()), pa.array(late, pa.int32()), pa.array(changes, pa.list_(pa.int64()))],
+                ["id", "n", "home", "part", "near", "early", "late", "changes"],
             )
 
-    pairs = members.where("id <> home").join(sets.select("id", F.col("grams").alias("own")), "id")
-    pairs = pairs.join(sets.select(F.col("id").alias("home"), F.col("grams").alias("center")), "home").select("id", "home", "part", "own", "center")
-    found = stored(pairs.mapInArrow(differ, f"id {kind}, home {kind}, part {kind}, near boolean, early int, late int, changes array<long>"))
-    left = found.select("home", F.col("id").alias("id_a"), F.col("part").alias("part_a"), "near", F.explode(F.slice("changes", 1, F.col("early"))).alias("change"))
-    right = found.where("NOT near").select("home", F.col("id").alias("id_b"), F.col("part").alias("part_b"), "early", F.posexplode(F.slice("changes", 1, F.col("late"))).alias("at", "change"))
-    met = left.join(right, ["home", "change"]).where("part_a <> part_b AND (near OR at < early AND id_a < id_b)")
-    return met.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
+    members = members.where("id <> home")
+    split = members.groupBy("home").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("home")
+    pairs = members.join(split, "home").join(sets.select("id", F.col("grams").alias("own")), "id")
+    pairs = pairs.join(sets.select(F.col("id").alias("home"), F.col("grams").alias("center")), "home").select("id", "n", "home", "part", "own", "center")
+    found = stored(pairs.mapInArrow(differ, f"id {kind}, n long, home {kind}, part {kind}, near boolean, early int, late int, changes array<long>"))
+
+    changes = found.select("home", "id", F.explode("changes").alias("change"))
+    met = changes.groupBy("home", "change").agg(F.count("*").alias("texts")).where("texts > 1")
+    ordered = changes.join(met, ["home", "change"]).groupBy("id").agg(F.array_sort(F.collect_list(F.struct("texts", "change"))).alias("met"))
+    # Differences of one member alone come before all others and meet nothing.
+    alone = F.size("changes") - F.size("met")
+    found = found.join(ordered, "id").select(
+        "id", "n", "home", "part", "near", (F.col("early") - alone).alias("early"), (F.col("late") - alone).alias("late"), F.col("met.change").alias("changes")
+    )
+    found = stored(found.where("early > 0 OR late > 0"))
+
+    def first(rows: DataFrame, size: str, side: str, *more: str) -> DataFrame:
+        own = [F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "part")]
+        return rows.where(f"{size} > 0").select("home", *own, *more, F.posexplode(F.slice("changes", 1, F.col(size))).alias(f"at_{side}", "change"))
+
+    both = first(found, "early", "a", "near").join(first(found.where("NOT near"), "late", "b", "early"), ["home", "change"])
+    both = both.where((F.col("part_a") != F.col("part_b")) & F.expr("near OR at_b < early AND id_a < id_b") & _fits("n_a", "n_b", percent))
+    return both.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
 
 
 def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -216,14 +239,10 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
     sets = stored(_whole_sets(texts.join(suspects.select("id"), "id", "left_semi"), words))
     keys = suspects.select("id", "n", "central", F.explode("rare").alias("gram"))
 
-    def fits(one: str, other: str) -> Column:
-        small, large = F.least(one, other), F.greatest(one, other)
-        return 100 * small >= percent * large
-
     pivots = keys.groupBy("gram").agg(F.min(F.struct("id", "n")).alias("first"), F.max(F.struct("central", "id", "n")).alias("middle"))
     pivots = stored(pivots)
     around = pivots.select("gram", F.explode(F.array_distinct(F.array("first", F.struct("middle.id", "middle.n")))).alias("pivot"))
-    stars = keys.join(around, "gram").where((F.col("id") != F.col("pivot.id")) & fits("n", "pivot.n"))
+    stars = keys.join(around, "gram").where((F.col("id") != F.col("pivot.id")) & _fits("n", "pivot.n", percent))
     links = stored(_verified(stars.select(F.col("pivot.id").alias("a"), F.col("id").alias("b")).distinct(), suspects, sets, percent))
     groups = connected_components(links)
 
@@ -237,9 +256,9 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
     other_homes = keys.select("gram", F.col("home").alias("other")).distinct()
     left = keys.join(other_homes, "gram").where("home < other").select("gram", "other", *(F.col(c).alias(f"{c}_a") for c in ("id", "n", "part")))
     right = keys.select("gram", F.col("home").alias("other"), *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "part")))
-    across = left.join(right, ["gram", "other"]).where((F.col("part_a") != F.col("part_b")) & fits("n_a", "n_b"))
+    across = left.join(right, ["gram", "other"]).where((F.col("part_a") != F.col("part_b")) & _fits("n_a", "n_b", percent))
     across = across.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
-    within = _alike_changes(keys.select("id", "home", "part").distinct(), sets, percent)
+    within = _alike_changes(keys.select("id", "n", "home", "part").distinct(), sets, percent)
     more = stored(_verified(across.unionByName(within).distinct(), suspects, sets, percent))
     groups = connected_components(links.unionByName(more)) if not more.isEmpty() else groups
 
