@@ -111,7 +111,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_D
     scores the share of good labels, or 0.5 without labels.
     """
     rows = with_statistics(labelled(documents, labels, "quality", limit), "found").select("label", "found.*")
-    rows = cut_lineage(rows.coalesce(8))
+    rows = cut_lineage(rows.repartition(8))
     n, good = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if good in (0, n):
         return RuleEnsemble((), 0.0 if not n else 5.0 if good else -5.0)
