@@ -39,6 +39,8 @@ from opinion_pulse.sources import read_table, stream_table, write_table
 
 
 STREAMS = ("window-stream", "post-sentiment", "live-sentiment", "post-archive", "ingest")
+#: Jobs that read a folder which another job writes.
+FOLLOWERS = ("compact-archive", "refresh-view", "sentiment-alerts")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -55,13 +57,15 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("backfill")
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True)
-    for name in ("compact-archive", "refresh-view"):
+    for name in FOLLOWERS:
         p = sub.add_parser(name)
-        p.add_argument("--archive", required=True)
+        p.add_argument("--windows" if name == "sentiment-alerts" else "--archive", dest="archive", required=True)
         p.add_argument("--out", required=True)
         p.add_argument("--checkpoint", required=True)
         if name == "refresh-view":
             p.add_argument("--store", required=True)
+        if name == "sentiment-alerts":
+            p.add_argument("--trigger", default=WINDOW_TRIGGER)
     p = sub.add_parser("daily-view")
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True)
@@ -76,7 +80,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = prepare(SparkSession.builder.appName(f"opinion_pulse {args.job}").getOrCreate())
-    tune_for_input(spark, args.archive if args.job in ("compact-archive", "refresh-view") else args.tables, streaming=args.job in STREAMS)
+    tune_for_input(spark, args.archive if args.job in FOLLOWERS else args.tables, streaming=args.job in STREAMS)
     if args.job == "window-stream":
         from opinion_pulse.streaming.windows import start_window_job
 
@@ -115,6 +119,10 @@ def main(argv: list[str] | None = None) -> None:
         from opinion_pulse.streaming.compaction import start_compaction
 
         start_compaction(spark, args.archive, args.out, args.checkpoint).awaitTermination()
+    elif args.job == "sentiment-alerts":
+        from opinion_pulse.streaming.alerts import start_alerts
+
+        start_alerts(spark, args.archive, args.out, args.checkpoint, args.trigger).awaitTermination()
     elif args.job == "refresh-view":
         from opinion_pulse.streaming.view_refresh import refresh_view
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opinion_pulse.config import DAILY_KEYWORDS, SENTIMENT_CLASSES
@@ -10,15 +10,20 @@ from opinion_pulse.functions.text import clean_text, keyword_hits
 from opinion_pulse.operators import posts as P
 from opinion_pulse.operators import records
 from opinion_pulse.operators.influence import page_rank
+from opinion_pulse.operators.sentiment_model import Scorer
 from opinion_pulse.plans.headlines import headline_sightings
+from opinion_pulse.plans.live import run_live_sentiment, trained_scorer
 from opinion_pulse.plans.streams import archive_clean_posts, resume_window_stream
 from opinion_pulse.session import cut_lineage, prepare, spread
 from opinion_pulse.sources import read_table
 
 #: A run of letters, combining marks and digits, with the mark of a hashtag before it.
 TERM = r"(#?[\p{L}\p{M}\p{Nd}]+)"
+WORD = r"([\p{L}\p{M}\p{Nd}]+)"
 WHITE_SPACE = r"[\p{IsWhite_Space}\u200B]+"
 HOUR = 3600
+#: Words that a headline must have to count as repeated; also those it is looked up by.
+LEAST_WORDS = 4
 SCORES = tuple(f"p_{c}" for c in SENTIMENT_CLASSES)
 
 
@@ -125,3 +130,61 @@ def daily_view_window_consistency(spark: SparkSession, tables_dir: str) -> DataF
     both = posts.join(windows, "day", "left").withColumn("window_posts", F.coalesce("window_posts", F.lit(0)))
     lost = F.col("archived_posts") - F.col("window_posts") - F.col("open_posts")
     return both.select("day", "archived_posts", "window_posts", "open_posts", lost.alias("lost_posts"), (lost == 0).alias("consistent"))
+
+
+def compare_press_and_posts(spark: SparkSession, tables_dir: str, score: Scorer | None = None) -> DataFrame:
+    """Per day and keyword, the mean scores of headlines beside those of topic posts, all given by one model."""
+    prepare(spark)
+    score = score or trained_scorer(spark, tables_dir)
+    titles = headline_sightings(spark, tables_dir).select("day", F.col("title").alias("text"))
+    press = score(spread(titles)).select("day", "text", *SCORES, F.lit(True).alias("press"))
+    posts = run_live_sentiment(spark, tables_dir, score).select("day", "text", *SCORES, F.lit(False).alias("press"))
+    both = press.unionByName(posts).select("day", F.explode(keyword_hits(F.col("text"), DAILY_KEYWORDS)).alias("keyword"), "press", *SCORES)
+    is_press = F.col("press")
+    return both.groupBy("day", "keyword").agg(
+        F.count_if(is_press).alias("headlines"),
+        F.count_if(~is_press).alias("posts"),
+        *(F.avg(F.when(is_press, F.col(c))).alias(c.replace("p_", "press_")) for c in SCORES),
+        *(F.avg(F.when(~is_press, F.col(c))).alias(c.replace("p_", "post_")) for c in SCORES),
+    )
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 1)
+
+
+def _word_groups(words: Column) -> Column:
+    """A hash of every four words in a row, each once."""
+    places = F.sequence(F.lit(0), F.size(words) - LEAST_WORDS)
+    groups = F.transform(places, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(LEAST_WORDS))))
+    return F.when(F.size(words) >= LEAST_WORDS, F.array_distinct(groups))
+
+
+def trace_headline_echo(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headlines that posts repeat word for word, with how many posts and accounts did so and since when.
+
+    Each wording is looked up by those four of its words in a row that fewest other
+    wordings have, so that common openings do not bring every post together with
+    every headline. The whole wording is then looked for in the posts found.
+    """
+    sightings = headline_sightings(spark, tables_dir).select("outlet", "first_seen", _words(F.col("title")).alias("words"))
+    wordings = sightings.where(F.size("words") >= LEAST_WORDS).groupBy("words").agg(
+        F.count_distinct("outlet").alias("outlets"), F.min("first_seen").alias("first_seen")
+    )
+    wordings = cut_lineage(wordings.select(F.array_join("words", " ").alias("wording"), "outlets", "first_seen", _word_groups(F.col("words")).alias("groups")))
+    groups = wordings.select("wording", "first_seen", F.explode("groups").alias("group"))
+    shared = groups.groupBy("group").agg(F.count("*").alias("n"))
+    keys = groups.join(shared, "group").groupBy("wording", "first_seen").agg(F.min(F.struct("n", "group")).alias("best"))
+    keys = keys.select("wording", "first_seen", F.col("best.group").alias("group"))
+
+    feed = read_table(spark, tables_dir, "post_feed").select("post_id", "author_id", "text", "created_at", "received_at")
+    posts = P.latest_delivery(feed).where("text IS NOT NULL")
+    posts = posts.select("post_id", "author_id", P.event_time().alias("at"), _words(clean_text(F.col("text"))).alias("words"))
+    posts = cut_lineage(posts.where(F.size("words") >= LEAST_WORDS))
+    met = posts.select("post_id", "at", F.explode(_word_groups(F.col("words"))).alias("group")).join(keys, "group")
+    met = met.where(F.col("at") >= F.col("first_seen")).select("post_id", "wording")
+    said = posts.select("post_id", "author_id", "at", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("said"))
+    repeats = met.join(said, "post_id").where(F.col("said").contains(F.concat(F.lit(" "), F.col("wording"), F.lit(" "))))
+    by_account = repeats.groupBy("wording", "author_id").agg(F.count("*").alias("posts"), F.min("at").alias("first_post"))
+    echo = by_account.groupBy("wording").agg(F.sum("posts").alias("posts"), F.count("*").alias("accounts"), F.min("first_post").alias("first_post"))
+    return echo.join(wordings, "wording").select("wording", "outlets", "first_seen", "posts", "accounts", "first_post")

@@ -22,6 +22,7 @@ from opinion_pulse.schemas import FEED_LINES
 from opinion_pulse.session import new_work_dir, prepare
 from opinion_pulse.sources import overwrite_partitions, read_table, stream_table
 from opinion_pulse.streaming import archive, headlines, posts, windows
+from opinion_pulse.streaming.alerts import read_alerts, start_alerts
 from opinion_pulse.streaming.runner import run_available
 
 # Arrival-time cut-offs of the three-run restart check of the window job.
@@ -47,6 +48,16 @@ def live_window_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.read_windows(spark, f"{work}/windows")
 
 
+def alert_sentiment_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows of the line stream with far more posts of a label than in the 24 hours before."""
+    prepare(spark)
+    work = new_work_dir(spark, "sentiment_alerts")
+    lines = stream_table(spark, tables_dir, "feed_lines")
+    windows.start_window_job(lines, f"{work}/windows", f"{work}/windows_checkpoint", trigger=None).awaitTermination()
+    start_alerts(spark, f"{work}/windows", f"{work}/alerts", f"{work}/alerts_checkpoint", None).awaitTermination()
+    return read_alerts(spark, f"{work}/alerts")
+
+
 def resume_window_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The window job run three times on one checkpoint over arrival-time chunks of the lines."""
     prepare(spark)

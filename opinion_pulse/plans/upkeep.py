@@ -17,6 +17,7 @@ from opinion_pulse.sources import read_table, stream_table, write_table
 from opinion_pulse.streaming.archive import start_post_archive
 from opinion_pulse.streaming.compaction import compacted_files, files_by_day, start_compaction
 from opinion_pulse.streaming.headline_store import create_store, start_store_ingest
+from opinion_pulse.streaming.recovery import read_recovered, start_recovery
 from opinion_pulse.streaming.view_refresh import refresh_view
 
 #: What the daily view's last run had seen: lines that arrived, and pages fetched, before this time.
@@ -56,6 +57,15 @@ def refresh_daily_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changed
 
 
+def recover_quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine the lines that cleaning drops, and bring back the posts that can still be read from them."""
+    prepare(spark)
+    work = new_work_dir(spark, "recovered_lines")
+    write_table(records.quarantine_lines(spread(read_table(spark, tables_dir, "feed_lines"))), f"{work}/quarantine")
+    start_recovery(spark, f"{work}/quarantine", f"{work}/recovered", f"{work}/left", f"{work}/checkpoint").awaitTermination()
+    return read_recovered(spark, f"{work}/recovered").drop("day")
+
+
 def consolidate_post_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One archive of stored posts and lines of both layouts, each post once, partitioned by day."""
     prepare(spark)

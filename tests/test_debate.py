@@ -11,7 +11,7 @@ import regex
 
 from opinion_pulse.config import DAILY_KEYWORDS
 from opinion_pulse.operators.influence import page_rank
-from opinion_pulse.plans import daily, debate, feed, headlines, lines, streams
+from opinion_pulse.plans import daily, debate, feed, headlines, lines, live, streams
 from opinion_pulse.session import prepare
 from opinion_pulse.sources import read_table
 
@@ -117,6 +117,59 @@ def test_response_to_headlines(spark, tables_small):
         assert r.avg_neutral == (pytest.approx(np.mean([p.p_neutral for p in own])) if own else None)
 
 
+@pytest.mark.parametrize("tables", ["tables_small", "tables_odd"])
+def test_repeated_headlines(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+
+    def words(text):
+        return " ".join(regex.findall(r"[\p{L}\p{M}\p{Nd}]+", text.lower()))
+
+    wordings = defaultdict(list)
+    for r in headlines.headline_sightings(spark, folder).collect():
+        if words(r.title).count(" ") >= 3:
+            wordings[words(r.title)].append(r)
+    posts = [(r, r.created_at or r.received_at, f" {words(said(r.text))} ") for r in latest(spark, folder).values() if r.text is not None]
+    expected = set()
+    for wording, seen in wordings.items():
+        first = min(r.first_seen for r in seen)
+        own = [(r.author_id, at) for r, at, text in posts if f" {wording} " in text and at >= first]
+        if own:
+            expected.add((wording, len({r.outlet for r in seen}), first, len(own), len({a for a, _ in own}), min(at for _, at in own)))
+    assert {tuple(r) for r in debate.trace_headline_echo(spark, folder).collect()} == expected
+
+
+def test_repeated_headline_in_made_up_posts(spark, scratch, monkeypatch):
+    """Headlines and posts made up for the test: one opening for all headlines, one of which is part of another."""
+    at = dt.datetime(2022, 12, 5)
+    titles = ["Die Partei gewinnt heute viel", "Die Partei gewinnt heute viel Zuspruch!", "die partei gewinnt heute nicht", "Nur drei Worte"]
+    seen = prepare(spark).createDataFrame([(f"o{i}", t, at) for i, t in enumerate(titles)], "outlet string, title string, first_seen timestamp")
+    texts = ["RT: DIE Partei - gewinnt heute viel zuspruch", "Die Partei gewinnt heute vieles", "Die Partei gewinnt heute http://x viel", None, "", "nur drei worte"]
+    rows = [(i, i % 2, "de", t, at - dt.timedelta(days=i == 2), at, None) for i, t in enumerate(texts)]
+    schema = "post_id long, author_id long, lang string, text string, created_at timestamp, received_at timestamp, referenced array<struct<kind string, ref_id long>>"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/post_feed.parquet")
+    monkeypatch.setattr(debate, "headline_sightings", lambda *_: seen)
+    got = {(r.wording, r.posts, r.accounts) for r in debate.trace_headline_echo(spark, scratch).collect()}
+    assert got == {("die partei gewinnt heute viel", 1, 1), ("die partei gewinnt heute viel zuspruch", 1, 1)}
+
+
+def test_press_beside_posts(spark, tables_small):
+    score = live.trained_scorer(prepare(spark), tables_small)
+    sums = defaultdict(lambda: ([], []))
+    titles = headlines.headline_sightings(spark, tables_small).withColumnRenamed("title", "text")
+    for kind, rows in enumerate((score(titles).collect(), live.run_live_sentiment(spark, tables_small, score).collect())):
+        for r in rows:
+            for keyword in DAILY_KEYWORDS:
+                if keyword in r.text:
+                    sums[r.day, keyword][kind].append(r.p_negative)
+    got = {(r.day, r.keyword): r for r in debate.compare_press_and_posts(spark, tables_small, score).collect()}
+    assert got.keys() == sums.keys()
+    for key, (press, posts) in sums.items():
+        r = got[key]
+        assert (r.headlines, r.posts) == (len(press), len(posts))
+        assert r.press_negative == (pytest.approx(np.mean(press)) if press else None)
+        assert r.post_negative == (pytest.approx(np.mean(posts)) if posts else None)
+
+
 def test_windows_against_the_archive(spark, tables_small):
     rows = debate.daily_view_window_consistency(spark, tables_small).collect()
     assert sum(r.archived_posts for r in rows) == lines.clean_wire_lines(spark, tables_small).count()
