@@ -82,7 +82,7 @@ def delimited_headlines(
 
 def _by_layout(pages: DataFrame) -> DataFrame:
     """Headlines of parseable snapshots with their layout, from one scan and one parse of each page."""
-    parsed = good_pages(pages).select("snapshot_id", "outlet", "fetched_at", "layout", page_parts_udf("html", "layout").alias("of"))
+    parsed = good_pages(pages).select("snapshot_id", "outlet", "fetched_at", "layout", page_parts_udf(F.struct("html", "layout")).alias("of"))
     rest = F.expr(f"substring(of.text, instr(of.text, '{DELIMITED_ANCHOR}'))")
     pieces = F.transform(
         F.split(rest, re.escape(DELIMITED_SEPARATOR), -1),

@@ -218,6 +218,17 @@ def test_list_container_rule_on_generic_pages(spark, tables_small):
     assert got == want
 
 
+def test_pages_are_handed_on_a_few_at_a_time():
+    import pyarrow as pa
+    from opinion_pulse.functions.html import PAGES_AT_ONCE, page_text, parse_pages
+    pages = [f"<p>Seite {i}</p>" if i % 9 else None for i in range(1000)]
+    read = []
+    parts = parse_pages(iter([pa.array(pages)]), lambda page: read.append(page) or page_text(page), pa.string())
+    first = next(parts)
+    assert len(first) == len(read) == PAGES_AT_ONCE < len(pages)
+    assert pa.concat_arrays([first, *parts]).to_pylist() == [page_text(page) for page in pages]
+
+
 def _broken_loader():
     raise RuntimeError("model files missing")
 
