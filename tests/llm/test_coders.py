@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from opinion_pulse.llm.chains import forward_backward
-from opinion_pulse.llm.mixing import score_texts
+from opinion_pulse.llm.mixing import BITS, CONTEXTS, learn_mixer, score_texts
 from opinion_pulse.llm.neighbours import balanced_parts, nearest
 from opinion_pulse.llm.page_text import _number, blocks_of, features_of, fit_page_reader, main_text
 from opinion_pulse.llm.pieces import decode_pieces, encode_pieces, read_model
@@ -114,6 +114,17 @@ def test_language_model_counts_and_base(spark, training):
         assert math.isclose(r.base_score, base, abs_tol=1e-9) and -math.inf < r.score < 0
 
 
+def test_language_model_learns_from_every_word(spark):
+    words = spark.range(70_000).select(F.col("id").alias("hash"), F.hex("id").alias("word"))
+    counts = np.ones((CONTEXTS, 1 << BITS, 2), np.float32)
+    bits = 8 * words.agg(F.sum(F.length("word") + 1)).first()[0]
+    one, learned = learn_mixer(words, counts, 1)
+    assert learned == bits
+    several, learned = learn_mixer(words, counts, 3)
+    assert learned == bits and np.allclose(one.weights, several.weights, atol=0.1)
+    assert learn_mixer(words.limit(0), counts, 1)[1] == 0
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     calls = [
         (1, 0, "b", "sum", '{"y": "$call:a", "x": 1}'), (1, 0, "a", "sum", '{"x":2,"z":{"q":1,"p":[true]}}'), (1, 2, "c", "sum", '{"x":"two"}'),
