@@ -2,10 +2,12 @@
 
 import json
 import math
+import random
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -16,7 +18,7 @@ from opinion_pulse.llm.mixing import BITS, CONTEXTS, learn_mixer, score_texts
 from opinion_pulse.llm.neighbours import balanced_parts, nearest
 from opinion_pulse.llm.page_text import _number, blocks_of, features_of, fit_page_reader, main_text
 from opinion_pulse.llm.pieces import decode_pieces, encode_pieces, read_model
-from opinion_pulse.llm.token_files import read_tokenizer, token_index, write_token_files
+from opinion_pulse.llm.token_files import SEPARATOR, TokenCoder, read_tokenizer, token_index, write_token_files
 from opinion_pulse.llm.tool_calls import link_tool_calls
 
 ODD_TEXTS = ["", None, " ", "  a  b\n\n c ", "don't STOP!! 12345", "日本語 テキスト😀", "tab\tb\r\nq", "x" * 5000, "ab " * 20_000, "a b 　 c​", "\x1ca \x00 b", "<s> </s>", "ends <|endoftext|> here"]
@@ -43,6 +45,22 @@ def test_token_files_hold_all_ids_in_order(spark, scratch):
         start += len(ids)
 
 
+def test_words_are_cut_only_where_tokens_end():
+    """Random texts made up of what borders could go wrong at, against the tokenizer on whole texts."""
+    bits = ["a", "é", "日", "x1", " ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u3000", "\x85", "\u201c", ",", "--", "'s", "don't", "😀", "<|endoftext|>", SEPARATOR]
+    chance = random.Random(1)
+    texts = [None, *("".join(chance.choices(bits, k=chance.randint(0, 12))) for _ in range(5000))]
+    coder, tokenizer = TokenCoder(read_tokenizer()), Tokenizer.from_str(read_tokenizer())
+    got = [ids[a:b].tolist() for ids, at in coder.encode(pa.array(texts), 7) for a, b in zip(at[:-1], at[1:], strict=True)]
+    assert got == [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 7] for text in texts]
+
+
+def test_each_distinct_word_is_encoded_once_whatever_mark_follows():
+    coder = TokenCoder(read_tokenizer())
+    list(coder.encode(pa.array(["so much", "so much, so much. so much!"]), 0))
+    assert set(coder.known) == {"so", " much", " so", ",", ".", "!"}
+
+
 def test_page_text_of_a_layout_without_an_article_element(spark):
     page = (
         '<html><body><div id="nav"><a>Home</a></div><div class="text"><h1>A &amp; B</h1><p>First  long\nparagraph of it, with many words.<p>And the '
