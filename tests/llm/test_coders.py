@@ -17,7 +17,7 @@ from opinion_pulse.llm.chains import forward_backward
 from opinion_pulse.llm.mixing import BITS, CONTEXTS, learn_mixer, score_texts
 from opinion_pulse.llm.neighbours import balanced_parts, nearest
 from opinion_pulse.llm.page_text import _number, blocks_of, features_of, fit_page_reader, main_text
-from opinion_pulse.llm.pieces import decode_pieces, encode_pieces, read_model
+from opinion_pulse.llm.pieces import ROWS_AT_ONCE, _slices, decode_pieces, encode_pieces, read_model
 from opinion_pulse.llm.token_files import SEPARATOR, TokenCoder, read_tokenizer, token_index, write_token_files
 from opinion_pulse.llm.tool_calls import link_tool_calls
 
@@ -61,6 +61,11 @@ def test_each_distinct_word_is_encoded_once_whatever_mark_follows():
     assert set(coder.known) == {"so", " much", " so", ",", ".", "!"}
 
 
+def test_pieces_are_handed_on_a_few_rows_at_a_time():
+    parts = list(_slices(iter([pa.array(range(2 * ROWS_AT_ONCE + 1)), pa.array([], pa.int64())])))
+    assert [len(part) for part in parts] == [ROWS_AT_ONCE, ROWS_AT_ONCE, 1]
+
+
 def test_page_text_of_a_layout_without_an_article_element(spark):
     page = (
         '<html><body><div id="nav"><a>Home</a></div><div class="text"><h1>A &amp; B</h1><p>First  long\nparagraph of it, with many words.<p>And the '
