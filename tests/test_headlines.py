@@ -2,10 +2,14 @@
 
 import datetime as dt
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from opinion_pulse.functions.html import list_items, page_text
 from opinion_pulse.operators import headlines as H
 from opinion_pulse.plans import headlines as plans
 from opinion_pulse.plans import streams
+from opinion_pulse.session import WORKER_BATCH_BYTES, prepare
 from opinion_pulse.sources import read_table
 
 PAGE_SCHEMA = "snapshot_id bigint, outlet string, layout string, url string, fetched_at timestamp, status int, html string"
@@ -180,3 +184,15 @@ def test_sightings_brute_force(spark, tables_mid):
     got = {(r.outlet, r.day, r.title): (r.first_seen, r.last_seen, r.snapshots, r.max_listed)
            for r in plans.headline_sightings(spark, tables_mid).collect()}
     assert got == want
+
+
+def test_workers_get_pages_in_small_batches(spark):
+    """32 MB of pages made up for the test, all in one task."""
+    prepare(spark)
+
+    @F.arrow_udf("long")
+    def batch_bytes(html: pa.Array) -> pa.Array:
+        return pa.array([html.nbytes] * len(html), pa.int64())
+
+    pages = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("<p>x</p>"), 1000).alias("html"))
+    assert pages.select(batch_bytes("html").alias("n")).agg(F.max("n")).first()[0] <= 2 * WORKER_BATCH_BYTES
