@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -23,6 +24,8 @@ from opinion_pulse.operators.stored import normalize_posts
 #: Words of letters and digits, and single symbols.
 TOKENS = r"[\p{L}\p{M}\p{Nd}]+|\p{So}"
 FEATURES = 1 << 18
+#: Posts are summed up in blocks of this size. Each costs a pass over all weights, so small ones would cost more than the posts.
+BLOCK_MB = 16
 
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -50,14 +53,29 @@ def train_model(posts: DataFrame, features: int = FEATURES, penalty: float = 1e-
             HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=features, binary=True),
             LogisticRegression(
                 featuresCol="_features", labelCol="_class", probabilityCol="_odds", rawPredictionCol="_raw", predictionCol="_guess",
-                family="multinomial", regParam=penalty, maxIter=60,
+                family="multinomial", regParam=penalty, maxIter=60, maxBlockSizeInMB=BLOCK_MB,
             ),
         ]
     ).fit(rows)
 
 
+def with_full_weights(model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """The same regression with its zero weights stored too.
+
+    Without them a text is compared with every word of the model; with them its
+    own words are looked up, however many the model has learned.
+    """
+    own = model._java_obj
+    kind = SparkContext._active_spark_context._jvm.org.apache.spark.ml.classification.LogisticRegressionModel
+    full = kind(model.uid, own.coefficientMatrix().toDense(), own.interceptVector(), model.numClasses, True)
+    full = model._copyValues(LogisticRegressionModel(full))
+    full._transfer_params_to_java()
+    return full
+
+
 def model_scorer(model: PipelineModel) -> Scorer:
     """A function that adds ``sentiment, p_positive, p_negative, p_neutral`` of ``text``; null for null texts."""
+    model = PipelineModel([with_full_weights(s) if isinstance(s, LogisticRegressionModel) else s for s in model.stages])
 
     def score(posts: DataFrame) -> DataFrame:
         # The posts are packed, so that their columns may have any names.

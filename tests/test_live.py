@@ -3,10 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.ml.linalg import DenseMatrix
 from pyspark.sql import functions as F
 
 from opinion_pulse.functions.sentiment import score_sentiment
-from opinion_pulse.operators.sentiment_model import confusion, load_scorer, model_scorer, train_model
+from opinion_pulse.operators.sentiment_model import confusion, load_scorer, model_scorer, train_model, with_full_weights
 from opinion_pulse.operators.windows import closed_windows, window_sentiment
 from opinion_pulse.plans import live as plans
 from opinion_pulse.schemas import POST_FEED
@@ -111,3 +112,12 @@ def test_accounts_weigh_the_same(spark, tables_small):
         assert (r.posts, r.accounts) == (sum(map(len, own)), len(own))
         assert r.avg_negative == pytest.approx(sum(sum(x) / len(x) for x in own) / len(own))
         assert r.post_negative == pytest.approx(sum(map(sum, own)) / r.posts)
+
+
+def test_scoring_looks_up_only_the_words_of_a_text(spark):
+    posts = spark.createDataFrame([("gut", "positive"), ("mies", "negative"), ("da", "neutral")], "text string, sentiment string")
+    learned = train_model(posts).stages[-1]
+    full = with_full_weights(learned)
+    assert isinstance(full.coefficientMatrix, DenseMatrix)
+    assert (full.coefficientMatrix.toArray() == learned.coefficientMatrix.toArray()).all()
+    assert full.getProbabilityCol() == learned.getProbabilityCol()
