@@ -55,6 +55,26 @@ def test_words_are_cut_only_where_tokens_end():
     assert got == [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 7] for text in texts]
 
 
+def test_new_words_are_encoded_together_without_marks_between_them():
+    words = [" Größere", " Wörter", "\nneue ", " Zeilen", " 日本", " und", " 1"]
+    coder, tokenizer = TokenCoder(read_tokenizer()), Tokenizer.from_str(read_tokenizer())
+    apart = []
+    coder._learn_separated = apart.extend
+    found = coder._ids_of(words)
+    assert not apart
+    assert [np.frombuffer(ids, "<i4").tolist() for ids in found] == [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+
+
+def test_words_encoded_together_have_the_ids_of_their_texts():
+    """Random texts without special tokens, so that all words may be encoded together."""
+    bits = ["a", "É", "日", "x1", "7", " ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u3000", "\u200b", "\x85", "\x1c", "\u0301", "\u201c", ",", "--", "'s", "'", "ll", "😀"]
+    chance = random.Random(2)
+    texts = ["".join(chance.choices(bits, k=chance.randint(0, 12))) for _ in range(5000)]
+    coder, tokenizer = TokenCoder(read_tokenizer()), Tokenizer.from_str(read_tokenizer())
+    got = [ids[a:b].tolist() for ids, at in coder.encode(pa.array(texts), 7) for a, b in zip(at[:-1], at[1:], strict=True)]
+    assert got == [[*tokenizer.encode(text, add_special_tokens=False).ids, 7] for text in texts]
+
+
 def test_each_distinct_word_is_encoded_once_whatever_mark_follows():
     coder = TokenCoder(read_tokenizer())
     list(coder.encode(pa.array(["so much", "so much, so much. so much!"]), 0))
