@@ -178,13 +178,15 @@ def trace_headline_echo(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = keys.select("wording", "first_seen", F.col("best.group").alias("group"))
 
     feed = read_table(spark, tables_dir, "post_feed").select("post_id", "author_id", "text", "created_at", "received_at")
-    posts = P.latest_delivery(feed).where("text IS NOT NULL")
-    posts = posts.select("post_id", "author_id", P.event_time().alias("at"), _words(clean_text(F.col("text"))).alias("words"))
-    posts = cut_lineage(posts.where(F.size("words") >= LEAST_WORDS))
-    met = posts.select("post_id", "at", F.explode(_word_groups(F.col("words"))).alias("group")).join(keys, "group")
-    met = met.where(F.col("at") >= F.col("first_seen")).select("post_id", "wording")
-    said = posts.select("post_id", "author_id", "at", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("said"))
-    repeats = met.join(said, "post_id").where(F.col("said").contains(F.concat(F.lit(" "), F.col("wording"), F.lit(" "))))
+    feed = spread(feed).select("post_id", "author_id", "received_at", P.event_time().alias("at"), _words(clean_text(F.col("text"))).alias("words"))
+    feed = cut_lineage(feed)
+    met = feed.select("post_id", "at", F.explode(_word_groups(F.col("words"))).alias("group")).join(keys, "group")
+    met = met.where(F.col("at") >= F.col("first_seen")).select("post_id", "wording", "first_seen")
+    # Every delivery is looked up, so a post's words move only once, to where its latest delivery is found.
+    said = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("said")
+    posts = P.latest_delivery(feed.select("post_id", "author_id", "received_at", "at", said)).join(met, "post_id")
+    repeats = posts.where((F.col("at") >= F.col("first_seen")) & F.col("said").contains(F.concat(F.lit(" "), F.col("wording"), F.lit(" "))))
+    repeats = repeats.select("post_id", "author_id", "at", "wording").distinct()
     by_account = repeats.groupBy("wording", "author_id").agg(F.count("*").alias("posts"), F.min("at").alias("first_post"))
     echo = by_account.groupBy("wording").agg(F.sum("posts").alias("posts"), F.count("*").alias("accounts"), F.min("first_post").alias("first_post"))
     return echo.join(wordings, "wording").select("wording", "outlets", "first_seen", "posts", "accounts", "first_post")

@@ -152,6 +152,27 @@ def test_repeated_headline_in_made_up_posts(spark, scratch, monkeypatch):
     assert got == {("die partei gewinnt heute viel", 1, 1), ("die partei gewinnt heute viel zuspruch", 1, 1)}
 
 
+def test_repeated_headline_in_redelivered_posts(spark, scratch, monkeypatch):
+    """Posts made up for the test: only a post's latest delivery counts, once, and its words move only once."""
+    at, title = dt.datetime(2022, 12, 5), "Die Partei gewinnt heute"
+    hour = dt.timedelta(hours=1)
+    seen = prepare(spark).createDataFrame([("o", title, at)], "outlet string, title string, first_seen timestamp")
+    rows = [
+        (1, 1, title, at, at), (1, 1, title, at, at), (1, 1, title + "!", at, at + hour),
+        (2, 2, title, at, at), (2, 2, "Zurückgenommen", at, at + hour),
+        (3, 3, "Noch nichts", at, at), (3, 3, title, None, at + hour),
+        (4, 4, title, at, at), (4, 4, title, at - hour, at + hour),
+        (5, 5, title, at, at), (5, 5, None, at, at + hour),
+    ]
+    table = spark.createDataFrame(rows, "post_id long, author_id long, text string, created_at timestamp, received_at timestamp")
+    table.write.parquet(f"{scratch}/post_feed.parquet")
+    monkeypatch.setattr(debate, "headline_sightings", lambda *_: seen)
+    echo = debate.trace_headline_echo(spark, scratch)
+    plan = echo._jdf.queryExecution().executedPlan().toString()
+    assert "max_by" in plan and plan.count("Exchange hashpartitioning(post_id") == 2
+    assert [tuple(r) for r in echo.collect()] == [(title.lower(), 1, at, 2, 2, at)]
+
+
 def test_press_beside_posts(spark, tables_small):
     score = live.trained_scorer(prepare(spark), tables_small)
     sums = defaultdict(lambda: ([], []))
