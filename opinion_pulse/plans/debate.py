Compare only repeated wordings in copied_post_texts

Symptom: copied_post_texts wrote 175 MB of shuffle for 0.04 GB of input.
Evidence: Every text was moved three times, by post, by wording and account, and by wording, although most wordings occur only once; the texts of reposts were moved too, only to be left out. A filter made each text be cleaned twice.
Fix: Texts are cleaned once, before any exchange, and only those of original posts. Hashes of the wordings tell which occur again; only posts with such a wording go on to be compared. The comparison itself is still of whole wordings, so equal hashes change no result.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 589 -> 517 s, shuffle 1.73 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2503 -> 1942 s, shuffle 10.25 -> 9.41 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.63 GB, longest task 24 -> 38 s, peak JVM execution memory of a task 671 -> 436 MB; with hot keys, at 1 GB of input CPU 569 -> 508 s, shuffle 1.71 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -73,9 +73,13 @@ def trending_terms(spark: SparkSession, tables_dir: str, top: int = 20, base_day
 def copied_post_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wording that posts of at least two accounts share, apart from case, white space, links and mentions."""
     feed = read_table(prepare(spark), tables_dir, "post_feed").select("post_id", "author_id", "text", "created_at", "received_at", "referenced")
-    posts = P.keep_originals(P.latest_delivery(feed))
-    wording = F.trim(F.regexp_replace(F.lower(clean_text(F.col("text"))), WHITE_SPACE, " "))
-    posts = posts.select("author_id", P.event_time().alias("at"), wording.alias("wording")).where("wording <> ''")
+    wording = F.when(P.is_original(), F.trim(F.regexp_replace(F.lower(clean_text(F.col("text"))), WHITE_SPACE, " ")))
+    feed = cut_lineage(spread(feed).select("post_id", "author_id", "received_at", "referenced", P.event_time().alias("at"), wording.alias("text")))
+    # Most wordings occur only once. Their hashes tell which, so that just the posts with other ones are compared.
+    codes = feed.where("text <> ''").select("post_id", F.xxhash64("text").alias("code"))
+    repeated = codes.groupBy("code").agg(F.count("*").alias("n")).where("n > 1")
+    feed = feed.join(codes.join(repeated, "code", "left_semi"), "post_id", "left_semi")
+    posts = P.keep_originals(P.latest_delivery(feed)).select("author_id", "at", F.col("text").alias("wording")).where("wording <> ''")
     by_account = posts.groupBy("wording", "author_id").agg(F.count("*").alias("posts"), F.min("at").alias("first"), F.max("at").alias("last"))
     shared = by_account.groupBy("wording").agg(
         F.sum("posts").alias("posts"), F.count("*").alias("accounts"), F.min("first").alias("first_post"), F.max("last").alias("last_post")

@@ -98,6 +98,24 @@ def test_copied_wording(spark, tables_mid):
     assert {tuple(r) for r in debate.copied_post_texts(spark, tables_mid).collect()} == expected
 
 
+def test_copied_wording_of_odd_posts(spark, scratch):
+    """Posts made up for the test; only those whose wording occurs again are moved to be compared."""
+    at, hour = dt.datetime(2022, 12, 5), dt.timedelta(hours=1)
+    repost = [("retweeted", 1)]
+    rows = [
+        (1, 1, "Gleicher  TEXT", at, at, None), (2, 2, "gleicher text http://x", None, at + hour, []), (2, 2, "gleicher text http://x", None, at + hour, []),
+        (3, 3, "gleicher text", at, at, repost), (4, 4, "gleicher text", at, at, None), (4, 4, "doch anders", at, at + hour, None),
+        (5, 5, "gleicher text", at, at, None), (5, 5, None, at, at + hour, None), (6, 6, "gleicher text", at, at, None), (6, 6, "x", at, at + hour, repost),
+        (7, 7, "nur ein Konto", at, at, None), (8, 7, "nur ein Konto", at, at, None), (9, 9, "einmalig", at, at, None), (10, 1, "", at, at, None), (11, 2, " @a ", at, at, None),
+    ]
+    schema = "post_id long, author_id long, text string, created_at timestamp, received_at timestamp, referenced array<struct<kind string, ref_id long>>"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/post_feed.parquet")
+    copied = debate.copied_post_texts(spark, scratch)
+    plan = copied._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("max_by") < plan.index("Join LeftSemi")
+    assert [tuple(r) for r in copied.collect()] == [("gleicher text", 2, 2, at, at + hour)]
+
+
 def test_response_to_headlines(spark, tables_small):
     posts = lines.clean_wire_lines(spark, tables_small).collect()
     pairs, totals = defaultdict(list), Counter()
