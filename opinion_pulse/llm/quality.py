@@ -52,22 +52,36 @@ class RuleEnsemble:
         return 1 / (1 + F.exp(-total))
 
 
-def text_statistics(text: Column) -> Column:
-    """A struct of statistics of the whole text; an empty or null text counts as one space.
+def text_parts(text: Column) -> Column:
+    """A struct of what several statistics are taken from; an empty or null text counts as one space.
+
+    ``marks`` is the text without white space and letters other than capitals,
+    which no share counts. It is short, so looking it through again costs little.
+    """
+    text = F.concat(F.coalesce(text, F.lit("")), F.lit(" "))
+    return F.struct(
+        F.char_length(text).alias("size"),
+        F.split(text, r"\s+").alias("words"),
+        F.split(text, "\n").alias("lines"),
+        F.regexp_replace(text, r"[\p{Ll}\s\p{Lt}\p{Lm}\p{Lo}]+", "").alias("marks"),
+    )
+
+
+def text_statistics(parts: Column) -> Column:
+    """A struct of statistics of the whole text, from a struct of its ``text_parts``.
 
     Shares are of characters, but for ``new_words`` and ``repeats``, which are of
     words, and ``new_lines``, which is of lines.
     """
-    text = F.concat(F.coalesce(text, F.lit("")), F.lit(" "))
-    size = F.char_length(text)
-    words, lines = F.split(text, r"\s+"), F.split(text, "\n")
+    size, words, lines, marks = (parts[c] for c in ("size", "words", "lines", "marks"))
     n_words = F.size(words)
 
     def share(pattern: str) -> Column:
-        return 1 - F.char_length(F.regexp_replace(text, f"{pattern}+", "")) / size
+        found = F.char_length(marks) - F.char_length(F.regexp_replace(marks, f"{pattern}+", ""))
+        return 1 - (size - found) / size
 
     return F.struct(
-        F.log1p(F.char_length(text)).alias("length"),
+        F.log1p(size).alias("length"),
         share(r"\p{Lu}").alias("capitals"),
         share(r"[\p{N}]").alias("digits"),
         share(r"[!?]").alias("calls"),
@@ -75,7 +89,7 @@ def text_statistics(text: Column) -> Column:
         share(r"[.,;:]").alias("stops"),
         (size / n_words).alias("word_length"),
         (F.size(F.array_distinct(words)) / n_words).alias("new_words"),
-        (F.size(F.filter(F.arrays_zip(words.alias("a"), F.slice(words, 2, n_words).alias("b")), lambda x: x["a"] == x["b"])) / n_words).alias("repeats"),
+        (F.size(F.filter(words, lambda word, i: word == F.get(words, i + 1))) / n_words).alias("repeats"),
         (F.size(F.array_distinct(lines)) / F.size(lines)).alias("new_lines"),
     )
 
@@ -86,10 +100,12 @@ STATISTICS = ("length", "capitals", "digits", "calls", "symbols", "stops", "word
 def with_statistics(documents: DataFrame, name: str) -> DataFrame:
     """``documents`` with the struct in column ``name``.
 
-    A generator makes the struct, which keeps the optimizer from computing a
-    statistic again for every rule that reads it.
+    Generators make it and the parts it is taken from, which keeps the optimizer
+    from splitting the text again for every statistic that reads its words, and
+    from computing a statistic again for every rule that reads it.
     """
-    return documents.select("*", F.explode(F.array(text_statistics(F.col("text")))).alias(name))
+    parts = documents.select("*", F.explode(F.array(text_parts(F.col("text")))).alias(name))
+    return parts.withColumn(name, F.explode(F.array(text_statistics(F.col(name)))))
 
 
 def tree_paths(description: str) -> set[tuple[tuple[str, bool, float], ...]]:

@@ -6,12 +6,13 @@ import re
 from collections import Counter
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from opinion_pulse.llm import stages
 from opinion_pulse.llm.decontamination import find_passages, hit_words, remove_passages
 from opinion_pulse.llm.ngram_join import near_copies
-from opinion_pulse.llm.quality import fit_quality, score_quality, tree_paths
+from opinion_pulse.llm.quality import fit_quality, score_quality, tree_paths, with_statistics
 from opinion_pulse.llm.toxicity import fit_toxicity, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -157,6 +158,20 @@ def test_quality_is_learned_and_holds_on_odd_texts(spark):
     assert fit_quality(documents, labels.limit(0)).rules == ()
 
 
+def test_statistics_by_their_definition(spark):
+    """Odd texts made up for the test. Each is split only once into words and once into lines."""
+    texts = [None, "", " ", "\n\n", "a a a", " b  b c ", "ÉTÉ ǅ ʰ Ω 中文 ١٢ Ⅷ ½!?", "😀😀 𝔸b\u200b\xa0\x85d", "it's \"q\" (x)-y.,;:\r\nB\nB\n", "x" * 9000]
+    found = with_statistics(docs(spark, texts), "found")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("split(") == 2
+    for row in found.collect():
+        text = (row.text or "") + " "
+        words, lines = re.split("[ \t\n\x0b\f\r]+", text), text.split("\n")
+        shares = [r"\p{Lu}", r"\p{N}", "[!?]", r"[^\p{L}\p{N} \t\n\x0b\f\r.,;:!?'\"()-]", "[.,;:]"]
+        expected = [1 - len(regex.sub(p, "", text)) / len(text) for p in shares]
+        expected += [len(text) / len(words), len(set(words)) / len(words), sum(a == b for a, b in zip(words, words[1:], strict=False)) / len(words)]
+        assert list(row.found)[1:] == [*expected, len(set(lines)) / len(lines)]
+
+
 def test_tree_paths_keep_the_tightest_thresholds():
     tree = "  If (feature 0 <= 2.5)\n   If (feature 0 <= 1.5)\n    Predict: 0.0\n   Else (feature 0 > 1.5)\n    Predict: 1.0\n"
     assert tree_paths(tree) == {
